@@ -33,3 +33,20 @@ PAIRS = _pairs()
 def test_matches_reference(spark, request, which, fn, sql):
     data_dir = request.getfixturevalue(which)
     assert_same(fn(spark, data_dir), duck(data_dir), sql)
+
+
+def _stream_pairs():
+    import salesops.streaming.lines as lines_mod
+    import salesops.streaming.phones as phones_mod
+    return [
+        pytest.param(phones_mod.stream_phone_validation, phones_mod.STREAM_PHONE_VALIDATION_SQL, id="phones"),
+        pytest.param(lines_mod.stream_line_requests_capped, lines_mod.STREAM_LINE_REQUESTS_CAPPED_SQL, id="capped"),
+        pytest.param(lines_mod.stream_order_total_upkeep, lines_mod.STREAM_ORDER_TOTAL_UPKEEP_SQL, id="upkeep"),
+    ]
+
+
+@pytest.mark.parametrize("fn,sql", _stream_pairs())
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_stream_matches_reference(spark, request, which, fn, sql):
+    data_dir = request.getfixturevalue(which)
+    assert_same(fn(spark, data_dir), duck(data_dir), sql)
