@@ -23,7 +23,7 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 
-OUTPUT_DIR_KEY = "salesops.output.dir"
+OUTPUT_DIR_KEY = "spark.salesops.output.dir"
 
 
 def build_session(master: str | None = None, app_name: str = "salesops",
@@ -63,7 +63,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Folder under which jobs write their tables: ``salesops.output.dir`` or a sub-folder of the checkpoint dir."""
+    """Folder under which jobs write their tables: ``spark.salesops.output.dir`` or a sub-folder of the checkpoint dir."""
     configured = spark.conf.get(OUTPUT_DIR_KEY, None)
     if configured:
         return configured.rstrip("/")
