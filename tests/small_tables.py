@@ -56,10 +56,12 @@ LINES = [
 BASE = {"buyers": BUYERS, "providers": PROVIDERS, "goods": GOODS, "purchase_orders": ORDERS, "order_lines": LINES}
 
 
-def write_tables(spark, **overrides) -> str:
-    """A fresh folder holding every raw table: the small base tables, the given rows, others empty."""
+def write_tables(spark, skip: tuple[str, ...] = (), **overrides) -> str:
+    """A fresh folder holding every raw table but ``skip``: the small base tables, the given rows, others empty."""
     folder = tempfile.mkdtemp(prefix="salesops-small-")
     for name in model.RAW_TABLES:
+        if name in skip:
+            continue
         rows = overrides.get(name, BASE.get(name, []))
         spark.createDataFrame(rows, model.schema(name)).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
     return folder
