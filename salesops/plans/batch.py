@@ -29,7 +29,8 @@ def _counts(decided: DataFrame, accepted_value: str = "accepted") -> tuple[int,
 
 def repaired_totals(orders: DataFrame, order_lines: DataFrame, touched: DataFrame) -> DataFrame:
     """Orders with totals of the ``touched`` order ids recomputed over their current lines."""
-    totals = (lines(order_lines.join(touched, "order_id", "left_semi")).groupBy("order_id")
+    totals = (lines(order_lines.join(touched, "order_id", "left_semi"), "order_id", "unit_price", "quantity")
+              .groupBy("order_id")
               .agg(F.sum(line_value()).alias("_new")))
     fresh = touched.join(totals, "order_id", "left").withColumn("_hit", F.lit(True))
     return orders.join(fresh, "order_id", "left").withColumn(

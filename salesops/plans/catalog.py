@@ -254,7 +254,7 @@ def provider_contacts_of_lines(order_lines: DataFrame, goods: DataFrame, provide
     info, kind = first_available("fax", "phone", "Fax", "Phone")
     sourced = goods.select("product_id", "product_name", F.col("unit_price").alias("list_price"), "provider_id") \
         .join(providers.select("provider_id", info.alias("contact_info"), kind.alias("contact_type")), "provider_id")
-    return lines(order_lines).select("line_id", "order_id", "product_id", "quantity").join(sourced, "product_id").select(
+    return lines(order_lines, "order_id", "product_id", "quantity").join(sourced, "product_id").select(
         "line_id", "order_id", "product_id", "product_name", F.col("list_price").alias("unit_price"), "quantity",
         "contact_info", "contact_type")
 
@@ -278,7 +278,7 @@ def purchases_filtered(buyers, orders, order_lines, goods, providers, package_wo
     """The five-table chain, starting from the selective product filter."""
     chosen = goods.filter(F.contains(F.lower("package"), F.lit(package_word)) & F.col("unit_price").between(lo, hi)
                           & (F.col("provider_id") != excluded_provider))
-    chain = (lines(order_lines).select("line_id", "order_id", "product_id")
+    chain = (lines(order_lines, "order_id", "product_id")
              .join(chosen.select("product_id", "product_name", "unit_price", "provider_id", "package"), "product_id")
              .join(providers.select("provider_id", "company_name"), "provider_id")
              .join(orders.select("order_id", "buyer_id"), "order_id")

@@ -175,7 +175,8 @@ def decide_line_requests(orders: DataFrame, order_lines: DataFrame, requests: Da
     once = exists_in(rows_once(requests, "request_id"), "order_id", orders, "order_id", "_known")
     known = once.filter(F.col("_known"))
     requested = known.groupBy("order_id").agg(F.count("product_id").alias("_req"))
-    existing = (lines(order_lines.join(requested.select("order_id"), "order_id", "left_semi"))
+    asked_lines = order_lines.join(requested.select("order_id"), "order_id", "left_semi")
+    existing = (lines(asked_lines, "order_id", "product_id")
                 .groupBy("order_id").agg(F.count("product_id").alias("_have")))
     counted = once.join(requested, "order_id", "left").join(existing, "order_id", "left")
     over = (F.col("_req") + F.coalesce(F.col("_have"), F.lit(0))) > limit
@@ -298,7 +299,8 @@ def reprice(goods: DataFrame, order_lines: DataFrame, orders: DataFrame, price_c
     new_lines = priced_lines.withColumn("unit_price", F.when(F.col("_hit"), F.col("_price"))
                                         .otherwise(F.col("unit_price"))).select(*LINE_COLUMNS)
     touched = priced_lines.filter(F.col("_hit")).select("order_id").distinct()
-    totals = (lines(new_lines.join(touched, "order_id", "left_semi")).groupBy("order_id")
+    totals = (lines(new_lines.join(touched, "order_id", "left_semi"), "order_id", "unit_price", "quantity")
+              .groupBy("order_id")
               .agg(F.sum(line_value()).cast("decimal(22,2)").alias("new_total")))
     affected = orders.select("order_id", F.col("total_amount").alias("old_total")).join(totals, "order_id")
     return affected, new_goods, new_lines, checked.filter(F.col("reason").isNotNull())
@@ -500,8 +502,8 @@ def scale_quantities(buyers: DataFrame, orders: DataFrame, order_lines: DataFram
     new_q = F.expr(f"quantity div {int(factor)}").cast("int")
     new_lines = marked.withColumn("quantity", F.when(F.col("_hit"), new_q).otherwise(F.col("quantity"))) \
         .select(*LINE_COLUMNS)
-    changed = lines(marked.filter(F.col("_hit"))).select("line_id", "order_id", F.col("quantity").alias("old_quantity"),
-                                                         new_q.alias("new_quantity"))
+    changed = lines(marked.filter(F.col("_hit")), "order_id", "quantity").select(
+        "line_id", "order_id", F.col("quantity").alias("old_quantity"), new_q.alias("new_quantity"))
     counts = changed.agg(F.count(F.lit(1)).alias("lines_matched"), F.count_distinct("order_id").alias("orders_matched"))
     return changed, new_lines, counts
 
@@ -531,7 +533,7 @@ FROM order_lines l WHERE l.order_id IN (SELECT order_id FROM m)
 def key_violations(providers: DataFrame, goods: DataFrame, buyers: DataFrame, orders: DataFrame,
                    order_lines: DataFrame) -> DataFrame:
     """Rows whose non-NULL reference names no parent, for the four foreign keys of the model."""
-    once = lines(order_lines)
+    once = lines(order_lines, "order_id", "product_id")
     parts = [
         ("purchase_orders.buyer_id", orphans(orders, "buyer_id", buyers, "buyer_id"), "order_id", "buyer_id"),
         ("order_lines.order_id", orphans(once, "order_id", orders, "order_id"), "line_id", "order_id"),

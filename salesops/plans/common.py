@@ -14,8 +14,9 @@ def inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [tables[n] for n in names]
 
 
-def lines(order_lines: DataFrame) -> DataFrame:
-    return lines_once(order_lines)
+def lines(order_lines: DataFrame, *columns: str) -> DataFrame:
+    """Order lines once per line id, keeping ``line_id`` and the named columns (all when none are named)."""
+    return lines_once(order_lines, list(columns) if columns else None)
 
 
 def july(col: str = "order_date"):

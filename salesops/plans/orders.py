@@ -62,7 +62,8 @@ def summary(orders: DataFrame, order_lines: DataFrame) -> DataFrame:
     The list and the sum come from one aggregation per order, done before the
     join so that only one row per order meets the order table.
     """
-    per_order = lines(order_lines).groupBy("order_id").agg(
+    once = lines(order_lines, "order_id", "product_id", "unit_price", "quantity")
+    per_order = once.groupBy("order_id").agg(
         F.expr("listagg(CAST(product_id AS STRING), ',') WITHIN GROUP (ORDER BY product_id, line_id)")
          .alias("product_list"),
         F.sum(line_value()).alias("line_total"))
@@ -131,7 +132,8 @@ FROM purchase_orders
 
 def valued_lines(orders: DataFrame, order_lines: DataFrame, threshold) -> DataFrame:
     value = line_value()
-    return (lines(order_lines).join(orders.select("order_id", "order_number", "order_date"), "order_id")
+    return (lines(order_lines, "order_id", "unit_price", "quantity")
+            .join(orders.select("order_id", "order_number", "order_date"), "order_id")
             .select("line_id", "order_id", "order_number", "order_date", value.alias("line_value"),
                     F.when(value >= F.lit(Decimal(str(threshold))), F.lit("VIP")).otherwise(F.lit("Normal"))
                      .alias("label")))
@@ -220,7 +222,8 @@ FROM purchase_orders WHERE contains(lower('June;July;August;September'), lower(s
 
 
 def line_limit_check(orders: DataFrame, order_lines: DataFrame, limit: int = 5) -> DataFrame:
-    counted = lines(order_lines).groupBy("order_id").agg(F.count("product_id").alias("product_lines"))
+    counted = lines(order_lines, "order_id", "product_id").groupBy("order_id").agg(
+        F.count("product_id").alias("product_lines"))
     return (orders.select("order_id").join(counted, "order_id", "left")
             .select("order_id", F.coalesce("product_lines", F.lit(0)).cast("bigint").alias("product_lines"))
             .withColumn("within_limit", F.col("product_lines") <= limit))
@@ -289,7 +292,8 @@ WHERE total_amount IN (SELECT total_amount FROM purchase_orders WHERE total_amou
 
 def top_lines_of_products(order_lines: DataFrame, goods: DataFrame, n: int = 3) -> DataFrame:
     order = [F.col("quantity").desc_nulls_last(), F.col("line_id").asc()]
-    top = top_n_per_group(lines(order_lines).filter(F.col("product_id").isNotNull()), ["product_id"], order, n)
+    sold = lines(order_lines, "order_id", "product_id", "quantity").filter(F.col("product_id").isNotNull())
+    top = top_n_per_group(sold, ["product_id"], order, n)
     return top.join(goods.select("product_id", "product_name"), "product_id").select(
         "product_id", "product_name", "line_id", "order_id", "quantity", "position")
 
@@ -371,7 +375,7 @@ FROM purchase_orders o JOIN t ON o.buyer_id IS NOT DISTINCT FROM t.buyer_id
 
 
 def share_of_order_quantity(order_lines: DataFrame) -> DataFrame:
-    once = lines(order_lines)
+    once = lines(order_lines, "order_id", "product_id", "quantity")
     totals = once.groupBy("order_id").agg(F.sum("quantity").alias("order_quantity"))
     joined = once.join(totals, "order_id")
     return joined.select("line_id", "order_id", "product_id", "quantity", "order_quantity",
@@ -403,7 +407,7 @@ def quantity_order() -> list[Column]:
 def global_line_numbering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line numbered 1 .. N by quantity (NULLs first), then line id, without gaps or repeats."""
     (order_lines,) = inputs(spark, data_dir, "order_lines")
-    numbered, _ = numbered_with_total(lines(order_lines).select("line_id", "quantity"), quantity_order(), "row_num")
+    numbered, _ = numbered_with_total(lines(order_lines, "quantity"), quantity_order(), "row_num")
     return numbered.select("line_id", "quantity", "row_num")
 
 
@@ -415,7 +419,7 @@ SELECT line_id, quantity, ROW_NUMBER() OVER (ORDER BY quantity NULLS FIRST, line
 def top_fraction(order_lines: DataFrame, cut: Decimal) -> DataFrame:
     """Lines whose ascending position is at least ``cut`` x N, compared as exact decimals."""
     cols = ["line_id", "order_id", "product_id", "quantity"]
-    numbered, total = numbered_with_total(lines(order_lines).select(*cols), quantity_order(), "row_num")
+    numbered, total = numbered_with_total(lines(order_lines, *cols), quantity_order(), "row_num")
     kept = numbered.filter(F.col("row_num") >= F.lit(Decimal(str(cut))) * F.lit(total))
     return kept.select("row_num", *cols, F.lit(total).cast("bigint").alias("row_last"))
 
@@ -462,7 +466,8 @@ ORDER_WEEKDAY_NAMES_SQL = "SELECT *, strftime(order_date, '%A') AS day_name FROM
 
 def line_totals(order_lines: DataFrame) -> DataFrame:
     """Per order id: sum of price x quantity over its lines (each line once), NULL parts skipped."""
-    return lines(order_lines).groupBy("order_id").agg(F.sum(line_value()).alias("line_total"))
+    return lines(order_lines, "order_id", "unit_price", "quantity").groupBy("order_id").agg(
+        F.sum(line_value()).alias("line_total"))
 
 
 def reconciliation(orders: DataFrame, order_lines: DataFrame) -> DataFrame:
@@ -515,7 +520,7 @@ GROUP BY lower(trim(b.country)), CAST(date_trunc('month', o.order_date) AS DATE)
 
 
 def large_orders(buyers: DataFrame, orders: DataFrame, order_lines: DataFrame, country: str, min_qty: int) -> DataFrame:
-    qty = lines(order_lines).groupBy("order_id").agg(F.sum("quantity").alias("total_quantity")) \
+    qty = lines(order_lines, "order_id", "quantity").groupBy("order_id").agg(F.sum("quantity").alias("total_quantity")) \
         .filter(F.col("total_quantity") > min_qty)
     chosen = buyers.filter(F.contains(F.lower("country"), F.lit(country.lower())))
     return (qty.join(orders, "order_id").join(chosen.select("buyer_id", "country", "first_name", "last_name"), "buyer_id")

@@ -9,7 +9,7 @@ filters into the Parquet scan.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,15 +51,20 @@ def load_tables(spark: SparkSession, data_dir: str, names: Iterable[str], check:
     return {name: read_table(spark, data_dir, name, check) for name in names}
 
 
-def rows_once(df: DataFrame, key: str) -> DataFrame:
-    """Keep one row per key for tables whose repeated keys are exact copies.
+def rows_once(df: DataFrame, key: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per ``key`` for tables whose rows with equal keys are exact copies.
 
-    The de-duplication aggregates map-side first, so a key copied many times
-    collapses before the shuffle instead of landing whole in one task.
+    Because copies are identical, a distinct over the needed columns is the same
+    as keeping one row per key, and cheaper: a key-only hash aggregate that
+    collapses copies map-side before the shuffle. Naming ``columns`` projects
+    before the distinct, which Catalyst cannot do by itself, so the scan and the
+    shuffle carry only what the caller uses.
     """
-    return df.dropDuplicates([key])
+    if columns is not None:
+        df = df.select(key, *[c for c in columns if c != key])
+    return df.distinct()
 
 
-def lines_once(order_lines: DataFrame) -> DataFrame:
+def lines_once(order_lines: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Order lines counted once per ``line_id`` (repeated loads are identical rows)."""
-    return rows_once(order_lines, "line_id")
+    return rows_once(order_lines, "line_id", columns)
