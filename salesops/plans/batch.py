@@ -38,12 +38,13 @@ def repaired_totals(orders: DataFrame, order_lines: DataFrame, touched: DataFram
         .select(*ch.ORDER_COLUMNS)
 
 
-def run_nightly(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_nightly(spark: SparkSession, data_dir: str, run: ch.JobRun | None = None) -> DataFrame:
+    """Run all steps; the final tables land in ``<run root>/final/<table>``. Returns the step report."""
     providers, goods, buyers, orders, order_lines, phone_changes, line_requests, product_requests, buyer_requests, \
         price_changes, delete_requests = inputs(
             spark, data_dir, "providers", "goods", "buyers", "purchase_orders", "order_lines", "phone_changes",
             "line_requests", "product_requests", "buyer_requests", "price_changes", "delete_requests")
-    run = ch.JobRun(spark, "nightly_change_batch")
+    run = run or ch.JobRun(spark, "nightly_change_batch")
     report = []
 
     d = run.write("1_buyer_decisions", ch.decide_buyer_requests(buyers, buyer_requests))
