@@ -66,12 +66,13 @@ def run_nightly(spark: SparkSession, data_dir: str, run: ch.JobRun | None = None
         d.filter(F.col("status") == "accepted").select(*ch.LINE_COLUMNS)))
     report.append((4, "line inserts", *_counts(d)))
 
-    affected, new_goods, new_lines, invalid = ch.reprice(goods, order_lines, orders, price_changes)
-    affected = run.write("5_repriced_orders", affected)
-    goods = run.write("5_goods", new_goods)
-    order_lines = run.write("5_order_lines", new_lines)
-    n_prices = price_changes.count()
+    prices, invalid = ch.valid_prices(goods, price_changes)
+    prices = run.write("5_prices", prices)
     n_invalid = run.write("5_rejected_prices", invalid).count()
+    goods = run.write("5_goods", ch.with_prices(goods.select(*ch.GOODS_COLUMNS), prices))
+    order_lines = run.write("5_order_lines", ch.with_prices(order_lines.select(*ch.LINE_COLUMNS), prices))
+    affected = run.write("5_repriced_orders", ch.recomputed_totals(orders, order_lines, prices))
+    n_prices = price_changes.count()
     report.append((5, "price changes", n_prices, n_prices - n_invalid, n_invalid))
 
     d = run.write("6_order_delete_decisions", ch.guard_order_deletes(orders, delete_requests))

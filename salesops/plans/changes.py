@@ -280,30 +280,49 @@ FROM providers p JOIN w ON w.provider_id = p.provider_id WHERE p.phone IS DISTIN
 
 # --- repricing ----------------------------------------------------------------------------------------
 
-def reprice(goods: DataFrame, order_lines: DataFrame, orders: DataFrame, price_changes: DataFrame):
-    """New list prices on goods and every line of the product, and recomputed totals of affected orders only.
+def valid_prices(goods: DataFrame, price_changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per product the latest valid new price, and the invalid changes with their reason.
 
-    Returns ``(affected, goods, lines, orders, invalid)``: ``affected`` has
-    ``order_id, old_total, new_total`` for affected orders that exist.
+    A change is valid when its product exists and its price is positive; the
+    latest by time, then largest change id, wins (one max over a struct).
     """
     checked = exists_in(price_changes, "product_id", goods, "product_id", "_known")
     checked = checked.withColumn("reason", first_failure([
         (~F.col("_known"), "unknown product"), (F.col("new_price").isNull(), "missing price"),
         (F.col("new_price") <= 0, "non-positive price")])).drop("_known")
     prices = latest_per_key(checked.filter(F.col("reason").isNull()), "product_id", ["changed_at", "change_id"],
-                            ["new_price"]).select("product_id", F.col("new_price").alias("_price"),
-                                                  F.lit(True).alias("_hit"))
-    new_goods = goods.join(prices, "product_id", "left").withColumn(
-        "unit_price", F.coalesce("_price", "unit_price")).select(*GOODS_COLUMNS)
-    priced_lines = order_lines.join(prices, "product_id", "left")
-    new_lines = priced_lines.withColumn("unit_price", F.when(F.col("_hit"), F.col("_price"))
-                                        .otherwise(F.col("unit_price"))).select(*LINE_COLUMNS)
-    touched = priced_lines.filter(F.col("_hit")).select("order_id").distinct()
+                            ["new_price"]).select("product_id", "new_price")
+    return prices, checked.filter(F.col("reason").isNotNull())
+
+
+def with_prices(df: DataFrame, prices: DataFrame) -> DataFrame:
+    """``unit_price`` replaced by the new price for repriced products (the price table is one row per product)."""
+    joined = df.join(prices.select("product_id", F.col("new_price").alias("_price")), "product_id", "left")
+    return joined.withColumn("unit_price", F.coalesce("_price", "unit_price")).drop("_price").select(*df.columns)
+
+
+def recomputed_totals(orders: DataFrame, new_lines: DataFrame, prices: DataFrame) -> DataFrame:
+    """``order_id, old_total, new_total`` for existing orders having a line of a repriced product.
+
+    New totals run over all the affected orders' lines (each line id once) after
+    repricing; lines are narrowed to affected orders by semi joins before the
+    de-duplication and the sum.
+    """
+    touched = new_lines.join(prices.select("product_id"), "product_id", "left_semi").select("order_id").distinct()
     totals = (lines(new_lines.join(touched, "order_id", "left_semi"), "order_id", "unit_price", "quantity")
-              .groupBy("order_id")
-              .agg(F.sum(line_value()).cast("decimal(22,2)").alias("new_total")))
-    affected = orders.select("order_id", F.col("total_amount").alias("old_total")).join(totals, "order_id")
-    return affected, new_goods, new_lines, checked.filter(F.col("reason").isNotNull())
+              .groupBy("order_id").agg(F.sum(line_value()).cast("decimal(22,2)").alias("new_total")))
+    return orders.select("order_id", F.col("total_amount").alias("old_total")).join(totals, "order_id")
+
+
+def reprice(goods: DataFrame, order_lines: DataFrame, orders: DataFrame, price_changes: DataFrame):
+    """New list prices on goods and every line of the product, and recomputed totals of affected orders only.
+
+    Returns ``(affected, goods, lines, invalid)`` as lazy plans.
+    """
+    prices, invalid = valid_prices(goods, price_changes)
+    new_lines = with_prices(order_lines.select(*LINE_COLUMNS), prices)
+    return (recomputed_totals(orders, new_lines, prices), with_prices(goods.select(*GOODS_COLUMNS), prices),
+            new_lines, invalid)
 
 
 def orders_with_totals(orders: DataFrame, affected: DataFrame) -> DataFrame:
@@ -315,16 +334,21 @@ def orders_with_totals(orders: DataFrame, affected: DataFrame) -> DataFrame:
 
 
 def reprice_and_recompute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set new list prices, put them on every line of those products, and recompute affected order totals."""
+    """Set new list prices, put them on every line of those products, and recompute affected order totals.
+
+    The small price table is written first; the repriced lines are written once
+    and the totals are computed from the written lines, so the line join runs once.
+    """
     goods, order_lines, orders, changes = inputs(spark, data_dir, "goods", "order_lines", "purchase_orders",
                                                   "price_changes")
     run = JobRun(spark, "reprice_and_recompute")
-    affected, new_goods, new_lines, invalid = reprice(goods, order_lines, orders, changes)
-    affected = run.write("affected_orders", affected)
-    run.write("goods", new_goods)
-    run.write("order_lines", new_lines)
-    run.write("purchase_orders", orders_with_totals(orders, affected))
+    prices, invalid = valid_prices(goods, changes)
+    prices = run.write("prices", prices)
     run.write("rejected", invalid)
+    run.write("goods", with_prices(goods.select(*GOODS_COLUMNS), prices))
+    new_lines = run.write("order_lines", with_prices(order_lines.select(*LINE_COLUMNS), prices))
+    affected = run.write("affected_orders", recomputed_totals(orders, new_lines, prices))
+    run.write("purchase_orders", orders_with_totals(orders, affected))
     return affected
 
 
