@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -71,7 +73,6 @@ def replace_first_ci(col: ColumnOrName, word: str, replacement: str) -> Column:
 
 def replace_all_ci(col: ColumnOrName, word: str, replacement: str) -> Column:
     """Replace every case-insensitive occurrence of a literal word."""
-    import re
     return F.regexp_replace(_c(col), "(?i)" + re.escape(word), replacement.replace("\\", "\\\\").replace("$", "\\$"))
 
 
@@ -88,9 +89,14 @@ def format_fixed(col: ColumnOrName, width: int = 10, scale: int = 0) -> Column:
     c = _c(col)
     options = []
     for s in range(scale, -1, -1):
-        text = F.format_string(f"%.{s}f", c.cast(f"decimal(38,{s})"))
+        text = c.cast(f"decimal(38,{s})").cast("string")
         options.append((F.length(text) <= width, F.lpad(text, width, " ")))
     expr = F.when(options[0][0], options[0][1])
     for cond, val in options[1:]:
         expr = expr.when(cond, val)
     return F.when(c.isNull(), F.lit(None).cast("string")).otherwise(expr.otherwise(F.lit("*" * width)))
+
+
+def split_to_rows(df, col: str, sep: str, name: str = "value"):
+    """One row per token of a delimited string (tokens untrimmed, empty tokens kept)."""
+    return df.withColumn(name, F.explode(F.split(F.col(col), re.escape(sep), -1)))
