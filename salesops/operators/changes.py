@@ -27,10 +27,20 @@ def status_of(reason: str = "reason") -> Column:
     return F.when(F.col(reason).isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
 
 
+def keys_present(parent: DataFrame, parent_key: str, wanted: DataFrame, key: str) -> DataFrame:
+    """The distinct values of ``wanted[key]`` that occur as ``parent[parent_key]``.
+
+    The parent is narrowed by a semi join against the wanted keys, the small
+    side of a request check, which Spark can broadcast: a large parent table is
+    scanned but not shuffled for a small batch of requests.
+    """
+    asked = wanted.select(key).filter(F.col(key).isNotNull())
+    return parent.select(F.col(parent_key).alias(key)).join(asked, key, "left_semi").distinct()
+
+
 def exists_in(df: DataFrame, key: str, parent: DataFrame, parent_key: str, flag: str) -> DataFrame:
-    """Add a boolean ``flag``: the non-NULL ``key`` names a row of ``parent`` (a left join to the distinct keys)."""
-    keys = parent.select(F.col(parent_key).alias(key)).filter(F.col(key).isNotNull()).distinct() \
-        .withColumn(flag, F.lit(True))
+    """Add a boolean ``flag``: the non-NULL ``key`` names a row of ``parent``."""
+    keys = keys_present(parent, parent_key, df, key).withColumn(flag, F.lit(True))
     return df.join(keys, key, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 

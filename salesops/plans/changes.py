@@ -19,7 +19,7 @@ from salesops.functions.numeric import line_value
 from salesops.functions.text import blank, country_key, has_letter
 from salesops.model import HOUSE_BUYER_ID, LINE_LIMIT
 from salesops.operators.changes import (assign_keys, change_counts, change_set, exists_in, first_failure,
-                                        latest_per_key, max_key, orphans, status_of)
+                                        keys_present, latest_per_key, max_key, orphans, status_of)
 from salesops.plans.common import inputs, lines
 from salesops.session import new_run_id, output_root
 from salesops.sources.tables import rows_once
@@ -384,8 +384,7 @@ def delete_buyers(buyers: DataFrame, orders: DataFrame, requests: DataFrame, fal
     """
     asked = requests_of_kind(requests, "buyer")
     refused = asked.filter(F.col("buyer_id") == fallback).withColumn("reason", F.lit("fallback buyer"))
-    targets = (asked.filter(F.col("buyer_id") != fallback).select("buyer_id").distinct()
-               .join(buyers.select("buyer_id"), "buyer_id", "left_semi"))
+    targets = keys_present(buyers, "buyer_id", asked.filter(F.col("buyer_id") != fallback), "buyer_id")
     flagged = orders.join(targets.withColumn("_gone", F.lit(True)), "buyer_id", "left")
     moved = flagged.filter(F.col("_gone")).select("order_id", F.col("buyer_id").alias("old_buyer_id"),
                                                    F.lit(fallback).cast("bigint").alias("new_buyer_id"))
@@ -421,8 +420,7 @@ def remove_orders(orders: DataFrame, order_lines: DataFrame, targets: DataFrame)
 
 def delete_orders(orders: DataFrame, order_lines: DataFrame, requests: DataFrame):
     """Cascade: ``(removed, orders, lines)`` with ``removed`` = order_id, lines_removed (distinct line ids)."""
-    targets = (requests_of_kind(requests, "order").select("order_id").distinct()
-               .join(orders.select("order_id"), "order_id", "left_semi"))
+    targets = keys_present(orders, "order_id", requests_of_kind(requests, "order"), "order_id")
     counts = (order_lines.join(targets, "order_id", "left_semi").groupBy("order_id")
               .agg(F.count_distinct("line_id").alias("lines_removed")))
     removed = targets.join(counts, "order_id", "left").select(
@@ -453,7 +451,8 @@ FROM t LEFT JOIN order_lines l ON l.order_id = t.order_id GROUP BY t.order_id
 def guard_order_deletes(orders: DataFrame, requests: DataFrame, protected: int = HOUSE_BUYER_ID) -> DataFrame:
     """Per order-deletion request: 'ignored' (no such order), 'refused' (protected buyer) or 'deleted'."""
     asked = requests_of_kind(requests, "order").select("request_id", "order_id")
-    owners = orders.select("order_id", F.col("buyer_id").alias("_owner"), F.lit(True).alias("_exists"))
+    owners = orders.join(asked.select("order_id"), "order_id", "left_semi").select(
+        "order_id", F.col("buyer_id").alias("_owner"), F.lit(True).alias("_exists"))
     joined = asked.join(owners, "order_id", "left")
     is_protected = F.coalesce(F.col("_owner") == protected, F.lit(False))
     status = (F.when(F.col("_exists").isNull(), F.lit("ignored")).when(is_protected, F.lit("refused"))
@@ -602,7 +601,8 @@ def triage(requests: DataFrame, buyers: DataFrame, orders: DataFrame, order_line
     typed = once.withColumn("kind", kind).withColumn(
         "target_id", F.when(n_set == 1, F.coalesce("buyer_id", "order_id", "line_id")))
     typed = exists_in(typed, "buyer_id", buyers, "buyer_id", "_buyer_exists")
-    owners = orders.select("order_id", F.col("buyer_id").alias("_owner"), F.lit(True).alias("_order_exists"))
+    owners = orders.join(typed.select("order_id").filter(F.col("order_id").isNotNull()), "order_id", "left_semi") \
+        .select("order_id", F.col("buyer_id").alias("_owner"), F.lit(True).alias("_order_exists"))
     typed = typed.join(owners, "order_id", "left")
     typed = exists_in(typed, "line_id", order_lines, "line_id", "_line_exists")
     k = F.col("kind")
