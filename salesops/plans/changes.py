@@ -49,6 +49,25 @@ class JobRun:
         return self.spark.read.parquet(path)
 
 
+class ChangeRejected(RuntimeError):
+    """Raised in ``on_violation="abort"`` mode when any requested change breaks a rule; nothing is written."""
+
+
+def guard(decided: DataFrame, on_violation: str, refused: str = "rejected") -> None:
+    """In abort mode, refuse the whole change when any decision has status ``refused``.
+
+    ``quarantine`` (the default of every job) applies the valid changes and
+    writes the refused ones with their reason, as calling the rule once per
+    request would; ``abort`` mirrors a rolled-back transaction.
+    """
+    if on_violation not in ("quarantine", "abort"):
+        raise ValueError(f"on_violation must be 'quarantine' or 'abort', not {on_violation!r}")
+    if on_violation == "abort":
+        bad = decided.filter(F.col("status") == refused).select("reason").limit(1).collect()
+        if bad:
+            raise ChangeRejected(f"change refused: {bad[0]['reason']}")
+
+
 # --- new products --------------------------------------------------------------------------------
 
 def decide_product_requests(goods: DataFrame, providers: DataFrame, requests: DataFrame) -> DataFrame:
@@ -73,11 +92,13 @@ def goods_with_products(goods: DataFrame, decided: DataFrame) -> DataFrame:
     return goods.select(*GOODS_COLUMNS).unionByName(added)
 
 
-def apply_product_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_product_requests(spark: SparkSession, data_dir: str, on_violation: str = "quarantine") -> DataFrame:
     """Add requested products whose provider exists and whose package is not blank; quarantine the rest."""
     goods, providers, requests = inputs(spark, data_dir, "goods", "providers", "product_requests")
     run = JobRun(spark, "apply_product_requests")
-    decided = run.write("decisions", decide_product_requests(goods, providers, requests))
+    decided = decide_product_requests(goods, providers, requests)
+    guard(decided, on_violation, "rejected")
+    decided = run.write("decisions", decided)
     run.write("goods", goods_with_products(goods, decided))
     run.write("rejected", decided.filter(F.col("status") == "rejected"))
     return decided.select("request_id", "status", "reason", F.col("product_id_new").alias("product_id"))
@@ -131,11 +152,13 @@ def decide_buyer_requests(buyers: DataFrame, requests: DataFrame) -> DataFrame:
     return accepted.unionByName(rejected).withColumn("status", status_of())
 
 
-def apply_buyer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_buyer_requests(spark: SparkSession, data_dir: str, on_violation: str = "quarantine") -> DataFrame:
     """Add requested buyers with all five fields filled and a new natural key; quarantine the rest."""
     buyers, requests = inputs(spark, data_dir, "buyers", "buyer_requests")
     run = JobRun(spark, "apply_buyer_requests")
-    decided = run.write("decisions", decide_buyer_requests(buyers, requests))
+    decided = decide_buyer_requests(buyers, requests)
+    guard(decided, on_violation, "rejected")
+    decided = run.write("decisions", decided)
     run.write("buyers", buyers.select(*BUYER_COLUMNS).unionByName(
         decided.filter(F.col("status") == "accepted").select(*BUYER_COLUMNS)))
     run.write("rejected", decided.filter(F.col("status") == "rejected"))
@@ -189,11 +212,13 @@ def decide_line_requests(orders: DataFrame, order_lines: DataFrame, requests: Da
     return accepted.unionByName(rejected).withColumn("status", status_of())
 
 
-def apply_line_requests_capped(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_line_requests_capped(spark: SparkSession, data_dir: str, on_violation: str = "quarantine") -> DataFrame:
     """Insert requested lines as one batch, refusing every request of an order that would exceed five products."""
     orders, order_lines, requests = inputs(spark, data_dir, "purchase_orders", "order_lines", "line_requests")
     run = JobRun(spark, "apply_line_requests_capped")
-    decided = run.write("decisions", decide_line_requests(orders, order_lines, requests))
+    decided = decide_line_requests(orders, order_lines, requests)
+    guard(decided, on_violation, "rejected")
+    decided = run.write("decisions", decided)
     run.write("order_lines", order_lines.select(*LINE_COLUMNS).unionByName(
         decided.filter(F.col("status") == "accepted").select(*LINE_COLUMNS)))
     run.write("rejected", decided.filter(F.col("status") == "rejected"))
@@ -238,11 +263,13 @@ def providers_after_phone_changes(providers: DataFrame, decided: DataFrame) -> D
         .select(*PROVIDER_COLUMNS)
 
 
-def apply_phone_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_phone_changes(spark: SparkSession, data_dir: str, on_violation: str = "quarantine") -> DataFrame:
     """Apply provider phone changes, refusing NULL phones or phones with letters; the latest accepted wins."""
     providers, changes = inputs(spark, data_dir, "providers", "phone_changes")
     run = JobRun(spark, "apply_phone_changes")
-    decided = run.write("decisions", decide_phone_changes(providers, changes))
+    decided = decide_phone_changes(providers, changes)
+    guard(decided, on_violation, "rejected")
+    decided = run.write("decisions", decided)
     run.write("providers", providers_after_phone_changes(providers, decided))
     run.write("rejected", decided.filter(F.col("status") == "rejected"))
     return decided.select("change_id", "provider_id", "status", "reason")
@@ -264,7 +291,9 @@ def provider_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Providers whose phone changes once accepted phone changes are applied: from what to what."""
     providers, changes = inputs(spark, data_dir, "providers", "phone_changes")
     run = JobRun(spark, "provider_change_set")
-    decided = run.write("decisions", decide_phone_changes(providers, changes))
+    decided = decide_phone_changes(providers, changes)
+    guard(decided, on_violation, "rejected")
+    decided = run.write("decisions", decided)
     after = providers_after_phone_changes(providers, decided)
     diff = run.write("changes", change_set(providers, after, "provider_id", ["phone"]))
     run.write("counts", change_counts(diff))
@@ -461,11 +490,13 @@ def guard_order_deletes(orders: DataFrame, requests: DataFrame, protected: int =
     return joined.select("request_id", "order_id", status.alias("status"), reason.alias("reason"))
 
 
-def delete_orders_guarded(spark: SparkSession, data_dir: str) -> DataFrame:
+def delete_orders_guarded(spark: SparkSession, data_dir: str, on_violation: str = "quarantine") -> DataFrame:
     """Delete requested orders and their lines, refusing orders of buyer 1."""
     orders, order_lines, requests = inputs(spark, data_dir, "purchase_orders", "order_lines", "delete_requests")
     run = JobRun(spark, "delete_orders_guarded")
-    decided = run.write("decisions", guard_order_deletes(orders, requests))
+    decided = guard_order_deletes(orders, requests)
+    guard(decided, on_violation, "refused")
+    decided = run.write("decisions", decided)
     targets = decided.filter(F.col("status") == "deleted").select("order_id").distinct()
     new_orders, new_lines = remove_orders(orders, order_lines, targets)
     run.write("purchase_orders", new_orders)

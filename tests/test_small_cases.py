@@ -1,5 +1,6 @@
 """Hand-worked results on small tables: NULLs, ties, childless parents and boundaries."""
 
+import glob
 from decimal import Decimal as D
 
 import pytest
@@ -175,3 +176,15 @@ def test_buyer_rules(spark):
                                                  (3, "Fi", "Oz", "Oslo", "Norway", "888", at)])
     got = by_key(changes.apply_buyer_requests(spark, folder), "request_id", "reason", "buyer_id")
     assert got == {1: ("missing field", None), 2: ("duplicate", None), 3: (None, 5)}
+
+
+def test_abort_mode_writes_nothing(spark):
+    at = ts("2025-03-01 00:00:00")
+    folder = write_tables(spark, phone_changes=[(1, 1, "5-AB", at), (2, 3, "555-9", at)])
+    out = spark.conf.get("spark.salesops.output.dir")
+    before = set(glob.glob(f"{out}/apply_phone_changes/*"))
+    with pytest.raises(changes.ChangeRejected):
+        changes.apply_phone_changes(spark, folder, on_violation="abort")
+    assert set(glob.glob(f"{out}/apply_phone_changes/*")) == before
+    clean = write_tables(spark, phone_changes=[(2, 3, "555-9", at)])
+    assert [r.status for r in changes.apply_phone_changes(spark, clean, on_violation="abort").collect()] == ["accepted"]
