@@ -89,3 +89,19 @@ def test_stream_agrees_with_batch_rule_when_no_order_overflows(spark):
     stream = {r.request_id: r.status for r in
               run_capped_inserts(spark, src, summary, 100, out + "/sink", out + "/ck", files_per_batch=1).collect()}
     assert stream == batch == {1: "accepted", 3: "accepted", 4: "rejected", 5: "accepted"}
+
+
+def test_capped_stream_restart_continues_counts(spark):
+    whole, _ = _capped(spark, 9)
+    base = write_tables(spark)
+    orders, lines = (spark.read.parquet(f"{base}/{t}.parquet") for t in ("purchase_orders", "order_lines"))
+    summary = order_summary_for_requests(orders, lines)
+    src, out = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="out-")
+    reqs = _requests()
+    _drop(spark, src, "line_requests", reqs[:4], 0)
+    first = run_capped_inserts(spark, src, summary, 100, out + "/sink", out + "/ck")
+    assert first.count() == 4
+    _drop(spark, src, "line_requests", reqs[4:] + reqs[:1], 1)  # request 1 arrives again as a copy
+    got = run_capped_inserts(spark, src, summary, 100, out + "/sink", out + "/ck")
+    assert got.count() == len(reqs)
+    assert {r.request_id: (r.status, r.reason) for r in got.collect()} == whole
