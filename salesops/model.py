@@ -1,7 +1,7 @@
 """Declared schemas of the raw tables of the trading business.
 
 Money is ``decimal(12,2)``, times are ``timestamp_ntz`` (stored without time zone),
-ids are ``bigint``. The schemas are the contract a raw file must meet before any
+ids are ``bigint``. A raw file must match these schemas before any
 report or change job reads it.
 """
 

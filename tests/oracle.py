@@ -54,9 +54,9 @@ def assert_same(df, con, sql, check_columns: bool = True):
     want = [tuple(_norm(v) for v in r) for r in cur.fetchall()]
     if check_columns:
         assert [c.lower() for c in df.columns] == [c.lower() for c in cols], (df.columns, cols)
-    assert len(got) == len(want), f"{len(got)} rows from Spark, {len(want)} from the reference"
+    assert len(got) == len(want), f"{len(got)} rows from Spark, {len(want)} from the reference statement"
     got_sorted, want_sorted = sorted(got), sorted(want)
     if got_sorted != want_sorted:
         diff_g = [r for r in got_sorted if r not in set(want_sorted)][:5]
         diff_w = [r for r in want_sorted if r not in set(got_sorted)][:5]
-        raise AssertionError(f"rows differ; Spark only: {diff_g}; reference only: {diff_w}")
+        raise AssertionError(f"rows differ; Spark only: {diff_g}; statement only: {diff_w}")
