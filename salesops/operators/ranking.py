@@ -133,3 +133,25 @@ def nth_group(df: DataFrame, key: str, n: int, count_name: str = "n") -> DataFra
     """The single key value ranked ``n``-th by row count (ties by key ascending), as a one-row DataFrame."""
     counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(count_name))
     return counts.orderBy(F.col(count_name).desc(), F.col(key).asc()).offset(n - 1).limit(1)
+
+
+def with_next(df: DataFrame, group: Sequence[str], order: Sequence[Column], columns: Sequence[str],
+              prefix: str = "next_", ranges: int | None = None) -> DataFrame:
+    """``LEAD`` of ``columns`` within ``group`` in ``order``, without a window per group.
+
+    Rows are numbered over the whole table in (group, order) with the scalable
+    global numbering; a row's successor is the row at the next position when it
+    has the same group, found by an equi-join on the position. A group holding
+    a third of all rows is spread over many ranges instead of one task.
+    """
+    keyed_order = [F.col(g).asc_nulls_first() for g in group] + list(order)
+    numbered = global_row_number(df, keyed_order, "_salesops_seq", ranges)
+    successor = numbered.select((F.col("_salesops_seq") - 1).alias("_salesops_seq"),
+                                *[F.col(g).alias(f"_salesops_g_{g}") for g in group],
+                                *[F.col(c).alias(f"{prefix}{c}") for c in columns])
+    joined = numbered.join(successor, "_salesops_seq", "left")
+    same = F.lit(True)
+    for g in group:
+        same = same & F.col(g).eqNullSafe(F.col(f"_salesops_g_{g}"))
+    out = joined.select(*df.columns, *[F.when(same, F.col(f"{prefix}{c}")).alias(f"{prefix}{c}") for c in columns])
+    return out

@@ -84,3 +84,77 @@ JOIN purchase_orders o ON o.order_id = l.order_id
 WHERE g.provider_id IS NOT NULL AND o.order_date IS NOT NULL
 GROUP BY g.provider_id, CAST(date_trunc('month', o.order_date) AS DATE)
 """
+
+
+def price_deviations(order_lines: DataFrame, goods: DataFrame) -> DataFrame:
+    """Lines sold at a unit price other than the product's list price, with the absolute and relative gap."""
+    from salesops.plans.orders import exact_percent
+    sold = lines(order_lines, "order_id", "product_id", "unit_price").filter(F.col("unit_price").isNotNull())
+    priced = sold.join(goods.filter(F.col("unit_price").isNotNull())
+                       .select("product_id", F.col("unit_price").alias("list_price")), "product_id")
+    off = priced.filter(F.col("unit_price") != F.col("list_price"))
+    deviation = (F.col("unit_price") - F.col("list_price")).cast("decimal(13,2)")
+    return off.select("line_id", "order_id", "product_id", "unit_price", "list_price", deviation.alias("deviation"),
+                      exact_percent(deviation, F.col("list_price"), 14, 14).alias("deviation_pct"))
+
+
+def order_lines_price_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines whose unit price differs from the product's list price, for pricing audits."""
+    order_lines, goods = inputs(spark, data_dir, "order_lines", "goods")
+    return price_deviations(order_lines, goods)
+
+
+ORDER_LINES_PRICE_DEVIATION_SQL = """
+WITH l AS (SELECT DISTINCT line_id, order_id, product_id, unit_price FROM order_lines WHERE unit_price IS NOT NULL),
+d AS (SELECT l.line_id, l.order_id, l.product_id, l.unit_price, g.unit_price AS list_price,
+             CAST(l.unit_price - g.unit_price AS DECIMAL(13,2)) AS deviation
+      FROM l JOIN goods g ON g.product_id = l.product_id WHERE g.unit_price IS NOT NULL AND l.unit_price <> g.unit_price)
+SELECT line_id, order_id, product_id, unit_price, list_price, deviation,
+       CASE WHEN list_price = 0 THEN NULL ELSE
+       CAST(CAST(sign(CAST(deviation * 100 AS HUGEINT)) * sign(CAST(list_price * 100 AS HUGEINT))
+                 * ((abs(CAST(deviation * 100 AS HUGEINT)) * 20000 + abs(CAST(list_price * 100 AS HUGEINT)))
+                    // (2 * abs(CAST(list_price * 100 AS HUGEINT)))) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(14,2)) END
+       AS deviation_pct
+FROM d
+"""
+
+
+def repeat_purchases(buyers: DataFrame, orders: DataFrame, within_days: int = 90) -> DataFrame:
+    """Per buyer country and month: buyers with an order, and those whose next order follows within the window.
+
+    The next order of the same buyer comes from ``with_next`` (global numbering
+    plus a join on the successor position), so the house buyer's many orders do
+    not gather in one task.
+    """
+    from salesops.operators.ranking import with_next
+    dated = orders.filter(F.col("order_date").isNotNull() & F.col("buyer_id").isNotNull()) \
+        .select("order_id", "buyer_id", "order_date")
+    nexts = with_next(dated, ["buyer_id"], [F.col("order_date").asc(), F.col("order_id").asc()], ["order_date"])
+    gap = F.datediff(F.to_date("next_order_date"), F.to_date("order_date"))
+    flagged = nexts.select("buyer_id", month_start("order_date").alias("month"),
+                           F.coalesce(gap <= within_days, F.lit(False)).alias("again"))
+    per_buyer = flagged.groupBy("buyer_id", "month").agg(F.max(F.col("again").cast("int")).alias("again"))
+    located = per_buyer.join(buyers.select("buyer_id", country_key("country").alias("country")), "buyer_id", "left")
+    return located.groupBy("country", "month").agg(
+        F.count(F.lit(1)).alias("buyers"), F.sum("again").cast("bigint").alias("repeat_buyers"),
+        (F.sum("again") / F.count(F.lit(1))).cast("double").alias("repeat_rate"))
+
+
+def buyer_repeat_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of buyers per country and month whose next order follows within 90 days, for retention dashboards."""
+    buyers, orders = inputs(spark, data_dir, "buyers", "purchase_orders")
+    return repeat_purchases(buyers, orders)
+
+
+BUYER_REPEAT_PURCHASE_RATE_SQL = """
+WITH o AS (SELECT order_id, buyer_id, order_date,
+                  LEAD(order_date) OVER (PARTITION BY buyer_id ORDER BY order_date, order_id) AS next_date
+           FROM purchase_orders WHERE order_date IS NOT NULL AND buyer_id IS NOT NULL),
+f AS (SELECT buyer_id, CAST(date_trunc('month', order_date) AS DATE) AS month,
+             MAX(CASE WHEN date_diff('day', CAST(order_date AS DATE), CAST(next_date AS DATE)) <= 90 THEN 1 ELSE 0 END) AS again
+      FROM o GROUP BY buyer_id, CAST(date_trunc('month', order_date) AS DATE))
+SELECT lower(trim(b.country)) AS country, f.month, CAST(COUNT(*) AS BIGINT) AS buyers,
+       CAST(SUM(f.again) AS BIGINT) AS repeat_buyers, CAST(SUM(f.again) AS DOUBLE) / COUNT(*) AS repeat_rate
+FROM f LEFT JOIN buyers b ON b.buyer_id = f.buyer_id
+GROUP BY lower(trim(b.country)), f.month
+"""

@@ -57,3 +57,13 @@ def test_top_n_limits_before_the_shuffle(spark, tied):
     plan = top._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
     assert top.groupBy("v").count().agg(F.max("count")).collect()[0][0] == 3
+
+
+def test_with_next_equals_lead(spark, tied):
+    from salesops.operators.ranking import with_next
+    grouped = tied.withColumn("g", F.when(F.col("id") % 3 == 0, F.lit(0)).otherwise(F.col("id") % 11))
+    order = [F.col("v").asc_nulls_first(), F.col("id").asc()]
+    ours = with_next(grouped, ["g"], order, ["id", "v"], ranges=5).select("id", "next_id", "next_v")
+    w = Window.partitionBy("g").orderBy(*order)
+    plain = grouped.select("id", F.lead("id").over(w).alias("next_id"), F.lead("v").over(w).alias("next_v"))
+    assert sorted(ours.collect()) == sorted(plain.collect())
