@@ -15,12 +15,15 @@ def line_value(price="unit_price", quantity="quantity") -> Column:
     return _c(price) * _c(quantity)
 
 
-def percent_of(part, whole, precision: int, scale: int = 2) -> Column:
-    """``part * 100 / whole`` rounded half away from zero; NULL when either is NULL or ``whole`` is 0."""
-    p, w = _c(part), _c(whole)
-    ratio = F.when(w.isNull() | (w == 0) | p.isNull(), F.lit(None)).otherwise(
-        p.cast("decimal(38,6)") * 100 / w.cast("decimal(38,6)"))
-    return F.round(ratio, scale).cast(f"decimal({precision},{scale})")
+def percent_of(part: Column, whole: Column, precision: int, part_digits: int) -> Column:
+    """``part * 100 / whole`` rounded to 2 decimals half away from zero; NULL when either is NULL or ``whole`` is 0.
+
+    The quotient is an exact decimal with 16 or more fractional digits before the
+    final rounding, so values just below a half are not rounded up.
+    """
+    quotient = (part.cast(f"decimal({part_digits},2)") * 100).cast("decimal(38,18)") / whole
+    return F.when(part.isNull() | whole.isNull() | (whole == 0), F.lit(None)) \
+        .otherwise(F.round(quotient, 2)).cast(f"decimal({precision},2)")
 
 
 def integer_divide(column: str, divisor: int) -> Column:

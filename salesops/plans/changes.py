@@ -542,8 +542,8 @@ SELECT DISTINCT l.line_id, l.order_id FROM order_lines l JOIN t ON t.order_id =
 def scale_quantities(buyers: DataFrame, orders: DataFrame, order_lines: DataFrame, country: str, factor: int):
     """Divide the quantities of lines of one country's buyers by ``factor``, truncating toward zero.
 
-    Returns ``(changed, lines, counts)``. A zero factor is refused before any
-    plan is built, so nothing can be written.
+    Returns ``(changed, lines)``. A zero factor is refused before any plan is
+    built, so nothing can be written.
     """
     if factor == 0:
         raise ValueError("factor must not be 0: integer division by zero")
@@ -556,14 +556,13 @@ def scale_quantities(buyers: DataFrame, orders: DataFrame, order_lines: DataFram
         .select(*LINE_COLUMNS)
     changed = lines(marked.filter(F.col("_hit")), "order_id", "quantity").select(
         "line_id", "order_id", F.col("quantity").alias("old_quantity"), new_q.alias("new_quantity"))
-    counts = changed.agg(F.count(F.lit(1)).alias("lines_matched"), F.count_distinct("order_id").alias("orders_matched"))
-    return changed, new_lines, counts
+    return changed, new_lines
 
 
 def scale_quantities_by_country(spark: SparkSession, data_dir: str, country: str = "USA", factor: int = 2) -> DataFrame:
     """Divide line quantities of one country's buyers by an integer factor, reporting lines and orders changed."""
     buyers, orders, order_lines = inputs(spark, data_dir, "buyers", "purchase_orders", "order_lines")
-    changed, new_lines, counts = scale_quantities(buyers, orders, order_lines, country, factor)
+    changed, new_lines = scale_quantities(buyers, orders, order_lines, country, factor)
     run = JobRun(spark, "scale_quantities_by_country")
     changed = run.write("changed_lines", changed)
     run.write("order_lines", new_lines)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesops.functions.dates import month_start
-from salesops.functions.numeric import line_value
+from salesops.functions.numeric import line_value, percent_of
 from salesops.functions.text import country_key
+from salesops.operators.ranking import with_next
 from salesops.plans.common import inputs, lines
 
 
@@ -88,14 +89,13 @@ GROUP BY g.provider_id, CAST(date_trunc('month', o.order_date) AS DATE)
 
 def price_deviations(order_lines: DataFrame, goods: DataFrame) -> DataFrame:
     """Lines sold at a unit price other than the product's list price, with the absolute and relative gap."""
-    from salesops.plans.orders import exact_percent
     sold = lines(order_lines, "order_id", "product_id", "unit_price").filter(F.col("unit_price").isNotNull())
     priced = sold.join(goods.filter(F.col("unit_price").isNotNull())
                        .select("product_id", F.col("unit_price").alias("list_price")), "product_id")
     off = priced.filter(F.col("unit_price") != F.col("list_price"))
     deviation = (F.col("unit_price") - F.col("list_price")).cast("decimal(13,2)")
     return off.select("line_id", "order_id", "product_id", "unit_price", "list_price", deviation.alias("deviation"),
-                      exact_percent(deviation, F.col("list_price"), 14, 14).alias("deviation_pct"))
+                      percent_of(deviation, F.col("list_price"), 14, 14).alias("deviation_pct"))
 
 
 def order_lines_price_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +126,6 @@ def repeat_purchases(buyers: DataFrame, orders: DataFrame, within_days: int = 90
     plus a join on the successor position), so the house buyer's many orders do
     not gather in one task.
     """
-    from salesops.operators.ranking import with_next
     dated = orders.filter(F.col("order_date").isNotNull() & F.col("buyer_id").isNotNull()) \
         .select("order_id", "buyer_id", "order_date")
     nexts = with_next(dated, ["buyer_id"], [F.col("order_date").asc(), F.col("order_id").asc()], ["order_date"])

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesops.functions.dates import month_name, month_start, weekday_name
-from salesops.functions.numeric import line_value
+from salesops.functions.numeric import line_value, percent_of
 from salesops.functions.text import concat_skip_nulls, country_key
 from salesops.operators.ranking import numbered_with_total, top_k, top_k_with_ties, top_n_per_group
 from salesops.plans.common import inputs, july, lines
@@ -333,13 +333,6 @@ FROM order_lines WHERE product_id IS NOT NULL AND unit_price IS NOT NULL GROUP B
 
 # --- shares ------------------------------------------------------------------------------------------
 
-def exact_percent(part: Column, whole: Column, precision: int, part_digits: int) -> Column:
-    """``part * 100 / whole`` rounded to 2 decimals half away from zero, from an exact decimal quotient."""
-    quotient = (part.cast(f"decimal({part_digits},2)") * 100).cast("decimal(38,18)") / whole
-    return F.when(part.isNull() | whole.isNull() | (whole == 0), F.lit(None)) \
-        .otherwise(F.round(quotient, 2)).cast(f"decimal({precision},2)")
-
-
 def share_of_buyer_spend(orders: DataFrame) -> DataFrame:
     """Each order's share of its buyer's total; the group totals are aggregated, then joined back.
 
@@ -349,7 +342,7 @@ def share_of_buyer_spend(orders: DataFrame) -> DataFrame:
     totals = orders.groupBy("buyer_id").agg(F.sum("total_amount").cast("decimal(22,2)").alias("buyer_total"))
     joined = orders.join(totals, orders["buyer_id"].eqNullSafe(totals["buyer_id"])).drop(totals["buyer_id"])
     return joined.select("order_id", "order_number", "order_date", "buyer_id", "total_amount", "buyer_total",
-                         exact_percent(F.col("total_amount"), F.col("buyer_total"), 8, 14).alias("share_pct"))
+                         percent_of(F.col("total_amount"), F.col("buyer_total"), 8, 14).alias("share_pct"))
 
 
 def order_share_of_buyer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -379,7 +372,7 @@ def share_of_order_quantity(order_lines: DataFrame) -> DataFrame:
     totals = once.groupBy("order_id").agg(F.sum("quantity").alias("order_quantity"))
     joined = once.join(totals, "order_id")
     return joined.select("line_id", "order_id", "product_id", "quantity", "order_quantity",
-                         exact_percent(F.col("quantity"), F.col("order_quantity"), 14, 14).alias("share_pct"))
+                         percent_of(F.col("quantity"), F.col("order_quantity"), 14, 14).alias("share_pct"))
 
 
 def line_share_of_order_quantity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import os
 import tempfile
 import uuid
 from datetime import datetime, timezone
@@ -74,7 +73,3 @@ def new_run_id() -> str:
     """Sortable, unique id for one job run (UTC time, then a random suffix)."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
-
-
-def env_or(name: str, default: str) -> str:
-    return os.environ.get(name, default)
