@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesops.plans.changes import LINE_COLUMNS, JobRun, decide_line_requests
+from salesops.plans.changes import LINE_COLUMNS, decide_line_requests
 from salesops.plans.common import inputs, lines
 from salesops.plans.orders import line_detail, summary
+from salesops.session import new_run_id, output_root
+from salesops.sources.sinks import publish, read_latest, register
 
 
 def apply_line_changes(order_lines: DataFrame, upserts: DataFrame, deleted_ids: DataFrame) -> DataFrame:
@@ -42,22 +44,28 @@ def refresh_views(orders: DataFrame, goods: DataFrame, old_lines: DataFrame, det
 
 
 def order_detail_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build both views, then refresh them for the line requests accepted by the capped insert rule.
+    """Refresh the detail and summary views for the line requests accepted by the capped insert rule.
 
-    Returns the refreshed summary view (also published as ``order_summary``,
-    with the detail as ``order_line_detail``).
+    The views of the last run are read from ``<output>/order_detail_refresh``;
+    only on the first run are they built from the tables. Each run publishes new
+    versions of both views (registered as ``order_line_detail`` and
+    ``order_summary``) and returns the refreshed summary. Changes are upserts by
+    line id, so running again with the same requests gives the same views.
     """
     orders, order_lines, goods, requests = inputs(spark, data_dir, "purchase_orders", "order_lines", "goods",
                                                   "line_requests")
-    run = JobRun(spark, "order_detail_refresh")
-    detail = run.write("detail_before", line_detail(orders, order_lines, goods))
-    summary_before = run.write("summary_before", summary(orders, order_lines))
-    decided = run.write("line_decisions", decide_line_requests(orders, order_lines, requests))
+    root = f"{output_root(spark)}/order_detail_refresh"
+    run_id = new_run_id()
+    detail = read_latest(spark, root, "order_line_detail")
+    summary_before = read_latest(spark, root, "order_summary")
+    if detail is None or summary_before is None:
+        detail = spark.read.parquet(publish(line_detail(orders, order_lines, goods), root, "order_line_detail", run_id))
+        summary_before = spark.read.parquet(publish(summary(orders, order_lines), root, "order_summary", run_id))
+        run_id = new_run_id()
+    decided = spark.read.parquet(publish(decide_line_requests(orders, order_lines, requests), root, "line_decisions",
+                                         run_id))
     upserts = decided.filter(F.col("status") == "accepted").select(*LINE_COLUMNS)
     no_deletes = spark.createDataFrame([], "line_id bigint")
     new_detail, new_summary = refresh_views(orders, goods, order_lines, detail, summary_before, upserts, no_deletes)
-    new_detail = run.write("order_line_detail", new_detail)
-    new_summary = run.write("order_summary", new_summary)
-    new_detail.createOrReplaceTempView("order_line_detail")
-    new_summary.createOrReplaceTempView("order_summary")
-    return new_summary
+    register(spark, "order_line_detail", publish(new_detail, root, "order_line_detail", run_id))
+    return register(spark, "order_summary", publish(new_summary, root, "order_summary", run_id))

@@ -101,3 +101,11 @@ def test_refresh_equals_rebuild(spark, sf001):
     rebuilt_lines = lines.join(changed, "line_id", "left_anti").unionByName(upserts)
     assert sorted(new_summary.collect()) == sorted(orders.summary(po, rebuilt_lines).collect())
     assert sorted(new_detail.collect()) == sorted(orders.line_detail(po, rebuilt_lines, goods).collect())
+
+
+def test_refresh_job_reuses_its_views_and_is_idempotent(spark, sf001):
+    from salesops.plans.refresh import order_detail_refresh
+    first = sorted(order_detail_refresh(spark, sf001).collect())
+    second = sorted(order_detail_refresh(spark, sf001).collect())
+    assert first == second
+    assert sorted(spark.table("order_summary").collect()) == second
