@@ -44,9 +44,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder used to cut lineage and to hold job outputs.
 
     Taken from the session (``spark.checkpoint.dir`` or a directory already set on
-    the context). Only when neither is set - a local test session - a private
-    folder is created and registered; on a cluster the setting must name shared
-    storage so that every executor sees the same files.
+    the context). When neither is set, a local session gets a private folder;
+    any other master fails, since a machine-local folder is not visible to the
+    executors of a cluster.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -54,9 +54,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is unset: set it to a folder on shared storage that every "
+                               "executor can reach")
         configured = tempfile.mkdtemp(prefix="salesops-checkpoint-")
-        log.warning("spark.checkpoint.dir is unset; using local folder %s (set it to shared storage on a cluster)",
-                    configured)
+        log.warning("spark.checkpoint.dir is unset; using the local folder %s for this local session", configured)
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")
 
