@@ -46,11 +46,11 @@ WHERE b.country IS NOT NULL AND b.city IS NOT NULL
 """
 
 
-def provider_tree(providers: DataFrame) -> DataFrame:
+def provider_tree(providers: DataFrame, distinct: bool = True) -> DataFrame:
     places = providers.select(country_key("country").alias("country"), country_key("city").alias("city"),
                               "company_name")
     anchor = places.filter(F.col("country").isNotNull())
-    walked = expand_levels(anchor, places, ["country", "city", "company_name"])
+    walked = expand_levels(anchor, places, ["country", "city", "company_name"], distinct)
     return walked.select("country", F.coalesce("city", F.lit("")).alias("city"),
                          F.coalesce("company_name", F.lit("")).alias("company_name"),
                          F.col("level").cast("int").alias("level"))
