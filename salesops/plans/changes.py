@@ -360,7 +360,7 @@ def orders_with_totals(orders: DataFrame, affected: DataFrame) -> DataFrame:
         .select(*ORDER_COLUMNS)
 
 
-def reprice_and_recompute(spark: SparkSession, data_dir: str) -> DataFrame:
+def reprice_and_recompute(spark: SparkSession, data_dir: str, on_violation: str = "quarantine") -> DataFrame:
     """Set new list prices, put them on every line of those products, and recompute affected order totals.
 
     The small price table is written first; the repriced lines are written once
@@ -370,6 +370,7 @@ def reprice_and_recompute(spark: SparkSession, data_dir: str) -> DataFrame:
                                                   "price_changes")
     run = JobRun(spark, "reprice_and_recompute")
     prices, invalid = valid_prices(goods, changes)
+    guard(invalid.withColumn("status", F.lit("rejected")), on_violation)
     prices = run.write("prices", prices)
     run.write("rejected", invalid)
     run.write("goods", with_prices(goods.select(*GOODS_COLUMNS), prices))
@@ -420,11 +421,12 @@ def delete_buyers(buyers: DataFrame, orders: DataFrame, requests: DataFrame, fal
     return moved, buyers.join(targets, "buyer_id", "left_anti"), new_orders, refused
 
 
-def delete_buyers_reassign(spark: SparkSession, data_dir: str) -> DataFrame:
+def delete_buyers_reassign(spark: SparkSession, data_dir: str, on_violation: str = "quarantine") -> DataFrame:
     """Delete requested buyers and move their orders to buyer 1; refuse to delete buyer 1."""
     buyers, orders, requests = inputs(spark, data_dir, "buyers", "purchase_orders", "delete_requests")
     run = JobRun(spark, "delete_buyers_reassign")
     moved, new_buyers, new_orders, refused = delete_buyers(buyers, orders, requests)
+    guard(refused.withColumn("status", F.lit("rejected")), on_violation)
     moved = run.write("moved_orders", moved)
     run.write("buyers", new_buyers)
     run.write("purchase_orders", new_orders)

@@ -190,3 +190,14 @@ def test_abort_mode_writes_nothing(spark):
     assert set(glob.glob(f"{out}/apply_phone_changes/*")) == before
     clean = write_tables(spark, phone_changes=[(2, 3, "555-9", at)])
     assert [r.status for r in changes.apply_phone_changes(spark, clean, on_violation="abort").collect()] == ["accepted"]
+
+
+def test_abort_mode_for_prices_and_buyer_deletes(spark):
+    at = ts("2025-03-01 00:00:00")
+    bad_price = write_tables(spark, price_changes=[(1, 1, D("0.00"), at)])
+    with pytest.raises(changes.ChangeRejected):
+        changes.reprice_and_recompute(spark, bad_price, on_violation="abort")
+    fallback = _deletes(spark, (1, None, None))
+    with pytest.raises(changes.ChangeRejected):
+        changes.delete_buyers_reassign(spark, fallback, on_violation="abort")
+    assert changes.delete_buyers_reassign(spark, fallback).count() == 0
