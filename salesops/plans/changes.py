@@ -135,7 +135,8 @@ def decide_buyer_requests(buyers: DataFrame, requests: DataFrame) -> DataFrame:
     map-side.
     """
     once = _keyed(rows_once(requests, "request_id"))
-    existing = _keyed(buyers).select(*KEY).distinct().withColumn("_existing", F.lit(True))
+    existing = (_keyed(buyers).select(*KEY).join(once.select(*KEY), KEY, "left_semi").distinct()
+                .withColumn("_existing", F.lit(True)))
     missing = blank("first_name") | blank("last_name") | blank("city") | blank("country") | blank("phone")
     checked = once.join(existing, KEY, "left").withColumn(
         "reason", first_failure([(missing, "missing field"), (F.col("_existing").isNotNull(), "duplicate")]))
