@@ -67,3 +67,13 @@ def test_with_next_equals_lead(spark, tied):
     w = Window.partitionBy("g").orderBy(*order)
     plain = grouped.select("id", F.lead("id").over(w).alias("next_id"), F.lead("v").over(w).alias("next_v"))
     assert sorted(ours.collect()) == sorted(plain.collect())
+
+
+def test_empty_and_all_null_inputs(spark):
+    from salesops.operators.ranking import numbered_with_total
+    empty = spark.createDataFrame([], "id bigint, v int")
+    numbered, total = numbered_with_total(empty, [F.col("id").asc()], "rn")
+    assert total == 0 and numbered.count() == 0
+    nulls = spark.createDataFrame([(i, None) for i in range(50)], "id bigint, v int")
+    got = global_ntile(nulls, [F.col("v").asc_nulls_first(), F.col("id").asc()], 3, "tier", ranges=4)
+    assert sorted((r.id, r.tier) for r in got.collect()) == [(i, 1 if i < 17 else 2 if i < 34 else 3) for i in range(50)]
