@@ -157,3 +157,41 @@ SELECT lower(trim(b.country)) AS country, f.month, CAST(COUNT(*) AS BIGINT) AS b
 FROM f LEFT JOIN buyers b ON b.buyer_id = f.buyer_id
 GROUP BY lower(trim(b.country)), f.month
 """
+
+
+def country_coverage(buyers: DataFrame, orders: DataFrame, order_lines: DataFrame, goods: DataFrame) -> DataFrame:
+    """Per provider and buyer country: distinct products sold there, the provider's product count and the share.
+
+    Distinct (provider, country, product) triples are formed first (copies of a
+    line do not change them), so the count per group is an ordinary aggregate.
+    """
+    sold = order_lines.filter(F.col("product_id").isNotNull()).select("order_id", "product_id")
+    catalogue = goods.filter(F.col("provider_id").isNotNull()).select("product_id", "provider_id")
+    triples = (sold.join(catalogue, "product_id")
+               .join(orders.select("order_id", "buyer_id"), "order_id")
+               .join(buyers.select("buyer_id", country_key("country").alias("country")), "buyer_id", "left")
+               .select("provider_id", "country", "product_id").distinct())
+    per_country = triples.groupBy("provider_id", "country").agg(F.count(F.lit(1)).alias("products_sold"))
+    range_size = catalogue.groupBy("provider_id").agg(F.count(F.lit(1)).alias("provider_products"))
+    return per_country.join(range_size, "provider_id").withColumn(
+        "coverage", (F.col("products_sold") / F.col("provider_products")).cast("double"))
+
+
+def provider_country_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each provider's products sold to buyers of each country, for sourcing reviews."""
+    buyers, orders, order_lines, goods = inputs(spark, data_dir, "buyers", "purchase_orders", "order_lines", "goods")
+    return country_coverage(buyers, orders, order_lines, goods)
+
+
+PROVIDER_COUNTRY_COVERAGE_SQL = """
+WITH t AS (SELECT DISTINCT g.provider_id, lower(trim(b.country)) AS country, l.product_id
+           FROM order_lines l JOIN goods g ON g.product_id = l.product_id
+           JOIN purchase_orders o ON o.order_id = l.order_id LEFT JOIN buyers b ON b.buyer_id = o.buyer_id
+           WHERE l.product_id IS NOT NULL AND g.provider_id IS NOT NULL),
+c AS (SELECT provider_id, country, COUNT(*) AS products_sold FROM t GROUP BY provider_id, country),
+r AS (SELECT provider_id, COUNT(*) AS provider_products FROM goods WHERE provider_id IS NOT NULL GROUP BY provider_id)
+SELECT c.provider_id, c.country, CAST(c.products_sold AS BIGINT) AS products_sold,
+       CAST(r.provider_products AS BIGINT) AS provider_products,
+       CAST(c.products_sold AS DOUBLE) / r.provider_products AS coverage
+FROM c JOIN r ON r.provider_id = c.provider_id
+"""
