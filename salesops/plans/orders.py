@@ -146,7 +146,7 @@ def line_value_labels(spark: SparkSession, data_dir: str, threshold=1500) -> Dat
 
 
 LINE_VALUE_LABELS_SQL = f"""
-SELECT l.line_id, l.order_id, o.order_number, o.order_date, l.unit_price * l.quantity AS line_value,
+SELECT l.line_id, l.order_id, o.order_number, o.order_date, CAST(l.unit_price * l.quantity AS DECIMAL(23,2)) AS line_value,
        CASE WHEN l.unit_price * l.quantity >= 1500 THEN 'VIP' ELSE 'Normal' END AS label
 FROM {_LINES} l JOIN purchase_orders o ON o.order_id = l.order_id
 """
@@ -160,10 +160,11 @@ def line_value_labels_merged(spark: SparkSession, data_dir: str, threshold=1500)
 
 
 LINE_VALUE_LABELS_MERGED_SQL = """
-SELECT o.order_id, o.order_number, o.order_date, l.unit_price * l.quantity AS line_value, 'VIP' AS label
+SELECT o.order_id, o.order_number, o.order_date, CAST(l.unit_price * l.quantity AS DECIMAL(23,2)) AS line_value,
+       'VIP' AS label
 FROM order_lines l JOIN purchase_orders o ON o.order_id = l.order_id WHERE l.unit_price * l.quantity >= 1500
 UNION
-SELECT o.order_id, o.order_number, o.order_date, l.unit_price * l.quantity, 'Normal'
+SELECT o.order_id, o.order_number, o.order_date, CAST(l.unit_price * l.quantity AS DECIMAL(23,2)), 'Normal'
 FROM order_lines l JOIN purchase_orders o ON o.order_id = l.order_id WHERE l.unit_price * l.quantity < 1500
 """
 
