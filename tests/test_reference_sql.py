@@ -50,3 +50,14 @@ def _stream_pairs():
 def test_stream_matches_reference(spark, request, which, fn, sql):
     data_dir = request.getfixturevalue(which)
     assert_same(fn(spark, data_dir), duck(data_dir), sql)
+
+
+DUCK_TYPES = {"BIGINT": "bigint", "INTEGER": "int", "VARCHAR": "string", "DOUBLE": "double", "BOOLEAN": "boolean",
+              "DATE": "date", "TIMESTAMP": "timestamp_ntz"}
+
+
+@pytest.mark.parametrize("fn,sql", PAIRS)
+def test_types_match_reference(spark, tiny_dir, fn, sql):
+    ours = [f.dataType.simpleString() for f in fn(spark, tiny_dir).schema.fields]
+    theirs = [DUCK_TYPES.get(str(t[1]), str(t[1]).lower()) for t in duck(tiny_dir).execute(f"DESCRIBE {sql}").fetchall()]
+    assert ours == theirs
