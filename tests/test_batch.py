@@ -35,3 +35,18 @@ def test_nightly_batch_invariants(spark):
     assert orders[4].total_amount == D("100.00") + D("6.00")           # the accepted line 2.00 x 3 on order 4
     assert final["goods"].filter(F.col("product_id") == 3).first().unit_price == D("16.00")
     assert final["providers"].filter(F.col("provider_id") == 1).first().phone == "555-0"
+
+
+def test_repricing_twice_writes_the_same_tables(spark, sf001):
+    import glob
+
+    from salesops.plans.changes import reprice_and_recompute
+    out = spark.conf.get("spark.salesops.output.dir")
+    before = set(glob.glob(f"{out}/reprice_and_recompute/*"))
+    reprice_and_recompute(spark, sf001)
+    reprice_and_recompute(spark, sf001)
+    runs = sorted(set(glob.glob(f"{out}/reprice_and_recompute/*")) - before)
+    assert len(runs) == 2
+    for table in ("goods", "order_lines", "purchase_orders", "affected_orders", "rejected"):
+        first, second = (sorted(spark.read.parquet(f"{r}/{table}").collect()) for r in runs)
+        assert first == second, table
