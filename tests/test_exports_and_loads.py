@@ -109,3 +109,16 @@ def test_refresh_job_reuses_its_views_and_is_idempotent(spark, sf001):
     second = sorted(order_detail_refresh(spark, sf001).collect())
     assert first == second
     assert sorted(spark.table("order_summary").collect()) == second
+
+
+def test_named_counts_table_is_replaced_on_rerun(spark, sf001):
+    from salesops.plans.customers import buyer_month_order_counts
+    from salesops.sources.sinks import versions
+    out = spark.conf.get("spark.salesops.output.dir")
+    before = len(versions(spark, out, "buyer_month_order_counts"))
+    first = sorted(map(str, buyer_month_order_counts(spark, sf001).collect()))
+    second = sorted(map(str, buyer_month_order_counts(spark, sf001).collect()))
+    assert first == second == sorted(map(str, spark.table("buyer_month_order_counts").collect()))
+    assert len(versions(spark, out, "buyer_month_order_counts")) == before + 2
+    latest = read_latest(spark, out, "buyer_month_order_counts")
+    assert sorted(map(str, latest.collect())) == second
