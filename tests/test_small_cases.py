@@ -4,6 +4,7 @@ import glob
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
 from salesops.plans import catalog, changes, customers, geography, orders
 from tests.small_tables import ts, write_tables
@@ -201,3 +202,18 @@ def test_abort_mode_for_prices_and_buyer_deletes(spark):
     with pytest.raises(changes.ChangeRejected):
         changes.delete_buyers_reassign(spark, fallback, on_violation="abort")
     assert changes.delete_buyers_reassign(spark, fallback).count() == 0
+
+
+def test_cascade_leaves_no_orphans(spark):
+    from salesops.sources.tables import load_tables
+    folder = _deletes(spark, (None, 3, None), (None, 2, None))
+    t = load_tables(spark, folder, ["providers", "goods", "buyers", "purchase_orders", "order_lines", "delete_requests"])
+    removed, new_orders, new_lines = changes.delete_orders(t["purchase_orders"], t["order_lines"], t["delete_requests"])
+    assert by_key(removed, "order_id", "lines_removed") == {2: 2, 3: 5}
+    violations = changes.key_violations(t["providers"], t["goods"], t["buyers"], new_orders, new_lines)
+    assert violations.filter(F.col("relation") == "order_lines.order_id").count() == 0
+    moved, new_buyers, reassigned, _ = changes.delete_buyers(t["buyers"], new_orders, spark.createDataFrame(
+        [(9, 3, None, None, ts("2025-01-01 00:00:00"))], "request_id bigint, buyer_id bigint, order_id bigint, "
+        "line_id bigint, requested_at timestamp_ntz"))
+    assert changes.key_violations(t["providers"], t["goods"], new_buyers, reassigned, new_lines) \
+        .filter(F.col("relation") == "purchase_orders.buyer_id").count() == 0
