@@ -19,7 +19,7 @@ import heapq
 import os
 import re
 from collections.abc import Iterable, Iterator
-from itertools import groupby, islice
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from salesops.llm.batches import map_texts
+from salesops.llm.words import WordTable, joined
 
 SPACE = "▁"
 MODEL = "piece_bpe_32k.model"
@@ -68,7 +69,7 @@ class Pieces:
         self.ranks = np.append(-np.array(scores), -np.inf)  # merged in this order; single characters before all
         self.ranks[self.sizes == 1] = -np.inf
         self.halves = self._merged_from() if merges and halves is None else halves
-        self._forget()
+        self.table = WordTable(self._learn, WORDS_KEPT)
 
     def _merged_from(self) -> np.ndarray:
         last = np.full((len(self.names), 2), -1, np.int32)
@@ -86,11 +87,6 @@ class Pieces:
         byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         return cls([model.id_to_piece(i) for i in plain], [model.get_score(i) for i in plain], plain, byte_ids, merges, halves)
 
-    def _forget(self) -> None:
-        self.known = _Numbers()
-        self.starts, self.lengths = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.tokens = np.zeros(0, np.int32)
-
     @staticmethod
     def _prefixes(codes: np.ndarray) -> np.ndarray:
         """Rolling hashes of every prefix: (length + 1, words)."""
@@ -190,28 +186,33 @@ class Pieces:
             every = every[at[every] > 0]
         return chosen[chosen >= 0], (chosen >= 0).sum(axis=1)
 
-    def _learn(self) -> None:
-        """Segment the words seen since the last call and add their ids to the table."""
-        first = len(self.starts)
-        words = list(islice(self.known, first, None))
-        self.starts, self.lengths = np.resize(self.starts, len(self.known)), np.resize(self.lengths, len(self.known))
+    def _learn(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of new words, with each word's start and length."""
         by_length: dict[int, list[int]] = {}
         for i, word in enumerate(words):
             # leading runs of spaces have equal scores, so only merging itself settles their order
             run = self.merges and (word.startswith(SPACE * 2) or word == SPACE)
             by_length.setdefault(0 if run else len(word), []).append(i)
+        starts, lengths, ids, done = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64), [], 0
         for length, same in by_length.items():
             step = max(1, CHARS_AT_ONCE // 8 // max(1, length))
             for i in range(0, len(same), step):
-                part = [words[k] for k in same[i:i + step]]
+                places = same[i:i + step]
+                part = [words[k] for k in places]
                 if length:
                     numbers, counts = self._segment(part)
                 else:
                     merged = [[self.number.get(p, len(self.names)) for p in self.merge(w)] for w in part]
                     numbers, counts = np.array([x for m in merged for x in m]), np.array([len(m) for m in merged])
-                self._add(part, first + np.array(same[i:i + step]), numbers, counts)
-
-    def _add(self, words: list[str], places: np.ndarray, numbers: np.ndarray, counts: np.ndarray) -> None:
+                found, ends = self._to_ids(part, numbers, counts)
+                lengths[places] = np.diff(ends, prepend=0)
+                starts[places] = done + ends - lengths[places]
+                ids.append(found)
+                done += len(found)
+        return np.concatenate(ids), starts, lengths
+
+    def _to_ids(self, words: list[str], numbers: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of segmented words, and where each word's ids end."""
         lengths = np.ones(len(numbers), np.int64)
         ids = np.append(self.ids, -1)[numbers]
         if len(strange := np.flatnonzero(numbers == len(self.names))):  # unknown characters become bytes
@@ -220,34 +221,11 @@ class Pieces:
             lengths[strange] = [len(e) for e in encoded]
             ids = np.repeat(ids, lengths)
             ids[ids == -1] = [x for e in encoded for x in e]
-        ends = np.cumsum(lengths)[np.cumsum(counts) - 1]
-        self.lengths[places] = np.diff(ends, prepend=0)
-        self.starts[places] = len(self.tokens) + ends - self.lengths[places]
-        self.tokens = np.concatenate((self.tokens, ids.astype(np.int32)))
+        return ids, np.cumsum(lengths)[np.cumsum(counts) - 1]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of every text."""
-        if len(self.known) > WORDS_KEPT:
-            self._forget()
-        found = []
-        for text in texts:
-            words = self.words.findall(SPACE + text.replace(" ", SPACE)) if text else []
-            found.append(np.fromiter(map(self.known.__getitem__, words), np.int64, len(words)))
-        self._learn()
-        out = []
-        for at in found:
-            sizes = self.lengths[at]
-            ends = np.cumsum(sizes)
-            out.append(self.tokens[np.repeat(self.starts[at] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)])
-        return out
-
-
-class _Numbers(dict):
-    """Numbers words in the order in which they are first looked up."""
-
-    def __missing__(self, word: str) -> int:
-        self[word] = number = len(self)
-        return number
+        return self.table.look_up(self.words.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts)
 
 
 def _word_pattern(pieces: list[str]) -> re.Pattern:
@@ -329,10 +307,7 @@ def decoded(rows: DataFrame, model: bytes, keep: tuple[str, ...] = ("doc_id",))
             texts = []
             for ids in batch.column(kept):
                 at = ids.values.to_numpy() if ids.is_valid else np.zeros(0, np.int32)
-                sizes = starts[at + 1] - starts[at]
-                ends = np.cumsum(sizes)
-                where = np.repeat(starts[at] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
-                texts.append(flat[where].tobytes().decode("utf-8", "replace").removeprefix(" "))
+                texts.append(joined(flat, starts[at], starts[at + 1] - starts[at]).tobytes().decode("utf-8", "replace").removeprefix(" "))
             yield pa.RecordBatch.from_arrays([*batch.columns[:kept], pa.array(texts, pa.string())], names=[*keep, "text"])
 
     output = StructType([StructField(k, rows.schema[k].dataType) for k in keep] + [StructField("text", StringType())])
