@@ -33,9 +33,10 @@ MIN_COSINE = 0.9
 SAMPLE_ROWS = 20_000  # vectors to place cluster centres by
 SHARD_ROWS = 4096
 CLUSTER_ROWS = 1500
-OVERLAP = 6
+OVERLAP = 4
 NEAREST = 64  # candidates for a node's neighbours
 DEGREE = 24
+BACK_LINKS = 8  # a node's first neighbours also link back to it, so that no small group is cut off
 PRUNING = 1.2  # a neighbour is left out if a chosen one is this much closer to it than the node is
 BEAM = 32
 SLACK = 0.05  # the search also spreads from members that miss the range by this much
@@ -55,13 +56,24 @@ def classes(vectors: DataFrame) -> DataFrame:
 
 def normalised(embeddings: DataFrame) -> DataFrame:
     """(vec_id, class, unit): vectors of length one in double precision; null where a vector links with nothing."""
-    x = F.transform("embedding", lambda v: v.cast("double"))
-    longest = F.array_max(F.transform(x, F.abs))  # NaN counts as the largest
-    usable = F.forall(x, lambda v: v.isNotNull()) & (longest > 0) & (longest < float("inf"))
-    scaled = F.transform(x, lambda v: v / longest)
-    norm = F.sqrt(F.aggregate(scaled, F.lit(0.0), lambda total, v: total + v * v))
-    return embeddings.select("vec_id", F.xxhash64("embedding").alias("class"),
-                             F.when(usable, F.transform(scaled, lambda v: v / norm)).alias("unit"))
+    def scale(stream: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in stream:
+            lists = batch.column(2)
+            lengths = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+            values = lists.flatten().to_numpy(zero_copy_only=False).astype(float)  # null components become NaN
+            starts, units = np.cumsum(lengths) - lengths, np.full(len(lists), None, object)
+            for length in np.unique(lengths[lengths > 0]):
+                rows = np.flatnonzero(lengths == length)
+                x = values[starts[rows][:, None] + np.arange(length)]
+                largest = np.abs(x).max(axis=1)
+                usable = np.isfinite(largest) & (largest > 0)
+                x = x[usable] / largest[usable, None]
+                units[rows[usable]] = list(x / np.linalg.norm(x, axis=1, keepdims=True))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(units, pa.list_(pa.float64()))],
+                                             names=["vec_id", "class", "unit"])
+
+    slim = embeddings.select("vec_id", F.xxhash64("embedding").alias("class"), F.col("embedding").cast("array<double>"))
+    return slim.mapInArrow(scale, f"vec_id {slim.schema['vec_id'].dataType.simpleString()}, class bigint, unit array<double>")
 
 
 def cluster_centres(found: DataFrame, count: int, sample_rows: int = SAMPLE_ROWS) -> np.ndarray:
@@ -137,7 +149,13 @@ def flat_graph(members: DataFrame) -> DataFrame:
     def link(shard: pa.Table) -> pa.Table:
         names = shard.column("class").to_numpy()
         lists = pruned_neighbours(_matrix(shard.column("vector")))
-        return pa.table({"class": names, "neighbours": pa.array([names[row[row >= 0]] for row in lists], pa.list_(pa.int64()))})
+        back = lists[:, :BACK_LINKS]
+        heads = np.concatenate((np.repeat(np.arange(len(names)), DEGREE), back.ravel()))
+        tails = np.concatenate((lists.ravel(), np.repeat(np.arange(len(names)), back.shape[1])))
+        order = np.flatnonzero((heads >= 0) & (tails >= 0))
+        order = order[np.argsort(heads[order], kind="stable")]
+        cuts = np.searchsorted(heads[order], np.arange(1, len(names)))
+        return pa.table({"class": names, "neighbours": pa.array(np.split(names[tails[order]], cuts), pa.list_(pa.int64()))})
 
     lists = members.select("shard", "piece", "class", "vector").groupBy("shard", "piece").applyInArrow(
         link, "class bigint, neighbours array<bigint>")
