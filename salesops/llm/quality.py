@@ -106,8 +106,9 @@ def ngram_weights(docs: DataFrame, trusted: DataFrame, n: int = NGRAM_BYTES, bit
     total[:, counted["bucket"].astype(int)] = counted["corpus"], counted["trusted"]
     if not total[1].any():
         return np.zeros(1 << bits)
-    share = (total + 1) / (total.sum(axis=1, keepdims=True) + (1 << bits))
-    return np.log(share[1] / share[0])
+    # corpus counts are scaled to the trusted sample's size before smoothing, so that rare n-grams weigh little
+    expected = total[0] * total[1].sum() / total[0].sum()
+    return np.log((total[1] + 1) / (expected + 1))
 
 
 def judged(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD, keep: tuple[str, ...] = ()) -> DataFrame:

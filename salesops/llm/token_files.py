@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from salesops.llm.words import WordTable
+from salesops.llm.words import WordTable, joined
 from salesops.session import new_run_id, output_root
 
 TOKENIZER = "word_bpe_49k.json"
@@ -145,6 +145,31 @@ def encode_words(tokenizer: Tokenizer, words: list[bytes]) -> tuple[np.ndarray,
     return ids, starts, lengths
 
 
+class Encoder:
+    """Ids of new words for a ``WordTable``.
+
+    The tokenizer lower-cases, and splits a letter from a full stop or comma after it, so words are
+    lower-cased and cut there first: far fewer are then distinct. A special token may only occur
+    with its border signs, and words with those stay as they are.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.stems = WordTable(partial(encode_words, tokenizer), WORDS_KEPT)
+
+    def __call__(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        stems, counts = [], []
+        for word in words:
+            word = word.lower() if b"<|" not in word else word
+            cut = word[-1:] in (b".", b",") and word[-2:-1].isalpha() and b"<|" not in word
+            stems += (word[:-1], word[-1:]) if cut else (word,)
+            counts.append(1 + cut)
+        at, = self.stems.places([stems])
+        ids = joined(self.stems.ids, self.stems.starts[at], self.stems.lengths[at])
+        ends = np.cumsum(self.stems.lengths[at])[np.cumsum(counts) - 1]
+        lengths = np.diff(ends, prepend=0)
+        return ids, ends - lengths, lengths
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: int = END_ID,
                       segment_tokens: int = SEGMENT_TOKENS) -> None:
     """Write all documents (doc_id, text) in ascending id order as segment files under ``path``.
@@ -156,7 +181,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
 
     def segments(stream: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        table = WordTable(partial(encode_words, Tokenizer.from_str(shared.value)), WORDS_KEPT)
+        table = WordTable(Encoder(Tokenizer.from_str(shared.value)), WORDS_KEPT)
         part, place, names, documents, tokens = TaskContext.get().partitionId(), 0, [], [], 0
         end = np.array([end_id], np.int32)
 

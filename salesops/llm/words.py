@@ -25,6 +25,11 @@ class WordTable:
         self.starts, self.lengths, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)
 
     def look_up(self, texts: Iterable[list]) -> list[np.ndarray]:
+        """The ids of every text."""
+        return [joined(self.ids, self.starts[at], self.lengths[at]) for at in self.places(texts)]
+
+    def places(self, texts: Iterable[list]) -> list[np.ndarray]:
+        """Places in ``starts`` and ``lengths`` of every text's words, valid until the next call."""
         if len(self.known) > self.limit:
             self._forget()
         found = [np.fromiter(map(self.known.__getitem__, words), np.int64, len(words)) for words in texts]
@@ -33,7 +38,7 @@ class WordTable:
             self.starts = np.concatenate((self.starts, len(self.ids) + starts))
             self.lengths = np.concatenate((self.lengths, lengths))
             self.ids = np.concatenate((self.ids, ids.astype(np.int32)))
-        return [joined(self.ids, self.starts[at], self.lengths[at]) for at in found]
+        return found
 
 
 def joined(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
