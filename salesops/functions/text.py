@@ -46,9 +46,12 @@ def has_letter(col: ColumnOrName) -> Column:
     return _c(col).rlike("[A-Za-z]")
 
 
+WHITE_SPACE = " \t\n\r\x0b\x0c\x85\xa0\u2007\u202f\u3000"
+
+
 def country_key(col: ColumnOrName) -> Column:
-    """Surrounding spaces removed and lower-cased, so spelling variants of a place fall together."""
-    return F.lower(F.trim(_c(col)))
+    """Surrounding white space removed and lower-cased, so spelling variants of a place fall together."""
+    return F.lower(F.btrim(_c(col), F.lit(WHITE_SPACE)))
 
 
 def label_if(cond: Column, yes: str, no: str) -> Column:

@@ -38,13 +38,6 @@ def provider_price_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_range(providers, goods)
 
 
-PROVIDER_PRICE_RANGE_SQL = """
-SELECT p.provider_id, p.company_name, p.contact_name, p.city, p.country, p.phone,
-       MIN(g.unit_price) AS min_price, MAX(g.unit_price) AS max_price
-FROM providers p JOIN goods g ON g.provider_id = p.provider_id
-GROUP BY p.provider_id, p.company_name, p.contact_name, p.city, p.country, p.phone
-"""
-
 
 def providers_narrow_price_spread(spark: SparkSession, data_dir: str, spread: str = "30.00") -> DataFrame:
     """Providers whose products' list prices span at most ``spread``."""
@@ -52,8 +45,6 @@ def providers_narrow_price_spread(spark: SparkSession, data_dir: str, spread: st
     return price_range(providers, goods).filter(F.col("max_price") - F.col("min_price") <= Decimal(spread))
 
 
-PROVIDERS_NARROW_PRICE_SPREAD_SQL = f"SELECT * FROM ({PROVIDER_PRICE_RANGE_SQL}) WHERE max_price - min_price <= 30.00"
-
 
 def distinct_product_name_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact number of distinct product names, compared as stored."""
@@ -278,7 +269,9 @@ def purchases_filtered(buyers, orders, order_lines, goods, providers, package_wo
     """The five-table chain, starting from the selective product filter."""
     chosen = goods.filter(F.contains(F.lower("package"), F.lit(package_word)) & F.col("unit_price").between(lo, hi)
                           & (F.col("provider_id") != excluded_provider))
-    chain = (lines(order_lines, "order_id", "product_id")
+    # narrowed to the chosen products first, so that few lines are shuffled to drop copies
+    wanted = order_lines.join(chosen.select("product_id"), "product_id", "left_semi")
+    chain = (lines(wanted, "order_id", "product_id")
              .join(chosen.select("product_id", "product_name", "unit_price", "provider_id", "package"), "product_id")
              .join(providers.select("provider_id", "company_name"), "provider_id")
              .join(orders.select("order_id", "buyer_id"), "order_id")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from salesops.model import RAW_TABLES
 from salesops.session import new_run_id, output_root
 from salesops.sources.sinks import publish
-from salesops.sources.tables import load_tables
+from salesops.sources.tables import check_parts, load_tables
 
 REPORT_SCHEMA = "table_name string, rows_read bigint, rows_written bigint, rows_repeated bigint"
 
@@ -15,12 +15,13 @@ REPORT_SCHEMA = "table_name string, rows_read bigint, rows_written bigint, rows_
 def load_curated(spark: SparkSession, data_dir: str, target: str, names=RAW_TABLES) -> DataFrame:
     """Check every file's schema, drop exact repeated rows and write curated copies plus a load report.
 
-    All schemas are checked before anything is written. Each table and the report
+    The schemas of all parts are checked before anything is written. Each table and the report
     are written as a new version under ``target`` (see ``salesops.sources.sinks``),
     so a rerun replaces what readers see and an interrupted run leaves the last
     complete version in place. Returns the report read back from storage.
     """
-    tables = load_tables(spark, data_dir, names)
+    check_parts(spark, data_dir, names)
+    tables = load_tables(spark, data_dir, names, check=False)
     run_id = new_run_id()
     counts = []
     for name, df in tables.items():

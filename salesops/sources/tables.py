@@ -10,6 +10,7 @@ filters into the Parquet scan.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,6 +47,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str, check: bool = True
     return spark.read.schema(declared).parquet(path)
 
 
+def check_parts(spark: SparkSession, data_dir: str, names: Iterable[str]) -> None:
+    """Compare the footer of every part of every table with the declared schema; only footers are read."""
+    parts = [(name, part) for name in names for part in spark.read.parquet(table_path(data_dir, name)).inputFiles()]
+    with ThreadPoolExecutor(16) as pool:
+        found = pool.map(lambda part: spark.read.parquet(part[1]).schema, parts)
+        for (name, part), schema in zip(parts, found):
+            check_schema(schema, model.schema(name), f"{name} ({part})")
+
+
 def load_tables(spark: SparkSession, data_dir: str, names: Iterable[str], check: bool = True) -> dict[str, DataFrame]:
     """Read several raw tables; all schemas are checked before any DataFrame is returned."""
     return {name: read_table(spark, data_dir, name, check) for name in names}

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from salesops.operators.changes import first_failure, status_of
 from salesops.plans.changes import phone_rules
-from salesops.session import new_run_id, output_root
 from salesops.sources.tables import read_table
-from salesops.streaming.sources import request_stream, run_available
+from salesops.streaming.sources import job_folder, request_stream, run_available
 
 OUTPUT = ["change_id", "provider_id", "new_phone", "changed_at", "status", "reason"]
 
@@ -27,14 +26,16 @@ def run_phone_validation(spark: SparkSession, source_dir: str, providers: DataFr
                          files_per_batch: int | None = None) -> DataFrame:
     """Process the arrived phone-change files; accepted and rejected rows land in ``status=`` folders."""
     stream = request_stream(spark, source_dir, "phone_changes", files_per_batch)
-    run_available(validate_phone_changes(stream, providers), sink, checkpoint, partition_by=["status"])
-    return spark.read.parquet(sink).select(*OUTPUT)
+    return run_available(validate_phone_changes(stream, providers), sink, checkpoint, partition_by=["status"]).select(*OUTPUT)
 
 
 def stream_phone_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read phone changes as a stream and route each to accepted or rejected with a reason."""
+    """Read phone changes as a stream and route each to accepted or rejected with a reason.
+
+    A later run over the same folder continues from the last one's checkpoint.
+    """
     providers = read_table(spark, data_dir, "providers")
-    root = f"{output_root(spark)}/stream_phone_validation/{new_run_id()}"
+    root = job_folder(spark, "stream_phone_validation", data_dir)
     return run_phone_validation(spark, data_dir, providers, root + "/changes", root + "/checkpoint")
 
 
