@@ -90,12 +90,15 @@ def run_nightly(spark: SparkSession, data_dir: str, run: ch.JobRun | None = None
     n_found = asked.join(order_lines_before_7.select("line_id").distinct(), "line_id", "left_semi").count()
     report.append((7, "line deletions", n_line_requests, n_found, n_line_requests - n_found))
 
+    buyer_requests = ch.requests_of_kind(delete_requests, "buyer")
+    n_buyer_requests = buyer_requests.count()
+    n_deleted = (buyer_requests.filter(F.col("buyer_id") != ch.HOUSE_BUYER_ID)
+                 .join(buyers.select("buyer_id").distinct(), "buyer_id", "left_semi").count())
     moved, new_buyers, new_orders, refused = ch.delete_buyers(buyers, orders, delete_requests)
     moved = run.write("8_moved_orders", moved)
     buyers, orders = run.write("8_buyers", new_buyers), run.write("8_purchase_orders", new_orders)
-    n_buyer_requests = ch.requests_of_kind(delete_requests, "buyer").count()
-    n_refused = run.write("8_refused", refused).count()
-    report.append((8, "buyer deletions", n_buyer_requests, n_buyer_requests - n_refused, n_refused))
+    run.write("8_refused", refused)
+    report.append((8, "buyer deletions", n_buyer_requests, n_deleted, n_buyer_requests - n_deleted))
 
     touched = (inserted.unionByName(affected.select("order_id")).unionByName(removed.select("order_id"))
                .distinct().join(orders.select("order_id"), "order_id", "left_semi"))
