@@ -36,7 +36,7 @@ from salesops.session import new_run_id, output_root
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 SEGMENT_TOKENS = 1 << 21
-WORDS_KEPT = 600_000
+WORDS_KEPT = 250_000
 WORDS_AT_ONCE = 1000
 BORDER = "\x01"
 MAGIC = b"TOK1"
