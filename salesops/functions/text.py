@@ -30,11 +30,6 @@ def full_name(first: ColumnOrName = "first_name", last: ColumnOrName = "last_nam
     return join(first, F.lit(" "), last)
 
 
-def text_length(col: ColumnOrName) -> Column:
-    """Length ignoring trailing spaces."""
-    return F.length(F.rtrim(_c(col)))
-
-
 def blank(col: ColumnOrName) -> Column:
     """NULL, or empty once trailing spaces are removed."""
     c = _c(col)
@@ -66,17 +61,18 @@ def first_available(primary: ColumnOrName, fallback: ColumnOrName,
     return F.coalesce(p, _c(fallback)), F.when(p.isNotNull(), F.lit(primary_label)).otherwise(F.lit(fallback_label))
 
 
+def _literal(replacement: str) -> str:
+    return replacement.replace("\\", "\\\\").replace("$", "\\$")
+
+
 def replace_first_ci(col: ColumnOrName, word: str, replacement: str) -> Column:
     """Replace only the first case-insensitive occurrence of ``word`` (text unchanged when absent)."""
-    c = _c(col)
-    pos = F.locate(word.lower(), F.lower(c))
-    spliced = F.overlay(c, F.lit(replacement), pos, F.lit(len(word)))
-    return F.when(pos > 0, spliced).otherwise(c)
+    return F.regexp_replace(_c(col), "(?is)^(.*?)" + re.escape(word), "$1" + _literal(replacement))
 
 
 def replace_all_ci(col: ColumnOrName, word: str, replacement: str) -> Column:
     """Replace every case-insensitive occurrence of a literal word."""
-    return F.regexp_replace(_c(col), "(?i)" + re.escape(word), replacement.replace("\\", "\\\\").replace("$", "\\$"))
+    return F.regexp_replace(_c(col), "(?i)" + re.escape(word), _literal(replacement))
 
 
 def xml_attr(col: ColumnOrName) -> Column:
@@ -98,8 +94,3 @@ def format_fixed(col: ColumnOrName, width: int = 10, scale: int = 0) -> Column:
     for cond, val in options[1:]:
         expr = expr.when(cond, val)
     return F.when(c.isNull(), F.lit(None).cast("string")).otherwise(expr.otherwise(F.lit("*" * width)))
-
-
-def split_to_rows(df, col: str, sep: str, name: str = "value"):
-    """One row per token of a delimited string (tokens untrimmed, empty tokens kept)."""
-    return df.withColumn(name, F.explode(F.split(F.col(col), re.escape(sep), -1)))

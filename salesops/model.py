@@ -21,6 +21,8 @@ SCHEMAS_DDL: dict[str, str] = {
     "phone_changes": "change_id bigint, provider_id bigint, new_phone string, changed_at timestamp_ntz",
     "line_requests": "request_id bigint, order_id bigint, product_id bigint, unit_price decimal(12,2), "
                      "quantity int, requested_at timestamp_ntz",
+    "line_changes": "change_id bigint, line_id bigint, order_id bigint, product_id bigint, unit_price decimal(12,2), "
+                    "quantity int, is_deleted boolean, changed_at timestamp_ntz",
     "product_requests": "request_id bigint, product_name string, provider_id bigint, unit_price decimal(12,2), "
                         "package string, is_discontinued boolean, requested_at timestamp_ntz",
     "buyer_requests": "request_id bigint, first_name string, last_name string, city string, country string, "

@@ -67,11 +67,6 @@ def update_where(df: DataFrame, cond: Column, assignments: dict[str, Column]) ->
     return df.withColumns({c: F.when(hit, v).otherwise(F.col(c)) for c, v in assignments.items()})
 
 
-def delete_where(df: DataFrame, cond: Column) -> DataFrame:
-    """Remove rows where ``cond`` is true; rows where it is NULL stay."""
-    return df.filter(~F.coalesce(cond, F.lit(False)))
-
-
 def change_set(old: DataFrame, new: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Inserted, deleted and updated rows between two images of a table, compared null-safely.
 

@@ -31,23 +31,20 @@ def inner_nodes(df: DataFrame, levels: Sequence[str]) -> DataFrame:
     return rolled.withColumn("level", level).filter(F.col("level").isNotNull()).drop("_gid")
 
 
-def expand_levels(anchor: DataFrame, source: DataFrame, path: Sequence[str], distinct: bool = True) -> DataFrame:
+def expand_levels(anchor: DataFrame, source: DataFrame, path: Sequence[str]) -> DataFrame:
     """Walk a tree from its roots one level per join, as a recursive query with a fixed depth would.
 
     ``anchor`` holds the root values (column ``path[0]``, taken once each); each
     step joins the previous level to ``source`` on the path so far and adds the
-    next column. With ``distinct=False`` the steps keep one row per source row,
-    so a city with k providers gives k city rows and k x k leaves, as a
-    recursive query without de-duplication would. Returns all levels stacked,
-    with missing path columns as NULL.
+    next column, each node once. Returns all levels stacked, with missing path
+    columns as NULL.
     """
     levels = []
     current = anchor.select(path[0]).distinct()
     levels.append(current.select(*[F.col(c) if i == 0 else F.lit(None).cast("string").alias(c)
                                    for i, c in enumerate(path)], F.lit(0).alias("level")))
     for depth in range(1, len(path)):
-        step = source.select(*path[:depth + 1]).filter(F.col(path[depth]).isNotNull())
-        step = step.distinct() if distinct else step
+        step = source.select(*path[:depth + 1]).filter(F.col(path[depth]).isNotNull()).distinct()
         current = current.join(step, list(path[:depth]))
         levels.append(current.select(*[F.col(c) if i <= depth else F.lit(None).cast("string").alias(c)
                                        for i, c in enumerate(path)], F.lit(depth).alias("level")))

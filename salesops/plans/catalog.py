@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesops.functions.text import country_key, first_available, full_name
+from salesops.functions.text import country_key, first_available, full_name, replace_all_ci, replace_first_ci
 from salesops.operators.ranking import nth_group, top_k
 from salesops.plans.common import inputs, lines
 from salesops.session import output_root
@@ -197,8 +197,8 @@ SELECT provider_id, company_name, contact_name, country, COALESCE(fax, phone) AS
 
 def word_replace(goods: DataFrame, word: str = "bags", replacement: str = "túi", match: str = "bag") -> DataFrame:
     """Packages containing ``match`` (any case) with every / only the first ``word`` replaced."""
-    every = F.regexp_replace("package", f"(?i){word}", replacement)
-    first = F.regexp_replace("package", f"(?is)^(.*?){word}", f"$1{replacement}")
+    every = replace_all_ci("package", word, replacement)
+    first = replace_first_ci("package", word, replacement)
     return goods.filter(F.col("package").rlike(f"(?i){match}")).select(
         "product_id", "product_name", "unit_price", "package", every.alias("new_package"), first.alias("first_replaced"))
 

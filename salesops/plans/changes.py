@@ -15,11 +15,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesops.functions.numeric import line_value
+from salesops.functions.numeric import integer_divide, line_value
 from salesops.functions.text import blank, country_key, has_letter
 from salesops.model import HOUSE_BUYER_ID, LINE_LIMIT
 from salesops.operators.changes import (assign_keys, change_counts, change_set, exists_in, first_failure,
-                                        keys_present, latest_per_key, max_key, orphans, status_of)
+                                        keys_present, latest_per_key, max_key, orphans, status_of,
+                                        update_where)
 from salesops.plans.common import inputs, lines
 from salesops.session import new_run_id, output_root
 from salesops.sources.tables import rows_once
@@ -554,9 +555,8 @@ def scale_quantities(buyers: DataFrame, orders: DataFrame, order_lines: DataFram
         buyers.filter(country_key("country") == country.strip().lower()).select("buyer_id"), "buyer_id",
         "left_semi").select("order_id")
     marked = order_lines.join(matched_orders.withColumn("_hit", F.lit(True)), "order_id", "left")
-    new_q = F.expr(f"quantity div {int(factor)}").cast("int")
-    new_lines = marked.withColumn("quantity", F.when(F.col("_hit"), new_q).otherwise(F.col("quantity"))) \
-        .select(*LINE_COLUMNS)
+    new_q = integer_divide("quantity", factor).cast("int")
+    new_lines = update_where(marked, F.col("_hit"), {"quantity": new_q}).select(*LINE_COLUMNS)
     changed = lines(marked.filter(F.col("_hit")), "order_id", "quantity").select(
         "line_id", "order_id", F.col("quantity").alias("old_quantity"), new_q.alias("new_quantity"))
     return changed, new_lines

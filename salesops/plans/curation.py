@@ -9,10 +9,13 @@ from salesops.session import new_run_id, output_root
 from salesops.sources.sinks import publish
 from salesops.sources.tables import check_parts, load_tables
 
+# The log of line changes is applied to the order lines (see ``salesops.plans.upkeep``), not curated.
+CURATED_TABLES = tuple(name for name in RAW_TABLES if name != "line_changes")
+
 REPORT_SCHEMA = "table_name string, rows_read bigint, rows_written bigint, rows_repeated bigint"
 
 
-def load_curated(spark: SparkSession, data_dir: str, target: str, names=RAW_TABLES) -> DataFrame:
+def load_curated(spark: SparkSession, data_dir: str, target: str, names=CURATED_TABLES) -> DataFrame:
     """Check every file's schema, drop exact repeated rows and write curated copies plus a load report.
 
     The schemas of all parts are checked before anything is written. Each table and the report
@@ -40,4 +43,4 @@ LOAD_RAW_TABLES_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, CAST((SELECT COUNT(*) FROM {t}) AS BIGINT) AS rows_read, "
     f"CAST((SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {t})) AS BIGINT) AS rows_written, "
     f"CAST((SELECT COUNT(*) FROM {t}) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {t})) AS BIGINT) AS rows_repeated"
-    for t in RAW_TABLES)
+    for t in CURATED_TABLES)

@@ -18,10 +18,10 @@ def buyer_elements(buyers: DataFrame) -> DataFrame:
     return buyers.select("buyer_id", element.alias("element"))
 
 
-def export_buyers_xml(buyers: DataFrame, path: str, single_file: bool = False) -> DataFrame:
+def export_buyers_xml(buyers: DataFrame, path: str) -> DataFrame:
     """Write all buyers as one ``MyCustomers`` document at ``path``; returns the elements."""
     elements = buyer_elements(buyers)
-    write_document(elements, "buyer_id", "element", "MyCustomers", path, single_file=single_file)
+    write_document(elements, "buyer_id", "element", "MyCustomers", path)
     return elements
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from salesops.functions.dates import month_name, month_start, weekday_name
 from salesops.functions.numeric import line_value, percent_of
-from salesops.functions.text import concat_skip_nulls, country_key
+from salesops.functions.text import concat_skip_nulls, country_key, label_if
 from salesops.operators.ranking import numbered_with_total, top_k, top_k_with_ties, top_n_per_group
 from salesops.plans.common import inputs, july, lines
 
@@ -113,7 +113,7 @@ def against_average(orders: DataFrame) -> DataFrame:
     stats = orders.agg(F.sum("total_amount").alias("s"), F.count("total_amount").alias("n"))
     above = (F.col("total_amount") * stats.select("n").scalar()) >= stats.select("s").scalar()
     return orders.select("order_id", "order_number", "total_amount",
-                         F.when(above, F.lit("Above Average")).otherwise(F.lit("Below Average")).alias("label"))
+                         label_if(above, "Above Average", "Below Average").alias("label"))
 
 
 def order_total_vs_average(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,8 +135,7 @@ def valued_lines(orders: DataFrame, order_lines: DataFrame, threshold) -> DataFr
     return (lines(order_lines, "order_id", "unit_price", "quantity")
             .join(orders.select("order_id", "order_number", "order_date"), "order_id")
             .select("line_id", "order_id", "order_number", "order_date", value.alias("line_value"),
-                    F.when(value >= F.lit(Decimal(str(threshold))), F.lit("VIP")).otherwise(F.lit("Normal"))
-                     .alias("label")))
+                    label_if(value >= F.lit(Decimal(str(threshold))), "VIP", "Normal").alias("label")))
 
 
 def line_value_labels(spark: SparkSession, data_dir: str, threshold=1500) -> DataFrame:

@@ -1,71 +1,71 @@
 """Incremental upkeep of the order detail and summary views as order lines change.
 
-Only orders named by the change are recomputed: their lines are selected from
-the new line table by a semi join on the touched order ids, aggregated, and
-patched into the previous summary; detail rows are patched per line id.
+Each run keeps a copy of the tables its views were made from. The next run
+compares them with the current tables, recomputes the orders that a change
+touches and keeps the other orders' rows.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesops.plans.changes import LINE_COLUMNS, decide_line_requests
+from salesops.operators.changes import change_set
+from salesops.plans.changes import LINE_COLUMNS
 from salesops.plans.common import inputs, lines
 from salesops.plans.orders import line_detail, summary
 from salesops.session import new_run_id, output_root
-from salesops.sources.sinks import publish, read_latest, register
+from salesops.sources.sinks import publish, register, versions
 
 
-def apply_line_changes(order_lines: DataFrame, upserts: DataFrame, deleted_ids: DataFrame) -> DataFrame:
-    """New line table: lines minus deleted or replaced ids, plus the upserted lines."""
-    gone = upserts.select("line_id").unionByName(deleted_ids.select("line_id")).distinct()
-    return order_lines.join(gone, "line_id", "left_anti").select(*LINE_COLUMNS).unionByName(
-        upserts.select(*LINE_COLUMNS))
+def touched_orders(before: dict[str, DataFrame], now: dict[str, DataFrame]) -> DataFrame:
+    """Ids of orders whose rows in the views may differ between two states of the tables.
 
+    Both states hold ``lines`` (each line once), ``orders`` and ``goods``. An order is touched when it
+    changed itself, when a line was added to it, removed from it or altered, and when one of its
+    lines names a product that changed.
+    """
+    changed_lines = change_set(before["lines"], now["lines"], "line_id", LINE_COLUMNS[1:])
+    by_line = changed_lines.select(F.explode(F.array("old_order_id", "new_order_id")).alias("order_id"))
+    by_order = change_set(before["orders"], now["orders"], "order_id", ["order_number", "order_date"])
+    products = change_set(before["goods"], now["goods"], "product_id", ["product_name", "package"])
+    by_product = now["lines"].join(products, "product_id", "left_semi")
+    return (by_line.unionByName(by_order.select("order_id")).unionByName(by_product.select("order_id"))
+            .filter(F.col("order_id").isNotNull()).distinct())
 
-def refresh_views(orders: DataFrame, goods: DataFrame, old_lines: DataFrame, detail: DataFrame, summary_view: DataFrame,
-                  upserts: DataFrame, deleted_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Patch ``detail`` and ``summary_view`` for a change of lines; returns the new ``(detail, summary)``.
 
-    ``deleted_ids`` holds ``line_id`` of removed lines (with their ``order_id``
-    looked up in ``old_lines``); ``upserts`` holds whole new or replaced lines.
-    """
-    removed = old_lines.join(deleted_ids.select("line_id").distinct(), "line_id", "left_semi").select("order_id")
-    replaced = old_lines.join(upserts.select("line_id"), "line_id", "left_semi").select("order_id")
-    touched = upserts.select("order_id").unionByName(removed).unionByName(replaced).distinct()
-    new_lines = apply_line_changes(old_lines, upserts, deleted_ids)
-    patch = summary(orders.join(touched, "order_id", "left_semi"), new_lines.join(touched, "order_id", "left_semi"))
-    new_summary = summary_view.join(touched, "order_id", "left_anti").unionByName(patch)
-    changed_ids = upserts.select("line_id").unionByName(deleted_ids.select("line_id")).distinct()
-    new_detail = detail.join(changed_ids, "line_id", "left_anti").unionByName(
-        line_detail(orders, lines(upserts.select(*LINE_COLUMNS)), goods))
-    return new_detail, new_summary
+def refresh_views(now: dict[str, DataFrame], touched: DataFrame, detail: DataFrame,
+                  summary_view: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The detail and summary views with the rows of ``touched`` orders made anew from the current tables."""
+    orders, changed = (now[name].join(touched, "order_id", "left_semi") for name in ("orders", "lines"))
+    fresh = line_detail(orders, changed, now["goods"]), summary(orders, changed)
+    return tuple(new.unionByName(old.join(touched, "order_id", "left_anti")) for new, old in zip(fresh, (detail, summary_view)))
 
 
 def order_detail_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh the detail and summary views for the line requests accepted by the capped insert rule.
+    """Bring the detail and summary views up to date with the order lines; returns the summary.
 
-    The views of the last run are read from ``<output>/order_detail_refresh``;
-    only on the first run are they built from the tables. Each run publishes new
-    versions of both views (registered as ``order_line_detail`` and
-    ``order_summary``) and returns the refreshed summary. Changes are upserts by
-    line id, so running again with the same requests gives the same views.
+    The first run on a data set builds both views, later ones recompute touched orders only. The
+    views are registered as ``order_line_detail_current`` and ``order_summary_current``. The copy of
+    the lines is written last and marks a run as complete, so a stopped run is simply done again.
     """
-    orders, order_lines, goods, requests = inputs(spark, data_dir, "purchase_orders", "order_lines", "goods",
-                                                  "line_requests")
-    root = f"{output_root(spark)}/order_detail_refresh"
+    orders, order_lines, goods = inputs(spark, data_dir, "purchase_orders", "order_lines", "goods")
+    root = f"{output_root(spark)}/order_detail_refresh/{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}"
     run_id = new_run_id()
-    detail = read_latest(spark, root, "order_line_detail")
-    summary_before = read_latest(spark, root, "order_summary")
-    if detail is None or summary_before is None:
-        detail = spark.read.parquet(publish(line_detail(orders, order_lines, goods), root, "order_line_detail", run_id))
-        summary_before = spark.read.parquet(publish(summary(orders, order_lines), root, "order_summary", run_id))
-        run_id = new_run_id()
-    decided = spark.read.parquet(publish(decide_line_requests(orders, order_lines, requests), root, "line_decisions",
-                                         run_id))
-    upserts = decided.filter(F.col("status") == "accepted").select(*LINE_COLUMNS)
-    no_deletes = spark.createDataFrame([], "line_id bigint")
-    new_detail, new_summary = refresh_views(orders, goods, order_lines, detail, summary_before, upserts, no_deletes)
-    register(spark, "order_line_detail", publish(new_detail, root, "order_line_detail", run_id))
-    return register(spark, "order_summary", publish(new_summary, root, "order_summary", run_id))
+    now = {"goods": goods.select("product_id", "product_name", "package"),
+           "orders": orders.select("order_id", "order_number", "order_date"), "lines": lines(order_lines, *LINE_COLUMNS)}
+    done = versions(spark, root, "lines")
+    if done:
+        last = done[-1].rsplit("/", 1)[-1]
+        before = {name: spark.read.parquet(f"{root}/{name}/{last}") for name in (*now, "detail", "summary")}
+        touched = spark.read.parquet(publish(touched_orders(before, now), root, "touched", run_id))
+        detail, summary_view = refresh_views(now, touched, before["detail"], before["summary"])
+    else:
+        detail, summary_view = line_detail(orders, order_lines, goods), summary(orders, order_lines)
+    detail_path, summary_path = publish(detail, root, "detail", run_id), publish(summary_view, root, "summary", run_id)
+    for name, table in now.items():
+        publish(table, root, name, run_id)
+    register(spark, "order_line_detail_current", detail_path)
+    return register(spark, "order_summary_current", summary_path)

@@ -4,7 +4,7 @@ The document is written as ordered part files: the root's opening tag sorts
 before every element and its closing tag after, the rows are range-partitioned
 and sorted on the key, and part files are numbered in partition order, so the
 concatenation of the parts in name order is the document. No task or driver
-holds the whole document; ``single_file=True`` trades that for one part file.
+holds the whole document.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 
 def write_document(elements: DataFrame, key: str, element: str, root_tag: str, path: str,
-                   parts: int | None = None, single_file: bool = False) -> str:
+                   parts: int | None = None) -> str:
     """Write ``<root_tag>`` + the ``element`` strings in ascending ``key`` + ``</root_tag>`` as UTF-8 text."""
     spark = elements.sparkSession
     body = elements.select(F.lit(1).alias("_section"), F.col(key).cast("bigint").alias("_key"),
@@ -23,11 +23,8 @@ def write_document(elements: DataFrame, key: str, element: str, root_tag: str, p
                                  "_section int, _key bigint, value string")
     rows = edge.unionByName(body)
     order = [F.col("_section").asc(), F.col("_key").asc_nulls_first()]
-    if single_file:
-        doc = rows.orderBy(*order).coalesce(1)
-    else:
-        n = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        doc = rows.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    n = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    doc = rows.repartitionByRange(n, *order).sortWithinPartitions(*order)
     doc.select("value").write.mode("errorifexists").option("encoding", "UTF-8").text(path)
     return path
 

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from salesops.plans import orders
 from salesops.plans.curation import load_curated
 from salesops.plans.exports import export_buyers_xml
-from salesops.plans.refresh import refresh_views
 from salesops.sources.sinks import read_latest
 from salesops.sources.tables import SchemaMismatch, read_table
 from tests.small_tables import write_tables
@@ -21,11 +20,10 @@ def _document(path):
     return "".join(open(p, encoding="utf-8").read() for p in sorted(glob.glob(f"{path}/part-*")))
 
 
-@pytest.mark.parametrize("single_file", [False, True])
-def test_xml_document_is_well_formed_and_ordered(spark, odd_dir, single_file):
+def test_xml_document_is_well_formed_and_ordered(spark, odd_dir):
     buyers = read_table(spark, odd_dir, "buyers")
     path = tempfile.mkdtemp(prefix="xml-") + "/doc"
-    export_buyers_xml(buyers, path, single_file=single_file)
+    export_buyers_xml(buyers, path)
     root = ET.fromstring(_document(path).encode("utf-8"))
     assert root.tag == "MyCustomers"
     ids = [int(e.get("Id")) for e in root]
@@ -86,29 +84,12 @@ def test_percentiles_land_near_their_rank(spark, sf001):
         assert any(abs(pos - target) <= 0.01 * n for pos in positions)
 
 
-def test_refresh_equals_rebuild(spark, sf001):
-    po, lines, goods = (read_table(spark, sf001, t) for t in ("purchase_orders", "order_lines", "goods"))
-    detail, summary = orders.line_detail(po, lines, goods), orders.summary(po, lines)
-    # Made-up change: two new lines, one replaced line and two deleted lines.
-    some = lines.dropDuplicates(["line_id"]).orderBy("line_id").limit(3).collect()
-    upserts = spark.createDataFrame(
-        [(10 ** 12, some[0].order_id, 7, some[0].unit_price, 3), (10 ** 12 + 1, 1, 9, None, 2),
-         (some[1].line_id, some[1].order_id, 11, some[1].unit_price, 99)],
-        "line_id bigint, order_id bigint, product_id bigint, unit_price decimal(12,2), quantity int")
-    deleted = spark.createDataFrame([(some[2].line_id,), (lines.agg(F.max("line_id")).collect()[0][0],)], "line_id bigint")
-    new_detail, new_summary = refresh_views(po, goods, lines, detail, summary, upserts, deleted)
-    changed = upserts.select("line_id").unionByName(deleted)
-    rebuilt_lines = lines.join(changed, "line_id", "left_anti").unionByName(upserts)
-    assert sorted(new_summary.collect()) == sorted(orders.summary(po, rebuilt_lines).collect())
-    assert sorted(new_detail.collect()) == sorted(orders.line_detail(po, rebuilt_lines, goods).collect())
-
-
 def test_refresh_job_reuses_its_views_and_is_idempotent(spark, sf001):
     from salesops.plans.refresh import order_detail_refresh
     first = sorted(order_detail_refresh(spark, sf001).collect())
     second = sorted(order_detail_refresh(spark, sf001).collect())
     assert first == second
-    assert sorted(spark.table("order_summary").collect()) == second
+    assert sorted(spark.table("order_summary_current").collect()) == second
 
 
 def test_named_counts_table_is_replaced_on_rerun(spark, sf001):
@@ -122,3 +103,4 @@ def test_named_counts_table_is_replaced_on_rerun(spark, sf001):
     assert len(versions(spark, out, "buyer_month_order_counts")) == before + 2
     latest = read_latest(spark, out, "buyer_month_order_counts")
     assert sorted(map(str, latest.collect())) == second
+    assert spark.newSession().table("buyer_month_order_counts").count() == len(second)

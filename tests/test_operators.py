@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from salesops.functions.numeric import integer_divide
 from salesops.functions.text import (concat_skip_nulls, concat_strict, format_fixed, replace_all_ci,
-                                     replace_first_ci, split_to_rows, text_length)
-from salesops.operators.changes import change_counts, change_set, delete_where, update_where
+                                     replace_first_ci)
+from salesops.operators.changes import change_counts, change_set, update_where
 
 
 def test_format_fixed_drops_decimals_then_stars(spark):
@@ -19,10 +19,10 @@ def test_format_fixed_drops_decimals_then_stars(spark):
     assert [r[0] for r in df.select(format_fixed("x", 2, 0)).collect()][:2] == ["**", " 7"]
 
 
-def test_concatenation_rules_and_lengths(spark):
+def test_concatenation_rules(spark):
     df = spark.createDataFrame([("a", None, "b  ")], "x string, y string, z string")
-    row = df.select(concat_strict("x", "y"), concat_skip_nulls("x", "y", "z"), text_length("z")).first()
-    assert tuple(row) == (None, "ab  ", 1)
+    row = df.select(concat_strict("x", "y"), concat_skip_nulls("x", "y", "z")).first()
+    assert tuple(row) == (None, "ab  ")
 
 
 def test_replacements(spark):
@@ -31,13 +31,6 @@ def test_replacements(spark):
     assert [tuple(r) for r in got] == [("2 túi x 3 túi", "2 túi x 3 BAGS"), ("none", "none")]
 
 
-def test_split_to_rows_keeps_tokens_as_is(spark):
-    df = spark.createDataFrame([(1, "June; July;;"), (2, "a.b")], "id int, s string")
-    assert [(r.id, r.value) for r in split_to_rows(df, "s", ";").collect()] == \
-        [(1, "June"), (1, " July"), (1, ""), (1, ""), (2, "a.b")]
-    assert [r.value for r in split_to_rows(df.filter("id = 2"), "s", ".").collect()] == ["a", "b"]
-
-
 def test_integer_divide_truncates_and_refuses_zero(spark):
     df = spark.createDataFrame([(7,), (-7,), (None,)], "q int")
     assert [r[0] for r in df.select(integer_divide("q", 2)).collect()] == [3, -3, None]
@@ -45,12 +38,10 @@ def test_integer_divide_truncates_and_refuses_zero(spark):
         df.select(integer_divide("q", 0)).collect()
 
 
-def test_update_and_delete_where(spark):
+def test_update_where(spark):
     df = spark.createDataFrame([(1, 10), (2, 20), (3, None)], "id int, v int")
     updated = update_where(df, F.col("v") > 15, {"v": F.col("v") + F.col("id"), "id": F.lit(0)})
     assert sorted(tuple(r) for r in updated.collect()) == [(0, 22), (1, 10), (3, None)]
-    kept = delete_where(df, F.col("v") > 15)
-    assert sorted(r.id for r in kept.collect()) == [1, 3]
 
 
 def test_change_set_kinds(spark):

@@ -76,8 +76,6 @@ def test_summary_lists_and_three_entries(spark, small):
 def test_trees(spark, small):
     assert geography.geography_order_nodes(spark, small).count() == 10
     assert geography.provider_geography_tree(spark, small).count() == 7
-    providers = spark.read.parquet(f"{small}/providers.parquet")
-    assert geography.provider_tree(providers, distinct=False).count() == 10
     outline = geography.geography_outline(spark, small).orderBy("position").collect()
     assert [r.position for r in outline] == list(range(1, 11))
     assert outline[0].country_col == "france" and outline[0].city_col == "----"
