@@ -2,31 +2,28 @@
 
 The model is a word bigram model, interpolated with a unigram model that gives every word
 (count + 0.5) / (N + 0.5 (V + 1)). As an automaton, a state is the last word; its arcs are the
-word pairs worth keeping, weighted with their smoothed probability, and its failure arc
+word pairs seen at least twice, weighted with their smoothed probability, and its failure arc
 leads to the unigram state at the price of the probability left over. One walk over a text from
 left to right, carrying the state, sums up the log-probability of the text and its end.
 
-Pairs are kept by their share of all training tokens, so at most 1 / MIN_SHARE arcs exist at
-any corpus size and the automaton can be sent to every task. Word counts have no such
-bound. Documents are therefore dealt to blocks of bounded text, and a block gets the counts of
-its own words only. Words are joined by their 64-bit hashes.
+The counts of words and pairs grow with the corpus, so no task holds them all. Documents are
+dealt to blocks of bounded text, and a block gets the counts of its own words and pairs only.
+Words and pairs are joined by 64-bit hashes.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable, Iterator
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salesops.session import checkpoint_dir
+from salesops.session import new_run_id, output_root
 
-MIN_SHARE = 1e-6  # of a pair among all training tokens
-MIN_WORD_SHARE = 1e-5  # of a word that may be part of a kept pair
+LEAST_PAIRS = 2  # a pair seen only once has no arc
 DISCOUNT = 0.75
 BLOCK_BYTES = 24 << 20
 END = b"\n"  # white space, so never a word
@@ -50,138 +47,101 @@ def in_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
                        F.coalesce("text", F.lit("")).cast("binary").alias("text"), block.alias("block"))
 
 
-def word_counts(blocks: DataFrame) -> DataFrame:
-    """(word, count, blocks): training count of every word's hash, and the blocks that hold the word."""
+def encoded(texts: pa.ChunkedArray) -> tuple[list[np.ndarray], np.ndarray]:
+    """Every text as places of its words, led by the end of the text before it, and the hashes of the words at these places."""
+    places: dict[bytes, int] = defaultdict(lambda: len(places))
+    found = [np.fromiter(map(places.__getitem__, [END, *tokens(text.as_py())]), np.int32) for text in texts]
+    return found, np.fromiter(map(xxhash.xxh64_intdigest, places), np.uint64, len(places))
+
+
+def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """One 64-bit key for each pair of word hashes."""
+    return (first * np.uint64(0x9E3779B97F4A7C15) + second).view(np.int64)
+
+
+def counts(blocks: DataFrame) -> DataFrame:
+    """(key, state, block, count, lead): training counts of words and word pairs, for every block that holds them.
+
+    ``state`` is the first word of a pair, null for a word. ``lead`` marks one of the rows of a key.
+    """
     def count(block: pa.Table) -> pa.Table:
-        seen: dict[bytes, int] = {}
-        for text, held_out in zip(block.column("text"), block.column("held_out").to_pylist()):
-            for token in tokens(text.as_py()):
-                seen[token] = seen.get(token, 0) + (not held_out)
-        words = np.fromiter(map(xxhash.xxh64_intdigest, seen), np.uint64, len(seen)).view(np.int64)
-        where = np.full(len(seen), block.column("block")[0].as_py(), np.int32)
-        return pa.table({"word": words, "count": np.fromiter(seen.values(), np.int64, len(seen)), "block": where})
-
-    return (blocks.groupBy("block").applyInArrow(count, "word bigint, count bigint, block int")
-            .groupBy("word").agg(F.sum("count").alias("count"), F.collect_list("block").alias("blocks")))
-
-
-class _Hashed(dict):
-    """Looks words up by hash once and remembers the answer."""
-
-    def __init__(self, by_hash: dict[int, int], otherwise: int):
-        super().__init__()
-        self.by_hash, self.otherwise = by_hash, otherwise
-
-    def __missing__(self, word: bytes) -> int:
-        digest = xxhash.xxh64_intdigest(word)
-        self[word] = answer = self.by_hash.get(digest - (1 << 64) if digest >> 63 else digest, self.otherwise)
-        return answer
-
-
-def pair_counts(docs: DataFrame, frequent: list[int], least: float) -> list[tuple[int, int, int]]:
-    """(place of the first word, place of the second, count) of training pairs seen at least ``least`` times."""
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)
-    size = len(frequent) + 1
-
-    def count(stream: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places = _Hashed({word: i for i, word in enumerate(shared.value)}, size - 1)
-        start = places[END]
-        seen, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        waiting, waited = [], 0
-
-        def merged():
-            found, number = np.unique(np.concatenate(waiting or [seen[:0]]), return_counts=True)
-            every, at = np.unique(np.concatenate((seen, found)), return_inverse=True)
-            return every, np.bincount(at, np.concatenate((counts, number)), len(every)).astype(np.int64)
-
-        for batch in stream:
-            for text in batch.column(0):
-                words = [start, *map(places.__getitem__, tokens(text.as_py()))]
-                at = np.array(words, np.int64)
-                pairs = (at[:-1] * size + at[1:])[(at[:-1] < size - 1) & (at[1:] < size - 1)]
-                waiting.append(pairs)
-                waited += len(pairs)
-                if waited > 1 << 21:
-                    seen, counts = merged()
-                    waiting, waited = [], 0
-        seen, counts = merged()
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts)], names=["pair", "count"])
-
-    trained = docs.where(~is_held_out(F.col("doc_id"))).select(F.coalesce("text", F.lit("")).cast("binary"))
-    found = (trained.mapInArrow(count, "pair bigint, count bigint").groupBy("pair").agg(F.sum("count").alias("count"))
-             .where(F.col("count") >= F.lit(least)).toPandas())
-    return [(p // size, p % size, n) for p, n in zip(found["pair"].tolist(), found["count"].tolist())]
-
-
-def automaton(frequent: list[int], counts: list[int], pairs: list[tuple[int, int, int]]) -> dict:
-    """State -> (log10 of the failure arc, {next word: share of the pair after discounting}), by word hash."""
-    states: dict[int, tuple[float, dict[int, float]]] = {}
-    for first, second, n in pairs:
-        states.setdefault(frequent[first], {})[frequent[second]] = (n - DISCOUNT) / counts[first]
-    return {word: (math.log10(1 - sum(arcs.values())), arcs) for word, arcs in states.items()}
-
-
-def scored(docs: DataFrame, min_share: float = MIN_SHARE, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+        texts, words = encoded(block.column("text"))
+        size = len(words)
+        held_out = block.column("held_out").to_pylist()
+
+        def pairs(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+            return np.unique(np.concatenate([np.zeros(0, np.int64), *(t[:-1].astype(np.int64) * size + t[1:] for t in parts)]),
+                             return_counts=True)
+
+        every, _ = pairs(texts)
+        trained, times = pairs([t for t, held in zip(texts, held_out) if not held])
+        number = np.zeros(len(every), np.int64)
+        number[np.searchsorted(every, trained)] = times
+        first, second = every // size, every % size
+        # each occurrence of a word is the second of one pair
+        single = np.bincount(second, number, size).astype(np.int64)
+        state = pa.concat_arrays([pa.nulls(size, pa.int64()), pa.array(words[first].view(np.int64))])
+        return pa.table({"key": np.concatenate((words.view(np.int64), pair_keys(words[first], words[second]))), "state": state,
+                         "block": np.full(size + len(every), block.column("block")[0].as_py(), np.int32),
+                         "count": np.concatenate((single, number))})
+
+    same = Window.partitionBy("key")
+    return (blocks.groupBy("block").applyInArrow(count, "key bigint, state bigint, block int, count bigint")
+            .select("key", "state", "block", F.sum("count").over(same).alias("count"), (F.min("block").over(same) == F.col("block")).alias("lead"))
+            .where(F.col("count") >= F.when(F.col("state").isNull(), 1).otherwise(LEAST_PAIRS)))
+
+
+def scored(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Scores for every row of ``docs`` (doc_id, text), learned from the rows that are not held out.
 
     A null or empty text is the end alone. Repeated rows count and are scored each time. With no
     training row every token is unknown. Returns doc_id, held_out, n_tokens, n_known (tokens seen
     in training), train_tokens, base_score (unigram log10 probability) and score.
     """
-    checkpoint_dir(docs.sparkSession)
+    spark = docs.sparkSession
     blocks = in_blocks(docs, block_bytes)
-    counted = word_counts(blocks).checkpoint()
-    total, distinct = counted.where("count > 0").agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    # shares bound these two lists whatever the size of the corpus
-    common = counted.where((F.col("count") > 1) & (F.col("count") >= F.lit(MIN_WORD_SHARE * total))).select("word", "count").collect()
-    frequent, counts = [r["word"] for r in common], [r["count"] for r in common]
-    pairs = pair_counts(docs, frequent, max(2.0, min_share * total))
-    shared = docs.sparkSession.sparkContext.broadcast(automaton(frequent, counts, pairs))
-
-    def score(block: pa.Table, words: pa.Table) -> pa.Table:
-        states = shared.value
-        floor = total + 0.5 * (distinct + 1)
-        count_of = dict(zip(words.column("word").to_pylist(), words.column("count").to_pylist()))
-        table = _Weights(count_of, floor, states)
+    stored = f"{output_root(spark)}/language-model/{new_run_id()}"
+    counts(blocks).write.parquet(stored)  # compressed, unlike a checkpoint
+    counted = spark.read.parquet(stored)
+    words, pairs = counted.where("state is null"), counted.where("state is not null")
+    total, distinct = words.where("lead").agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+
+    def score(block: pa.Table, known: pa.Table) -> pa.Table:
+        texts, words = encoded(block.column("text"))
+        keys = known.column("key").to_numpy()
+        order = np.argsort(keys)
+        keys = np.append(keys[order], 0)  # the last place stands for all that was not seen
+        count = np.append(known.column("count").to_numpy()[order], 0)
+        taken = np.append(known.column("taken").to_numpy()[order], 0.0)
+
+        def places(wanted: np.ndarray) -> np.ndarray:
+            at = np.searchsorted(keys[:-1], wanted)
+            return np.where(keys[at] == wanted, at, len(keys) - 1)
+
+        at = places(words.view(np.int64))
+        times = count[at]
+        weight = (times + 0.5) / (total + 0.5 * (distinct + 1))
+        left = 1 - taken[at] / np.maximum(times, 1)
         out = []
-        for text in block.column("text"):
-            sequence = tokens(text.as_py())
-            known, base, full = 0, 0.0, 0.0
-            left, arcs = table[END][3:]
-            for token in sequence:
-                word, weight, seen, next_left, next_arcs = table[token]
-                known += seen
-                base += weight
-                share = arcs.get(word) if arcs else None
-                full += left + weight if share is None else math.log10(share + 10 ** (left + weight))
-                left, arcs = next_left, next_arcs
-            out.append((len(sequence), known, base, full))
+        for text in texts:
+            first, second = text[:-1], text[1:]
+            together = count[places(pair_keys(words[first], words[second]))]
+            share = np.where(together > 0, together - DISCOUNT, 0) / np.maximum(times[first], 1)
+            out.append((len(second), int((times[second] > 0).sum()), float(np.log10(weight[second]).sum()),
+                        float(np.log10(share + left[first] * weight[second]).sum())))
         columns = [pa.array(c) for c in zip(*out)]
         return pa.table([block.column("doc_id"), block.column("held_out"), *columns[:2],
                          pa.array(np.full(len(out), total, np.int64)), *columns[2:]],
                         names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    dealt = counted.select("word", "count", F.explode("blocks").alias("block"))
+    taken = pairs.where("lead").groupBy(F.col("state").alias("key")).agg(F.sum(F.col("count") - F.lit(DISCOUNT)).alias("taken"))
+    dealt = (words.join(taken, "key", "left").select("block", "key", "count", F.coalesce("taken", F.lit(0.0)).alias("taken"))
+             .union(pairs.select("block", "key", "count", F.lit(0.0))))
     return blocks.groupBy("block").cogroup(dealt.groupBy("block")).applyInArrow(
         score, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, held_out boolean, n_tokens bigint, n_known bigint, "
                "train_tokens bigint, base_score double, score double")
 
 
-class _Weights(dict):
-    """Word -> (hash, unigram log10 probability, seen in training, failure weight and arcs of its state)."""
-
-    def __init__(self, count_of: dict[int, int], floor: float, states: dict):
-        super().__init__()
-        self.count_of, self.floor, self.states = count_of, floor, states
-
-    def __missing__(self, word: bytes) -> tuple:
-        digest = xxhash.xxh64_intdigest(word)
-        digest -= (digest >> 63) << 64
-        count = self.count_of.get(digest, 0)
-        self[word] = found = (digest, math.log10((count + 0.5) / self.floor), int(count > 0), *self.states.get(digest, (0.0, None)))
-        return found
-
-
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unigram and language-model scores of every document."""
     return scored(spark.read.parquet(f"{data_dir}/documents.parquet"))

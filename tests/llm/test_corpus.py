@@ -4,6 +4,7 @@ import math
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -213,6 +214,28 @@ def test_language_model_counts_and_beats_the_unigram_base(spark):
     assert language_model.scored(table.where("false")).count() == 0
 
 
+def test_language_model_keeps_rare_pairs_of_a_large_corpus(spark):
+    texts = ["red green blue fish " * 300] * 300 + ["zig zag"] * 2
+    table = spark.createDataFrame([(5 * i, t) for i, t in enumerate(texts)], "doc_id long, text string").repartition(4)
+    single, pairs = Counter(), Counter()
+    for i, text in enumerate(texts):
+        if zlib.crc32(str(5 * i).encode()) % 5 != 1:
+            words = ["\n", *text.split(), "\n"]
+            single.update(words[1:])
+            pairs.update(zip(words, words[1:]))
+    kept = {p: n for p, n in pairs.items() if n >= 2}
+    assert kept["zig", "zag"] == single["zig"] == 2 and sum(single.values()) > 250_000
+    taken = Counter()
+    for (first, _), n in kept.items():
+        taken[first] += n - 0.75
+    floor = sum(single.values()) + 0.5 * (len(single) + 1)
+    for r in language_model.scored(table, block_bytes=200_000).where("n_tokens < 10").collect():
+        words = ["\n", *texts[r["doc_id"] // 5].split(), "\n"]
+        assert r["score"] == pytest.approx(sum(
+            math.log10((max(kept.get((a, b), 0) - 0.75, 0) + (single[a] - taken[a]) * (single[b] + 0.5) / floor) / single[a])
+            for a, b in zip(words, words[1:])))
+
+
 def test_pages_keep_the_article_only(spark):
     page = """<!doctype html><html><head><title>No</title><script>var a="<p>no</p>";</script></head><body>
       <header><a href=/>Home</a></header><nav><ul><li><a href=/a>One</a></li></ul></nav><!-- <p>no</p> -->
