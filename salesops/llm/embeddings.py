@@ -8,7 +8,8 @@ one flat graph. Every class is then looked for in its nearest shard: a greedy wa
 shard's medoid finds the closest members, and from those in range the search spreads along
 the graph for as long as it meets further members in range. Each hit is checked in double
 precision. Finally the links of a sample of classes are compared with an exact count over all
-vectors; if too few were found, everything is searched again with more overlap.
+vectors; if too few were found, everything is searched again with more overlap. If links are too
+rare for the sample to tell, more overlap is tried until it adds hardly any links.
 
 Shards above ``SHARD_ROWS`` are cut in pieces and searched piece by piece, so tasks stay small
 however many vectors lie close together.
@@ -41,7 +42,8 @@ PRUNING = 1.2  # a neighbour is left out if a chosen one is this much closer to
 BEAM = 32
 SLACK = 0.05  # the search also spreads from members that miss the range by this much
 RECALL = 0.98
-AUDITED = 256
+AUDITED = 256  # linked classes that an audit must see to judge
+AUDIT_ROWS = 16_384  # classes it looks through for them at most
 QUERIES_AT_ONCE = 256
 PAIRS_AT_ONCE = 1 << 20
 
@@ -213,7 +215,7 @@ def search(x: np.ndarray, graph: np.ndarray, queries: np.ndarray, min_cosine: fl
 
 
 def links(members: DataFrame, graph: DataFrame, min_cosine: float) -> DataFrame:
-    """(class, linked, other): links to other classes' rows found by each class, and edges that span the linked sets."""
+    """(class, linked, met, other): other classes' rows and other classes found by each class, and edges that span the linked sets."""
     everyone = F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))
     sought = members.where("home").select("shard", F.col("piece").alias("queries"), everyone.alias("piece"), "class", "vector",
                                           "rows", F.lit(None).cast("array<bigint>").alias("neighbours"))
@@ -223,7 +225,7 @@ def links(members: DataFrame, graph: DataFrame, min_cosine: float) -> DataFrame:
         is_query = group.column("neighbours").is_null().to_numpy(zero_copy_only=False)
         names, x, rows = group.column("class").to_numpy(), _matrix(group.column("vector")), group.column("rows").to_numpy()
         asked, members = np.flatnonzero(is_query), np.flatnonzero(~is_query)
-        counts, parent = np.zeros(len(names), np.int64), np.arange(len(names))
+        counts, met, parent = np.zeros(len(names), np.int64), np.zeros(len(names), np.int64), np.arange(len(names))
         if len(asked) and len(members):
             lists = group.column("neighbours").combine_chunks().filter(pa.array(~is_query))
             sizes = lists.value_lengths().to_numpy()
@@ -237,31 +239,47 @@ def links(members: DataFrame, graph: DataFrame, min_cosine: float) -> DataFrame:
                 a, b = asked[query], members[member]
                 other = names[a] != names[b]
                 np.add.at(counts, a[other], rows[b[other]])
+                np.add.at(met, a[other], 1)
                 unite(parent, a, b)
         keep = is_query | (parent != np.arange(len(names)))
-        return pa.table({"class": names[keep], "linked": counts[keep], "other": names[parent[keep]]})
+        return pa.table({"class": names[keep], "linked": counts[keep], "met": met[keep], "other": names[parent[keep]]})
 
-    return sought.union(there).groupBy("shard", "queries", "piece").applyInArrow(find, "class bigint, linked bigint, other bigint")
+    return sought.union(there).groupBy("shard", "queries", "piece").applyInArrow(find, "class bigint, linked bigint, met bigint, other bigint")
 
 
-def recall(found: DataFrame, counted: DataFrame, min_cosine: float, audited: int = AUDITED) -> float:
-    """Share of the links of ``audited`` classes that were found, against an exact count over all vectors."""
-    sample = (found.join(counted, "class").select("class", "vector", "linked")
-              .orderBy(F.xxhash64("class", F.lit("audit")), "class").limit(audited).toPandas())
-    shared = found.sparkSession.sparkContext.broadcast((sample["class"].to_numpy(), np.array(sample["vector"].tolist())))
+def recall(found: DataFrame, counted: DataFrame, min_cosine: float, audited: int = AUDITED, most: int = AUDIT_ROWS) -> float | None:
+    """Mean share of a linked class's links to other classes that were found, against an exact count over all vectors.
 
-    def count(stream: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, x = shared.value
-        total = 0
-        for batch in stream:
-            if batch.num_rows:
-                close = _matrix(batch.column(1)) @ x.T >= min_cosine
-                close &= batch.column(0).to_numpy()[:, None] != names
-                total += int((close * batch.column(2).to_numpy()[:, None]).sum())
-        yield pa.RecordBatch.from_arrays([pa.array([total])], names=["links"])
-
-    exact = found.select("class", "vector", "rows").mapInArrow(count, "links bigint").agg(F.sum("links")).first()[0]
-    return min(1.0, float(sample["linked"].sum()) / exact) if exact else 1.0
+    Looks through a growing sample until it holds ``audited`` linked classes. None if ``most`` classes hold fewer.
+    """
+    sample = (found.join(counted, "class").select("class", "vector", "met")
+              .orderBy(F.xxhash64("class", F.lit("audit")), "class").limit(most).toPandas())
+    names, x, exact = sample["class"].to_numpy(), np.array(sample["vector"].tolist()), np.zeros(len(sample), np.int64)
+    start, end = 0, 2 * audited
+    while start < len(names) and np.count_nonzero(exact) < audited:
+        shared = found.sparkSession.sparkContext.broadcast((names[start:end], x[start:end]))
+
+        def count(stream: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            asked, vectors = shared.value
+            total = np.zeros(len(asked), np.int64)
+            for batch in stream:
+                if not batch.num_rows:
+                    continue
+                own, rows = batch.column(0).to_numpy()[:, None], _matrix(batch.column(1))
+                for i in range(0, len(asked), QUERIES_AT_ONCE):
+                    part = slice(i, i + QUERIES_AT_ONCE)
+                    total[part] += ((rows @ vectors[part].T >= min_cosine) & (own != asked[part])).sum(axis=0)
+            some = np.flatnonzero(total)
+            yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], names=["place", "links"])
+
+        links_of = found.select("class", "vector").mapInArrow(count, "place bigint, links bigint").groupBy("place").agg(F.sum("links").alias("links"))
+        for row in links_of.collect():
+            exact[start + row["place"]] = row["links"]
+        start, end = end, 4 * end
+    linked = exact > 0
+    if linked.sum() < audited and len(names) == most:
+        return None
+    return float(np.minimum(1, sample["met"].to_numpy()[linked] / exact[linked]).mean()) if linked.any() else 1.0
 
 
 def near_duplicates(embeddings: DataFrame, min_cosine: float = MIN_COSINE, overlap: int = OVERLAP) -> DataFrame:
@@ -279,13 +297,20 @@ def near_duplicates(embeddings: DataFrame, min_cosine: float = MIN_COSINE, overl
         return vectors.select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"),
                               F.lit(True).alias("kept"))
     centres = cluster_centres(found, count)
+    before = None
     while True:
         members = filed(found, centres, overlap).checkpoint()
         pairs = links(members, flat_graph(members), min_cosine).checkpoint()
-        counted = pairs.groupBy("class").agg(F.sum("linked").alias("linked"))
+        counted = pairs.groupBy("class").agg(F.sum("linked").alias("linked"), F.sum("met").alias("met"))
+        if overlap >= len(centres):
+            break
         share = recall(found, counted, min_cosine)
+        if share is None:  # links are rare: compare with the search before
+            met = counted.agg(F.sum("met")).first()[0]
+            share = 0.0 if before is None else before / met if met else 1.0
+            before = met
         log.info("overlap %d finds %.3f of the audited links", overlap, share)
-        if share >= RECALL or overlap >= len(centres):
+        if share >= RECALL:
             break
         overlap *= 2
     roots = components(pairs.select(F.col("class").alias("a"), F.col("other").alias("b"))).withColumnRenamed("node", "class")

@@ -286,3 +286,16 @@ def test_vector_links_match_brute_force(spark):
     for i in range(300):
         assert (found[i]["n_links"], found[i]["component_id"]) == (linked[i].sum() - 1, parent[i])
     assert all(found[i]["kept"] and found[i]["n_links"] == 0 for i, _ in odd)
+
+
+def test_audit_sees_rare_links_and_is_not_swayed_by_copies(spark):
+    x = np.eye(1200)[:, :600] + np.eye(1200, 600, -600) * -1  # no two are close
+    x[1], x[3] = x[0] + 0.1 * x[9], x[2] + 0.1 * x[9]
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    found = spark.createDataFrame([(i, v.tolist(), 1000 if i < 2 else 1) for i, v in enumerate(x)],
+                                  "class long, vector array<double>, rows long").cache()
+    counted = found.select("class", F.when(F.col("class") < 2, 1000).otherwise(0).alias("linked"),
+                           F.when(F.col("class") < 2, 1).otherwise(0).alias("met"))
+    assert embeddings.recall(found, counted, 0.9) == 0.5  # the link of 2 and 3 was missed
+    assert embeddings.recall(found.where("class > 3"), counted, 0.9) == 1
+    assert embeddings.recall(found.where("class > 3"), counted, 0.9, most=500) is None
