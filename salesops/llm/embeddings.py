@@ -49,10 +49,8 @@ PAIRS_AT_ONCE = 1 << 20
 
 
 def classes(vectors: DataFrame) -> DataFrame:
-    """(class, vector, rows, least_id) of the distinct vectors that can link: of the usual length, finite and not zero."""
-    fit = vectors.where(F.col("unit").isNotNull())
-    usual = fit.groupBy(F.size("unit").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return fit.where(F.size("unit") == (usual["n"] if usual else 0)).groupBy("class").agg(
+    """(class, vector, rows, least_id) of the distinct vectors that can link: finite and not zero."""
+    return vectors.where(F.col("unit").isNotNull()).groupBy("class").agg(
         F.first("unit").alias("vector"), F.count("*").alias("rows"), F.min("vec_id").alias("least_id"))
 
 
@@ -282,20 +280,8 @@ def recall(found: DataFrame, counted: DataFrame, min_cosine: float, audited: int
     return float(np.minimum(1, sample["met"].to_numpy()[linked] / exact[linked]).mean()) if linked.any() else 1.0
 
 
-def near_duplicates(embeddings: DataFrame, min_cosine: float = MIN_COSINE, overlap: int = OVERLAP) -> DataFrame:
-    """(vec_id, n_links, component_id, kept) for every row of ``embeddings`` (vec_id, embedding).
-
-    ``n_links`` counts the other rows linked directly, rows of equal content included; ``component_id``
-    is the smallest vec_id reachable over links. Vectors that are null, zero, not finite or not of the
-    usual length link with nothing and are kept, whatever their copies.
-    """
-    checkpoint_dir(embeddings.sparkSession)
-    vectors = normalised(embeddings).checkpoint()
-    found = classes(vectors).checkpoint()
-    count = found.count()
-    if not count:
-        return vectors.select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"),
-                              F.lit(True).alias("kept"))
+def searched(found: DataFrame, count: int, min_cosine: float, overlap: int) -> DataFrame:
+    """``links`` of ``count`` classes of one length, with as much overlap as it takes to find them."""
     centres = cluster_centres(found, count)
     before = None
     while True:
@@ -303,7 +289,7 @@ def near_duplicates(embeddings: DataFrame, min_cosine: float = MIN_COSINE, overl
         pairs = links(members, flat_graph(members), min_cosine).checkpoint()
         counted = pairs.groupBy("class").agg(F.sum("linked").alias("linked"), F.sum("met").alias("met"))
         if overlap >= len(centres):
-            break
+            return pairs
         share = recall(found, counted, min_cosine)
         if share is None:  # links are rare: compare with the search before
             met = counted.agg(F.sum("met")).first()[0]
@@ -311,8 +297,25 @@ def near_duplicates(embeddings: DataFrame, min_cosine: float = MIN_COSINE, overl
             before = met
         log.info("overlap %d finds %.3f of the audited links", overlap, share)
         if share >= RECALL:
-            break
+            return pairs
         overlap *= 2
+
+
+def near_duplicates(embeddings: DataFrame, min_cosine: float = MIN_COSINE, overlap: int = OVERLAP) -> DataFrame:
+    """(vec_id, n_links, component_id, kept) for every row of ``embeddings`` (vec_id, embedding).
+
+    ``n_links`` counts the other rows linked directly, rows of equal content included; ``component_id``
+    is the smallest vec_id reachable over links. Only vectors of the same length link. Vectors
+    that are null, zero or not finite link with nothing and are kept, whatever their copies.
+    """
+    checkpoint_dir(embeddings.sparkSession)
+    vectors = normalised(embeddings).checkpoint()
+    found = classes(vectors).checkpoint()
+    lengths = found.groupBy(F.size("vector").alias("length")).count().where("count > 1").orderBy("length").collect()
+    pairs = found.select("class", F.lit(0).cast("bigint").alias("linked"), F.lit(0).cast("bigint").alias("met"), F.col("class").alias("other"))
+    for length, count in lengths:
+        pairs = pairs.union(searched(found.where(F.size("vector") == length), count, min_cosine, overlap))
+    counted = pairs.groupBy("class").agg(F.sum("linked").alias("linked"))
     roots = components(pairs.select(F.col("class").alias("a"), F.col("other").alias("b"))).withColumnRenamed("node", "class")
     rooted = (found.join(counted, "class").join(roots, "class", "left")
               .select("class", "rows", "least_id", "linked", F.coalesce("root", "class").alias("root")))

@@ -299,3 +299,10 @@ def test_audit_sees_rare_links_and_is_not_swayed_by_copies(spark):
     assert embeddings.recall(found, counted, 0.9) == 0.5  # the link of 2 and 3 was missed
     assert embeddings.recall(found.where("class > 3"), counted, 0.9) == 1
     assert embeddings.recall(found.where("class > 3"), counted, 0.9, most=500) is None
+
+
+def test_vectors_link_within_every_length(spark):
+    rows = [(1, [1.0, 0.0, 0.0]), (2, [0.0, 1.0, 0.0]), (3, [0.0, 1.0, 0.1]), (4, [1.0, 0.0]), (5, [1.0, 0.1]), (6, [1.0, 0.0]), (7, [2.0]), (8, [2.0])]
+    found = embeddings.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()
+    assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in found} == {
+        1: (0, 1), 2: (1, 2), 3: (1, 2), 4: (2, 4), 5: (2, 4), 6: (2, 4), 7: (1, 7), 8: (1, 7)}
