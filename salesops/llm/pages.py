@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
 
@@ -101,6 +102,9 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
                    "small span strike strong sub sup time tt u var wbr img".split())
 UNREAD = frozenset("script style title textarea iframe noembed noframes noscript xmp template svg math object canvas "
                    "select audio video".split())
+# Elements that end when the next one starts: (ended by it, elements that keep those outside them open).
+NEXT_ENDS = {"li": (("li",), ("ul", "ol", "menu", "dir", "table")), "tr": (("tr",), ("table",))}
+NEXT_ENDS |= dict.fromkeys(("dt", "dd"), (("dt", "dd"), ("dl", "table"))) | dict.fromkeys(("td", "th"), (("td", "th"), ("tr", "table")))
 FURNITURE_TAGS = frozenset("nav footer aside form menu dialog button fieldset".split())
 FURNITURE_NAMES = re.compile(
     r"(?<![a-z])(?:ads?|advert[a-z]*|adsense|banner|breadcrumbs?|comments?|commentlist|consent|contentinfo|cookies?|copyright|"
@@ -115,6 +119,7 @@ TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*
 def blocks(page: str) -> Iterator[tuple[str, int, int, int, int]]:
     """(text, words, words in links, furniture, inside an article) for every text block of a page in order."""
     stack: list[tuple[str, bool, bool]] = []  # tag, furniture, article
+    places: dict[str, list[int]] = defaultdict(list)  # where each tag is in the stack
     words: list[str] = []
     pieces: list[str] = []
     linked, links, at = 0, 0, 0
@@ -128,6 +133,14 @@ def blocks(page: str) -> Iterator[tuple[str, int, int, int, int]]:
         linked = 0
         return found
 
+    def close(depth: int):
+        for name, *_ in reversed(stack[depth:]):
+            places[name].pop()
+        del stack[depth:]
+
+    def innermost(names: tuple[str, ...]) -> int:
+        return max(places[name][-1] if places[name] else -1 for name in names)
+
     while True:
         tag = TAG.search(page, at)
         text = page[at:tag.start() if tag else len(page)]
@@ -146,10 +159,8 @@ def blocks(page: str) -> Iterator[tuple[str, int, int, int, int]]:
         if tag[1]:
             if name == "a":
                 links = 0
-            for depth in range(len(stack) - 1, max(-1, len(stack) - 200), -1):
-                if stack[depth][0] == name:
-                    del stack[depth:]
-                    break
+            if places[name]:
+                close(places[name][-1])
             continue
         if name in UNREAD:
             end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(page, at)
@@ -163,14 +174,19 @@ def blocks(page: str) -> Iterator[tuple[str, int, int, int, int]]:
             for depth in range(len(stack) - 1, -1, -1):  # a new block ends an open paragraph
                 if stack[depth][0] != "span":
                     if stack[depth][0] == "p":
-                        del stack[depth:]
+                        close(depth)
                     break
+            if name in NEXT_ENDS:
+                ended_by_it, keepers = NEXT_ENDS[name]
+                if (depth := innermost(ended_by_it)) > innermost(keepers):
+                    close(depth)
         furniture, article = stack[-1][1:] if stack else (False, False)
         named = " ".join(NAMING.findall(tag[3])) if "=" in tag[3] else ""
         article = article or name in ("article", "main") or bool(named and ARTICLE_NAMES.search(named))
         if name not in ("html", "body", "main"):
             furniture = (furniture or name in FURNITURE_TAGS or name == "header" and not article
                          or bool(named and FURNITURE_NAMES.search(named)) or bool(tag[3] and HIDDEN.search(tag[3])))
+        places[name].append(len(stack))
         stack.append((name, furniture, article))
     if block := ended():
         yield block

@@ -306,3 +306,16 @@ def test_vectors_link_within_every_length(spark):
     found = embeddings.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()
     assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in found} == {
         1: (0, 1), 2: (1, 2), 3: (1, 2), 4: (2, 4), 5: (2, 4), 6: (2, 4), 7: (1, 7), 8: (1, 7)}
+
+
+STORY = "<h1>Fish and chips</h1><p>The harbour kitchen opens at noon and serves what the boats bring in.</p>"
+STORY_TEXT = "Fish and chips\nThe harbour kitchen opens at noon and serves what the boats bring in."
+
+
+@pytest.mark.parametrize("menu", [
+    "<nav><ul>" + "<li><a href=/a>One</a>" * 300 + "</ul></nav>",
+    "<nav><table>" + "<tr><td><a href=/a>One</a>" * 150 + "</table></nav>",
+    "<nav>" + "<div>" * 300 + "<a href=/a>One</a></nav>",
+])
+def test_a_long_menu_without_end_tags_ends_before_the_article(menu):
+    assert pages.main_text(f"<body>{menu}<article>{STORY}</article></body>", pages.trained_tree()) == STORY_TEXT
