@@ -110,15 +110,25 @@ FURNITURE_NAMES = re.compile(
     r"(?<![a-z])(?:ads?|advert[a-z]*|adsense|banner|breadcrumbs?|comments?|commentlist|consent|contentinfo|cookies?|copyright|"
     r"disqus|footer|header|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|paywall|popup|promo[a-z]*|related|"
     r"replies|respond|search|share|sharing|sidebar|signup|social|sponsor[a-z]*|subscribe|toolbar|widget[a-z]*)(?![a-z])", re.I)
+LAYOUT_NAMES = re.compile(r"(?<![a-z])(?:has|have|with|without|no|layout)(?![a-z])", re.I)  # has-sidebar: not the sidebar itself
 ARTICLE_NAMES = re.compile(r"(?<![a-z])(?:articlebody|main)(?![a-z])", re.I)
 NAMING = re.compile(r"""\b(?:class|id|role|itemprop|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none""", re.I)
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*(?:"|\Z)|'[^']*(?:'|\Z)|[^"'>])*+)(?:>|\Z)""", re.S)
 
 
+def furniture_named(names: str) -> int:
+    """2 if a name is a furniture word, 1 if one is made up with such a word (nav-wrapper), 0 otherwise."""
+    found = [name for name in names.replace('"', " ").replace("'", " ").split() if FURNITURE_NAMES.search(name) and not LAYOUT_NAMES.search(name)]
+    return 2 if any(FURNITURE_NAMES.fullmatch(name) for name in found) else int(bool(found))
+
+
 def blocks(page: str) -> Iterator[tuple[str, int, int, int, int]]:
-    """(text, words, words in links, furniture, inside an article) for every text block of a page in order."""
-    stack: list[tuple[str, bool, bool]] = []  # tag, furniture, article
+    """(text, words, words in links, furniture, inside an article) for every text block of a page in order.
+
+    Furniture is 2 for certain, and 1 if only the made-up name of an element around the article says so.
+    """
+    stack: list[tuple[str, int, bool]] = []  # tag, furniture, article
     places: dict[str, list[int]] = defaultdict(list)  # where each tag is in the stack
     words: list[str] = []
     pieces: list[str] = []
@@ -127,7 +137,7 @@ def blocks(page: str) -> Iterator[tuple[str, int, int, int, int]]:
     def ended():
         nonlocal linked
         words.extend("".join(pieces).split())
-        found = (" ".join(words), len(words), min(linked, len(words)), int(bool(stack and stack[-1][1])),
+        found = (" ".join(words), len(words), min(linked, len(words)), stack[-1][1] if stack else 0,
                  int(bool(stack and stack[-1][2]))) if words else None
         words.clear(), pieces.clear()
         linked = 0
@@ -180,12 +190,14 @@ def blocks(page: str) -> Iterator[tuple[str, int, int, int, int]]:
                 ended_by_it, keepers = NEXT_ENDS[name]
                 if (depth := innermost(ended_by_it)) > innermost(keepers):
                     close(depth)
-        furniture, article = stack[-1][1:] if stack else (False, False)
+        furniture, article = stack[-1][1:] if stack else (0, False)
         named = " ".join(NAMING.findall(tag[3])) if "=" in tag[3] else ""
+        outside = not article
         article = article or name in ("article", "main") or bool(named and ARTICLE_NAMES.search(named))
         if name not in ("html", "body", "main"):
-            furniture = (furniture or name in FURNITURE_TAGS or name == "header" and not article
-                         or bool(named and FURNITURE_NAMES.search(named)) or bool(tag[3] and HIDDEN.search(tag[3])))
+            certain = name in FURNITURE_TAGS or name == "header" and not article or bool(tag[3] and HIDDEN.search(tag[3]))
+            own = 2 if certain else furniture_named(named)
+            furniture = max(furniture, own if outside and not article else 2 * bool(own))
         places[name].append(len(stack))
         stack.append((name, furniture, article))
     if block := ended():
@@ -195,8 +207,10 @@ def blocks(page: str) -> Iterator[tuple[str, int, int, int, int]]:
 def described(found: list[tuple[str, int, int, int, int]]) -> list[tuple[float, ...]]:
     """FEATURES of every block of a page."""
     has_article = any(b[4] for b in found)
+    # an element around the only article is its layout, whatever it is called
+    least = 1 if any(b[4] and not b[3] for b in found) or not has_article else 2
     sizes = [(0, 0.0), *((b[1], b[2] / b[1]) for b in found), (0, 0.0)]
-    return [(*sizes[i + 1], *sizes[i], *sizes[i + 2], b[3], 2 * b[4] if has_article else 1) for i, b in enumerate(found)]
+    return [(*sizes[i + 1], *sizes[i], *sizes[i + 2], int(b[3] >= (least if b[4] else 1)), 2 * b[4] if has_article else 1) for i, b in enumerate(found)]
 
 
 def grow(rows: np.ndarray, labels: np.ndarray) -> tuple | bool:

@@ -319,3 +319,15 @@ STORY_TEXT = "Fish and chips\nThe harbour kitchen opens at noon and serves what
 ])
 def test_a_long_menu_without_end_tags_ends_before_the_article(menu):
     assert pages.main_text(f"<body>{menu}<article>{STORY}</article></body>", pages.trained_tree()) == STORY_TEXT
+
+
+@pytest.mark.parametrize("name", ["has-sidebar", "content-with-sidebar", "page no-banner", "sidebar-page", "nav_wrapper"])
+def test_a_layout_named_after_furniture_keeps_its_article(name):
+    page = f"""<body><div class="{name}"><article>{STORY}<div class="share-buttons">Share this story with all of your friends</div></article>
+      <div class="sidebar">More to read about other things</div></div></body>"""
+    assert pages.main_text(page, pages.trained_tree()) == STORY_TEXT
+
+
+def test_an_article_among_comments_stays_out():
+    page = f"""<body><article>{STORY}</article><div class="comments-area"><article><p>I liked this very much, thank you all.</p></article></div></body>"""
+    assert pages.main_text(page, pages.trained_tree()) == STORY_TEXT
