@@ -100,8 +100,8 @@ LABELLED = """
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rp rt ruby s samp "
                    "small span strike strong sub sup time tt u var wbr img".split())
-UNREAD = frozenset("script style title textarea iframe noembed noframes noscript xmp template svg math object canvas "
-                   "select audio video".split())
+RAW_TEXT = frozenset("script style title textarea iframe noembed noframes xmp".split())  # without an end tag, the rest of the page
+UNREAD = frozenset("noscript template svg math object canvas select audio video".split())
 # Elements that end when the next one starts: (ended by it, elements that keep those outside them open).
 NEXT_ENDS = {"li": (("li",), ("ul", "ol", "menu", "dir", "table")), "tr": (("tr",), ("table",))}
 NEXT_ENDS |= dict.fromkeys(("dt", "dd"), (("dt", "dd"), ("dl", "table"))) | dict.fromkeys(("td", "th"), (("td", "th"), ("tr", "table")))
@@ -116,6 +116,27 @@ NAMING = re.compile(r"""\b(?:class|id|role|itemprop|aria-label)\s*=\s*("[^"]*"|'
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none""", re.I)
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*(?:"|\Z)|'[^']*(?:'|\Z)|[^"'>])*+)(?:>|\Z)""", re.S)
 
+UNREAD_TAG = re.compile(rf"""<!--.*?(?:-->|\Z)|<script\b.*?(?:</script|\Z)|<(/?)({"|".join(sorted(UNREAD))})(?=[\s/>])"""
+                        r"""((?:"[^"]*(?:"|\Z)|'[^']*(?:'|\Z)|[^"'>])*+)>""", re.S | re.I)
+
+
+def unread_parts(page: str) -> dict[int, int]:
+    """Start -> end of every UNREAD element that has an end tag."""
+    opened: dict[str, list[int]] = defaultdict(list)
+    found = {}
+    for tag in UNREAD_TAG.finditer(page):
+        name = (tag[2] or "").lower()
+        if name and not tag[1] and not is_empty(name, tag[3]):
+            opened[name].append(tag.start())
+        elif tag[1] and opened[name]:
+            found[opened[name].pop()] = tag.end()
+    return found
+
+
+def is_empty(name: str, attributes: str) -> bool:
+    """Whether a start tag closes itself, which only drawings and formulas can."""
+    return name in ("svg", "math") and attributes.endswith("/")
+
 
 def furniture_named(names: str) -> int:
     """2 if a name is a furniture word, 1 if one is made up with such a word (nav-wrapper), 0 otherwise."""
@@ -133,6 +154,7 @@ def blocks(page: str) -> Iterator[tuple[str, int, int, int, int]]:
     words: list[str] = []
     pieces: list[str] = []
     linked, links, at = 0, 0, 0
+    unread: dict[int, int] | None = None
 
     def ended():
         nonlocal linked
@@ -173,6 +195,10 @@ def blocks(page: str) -> Iterator[tuple[str, int, int, int, int]]:
                 close(places[name][-1])
             continue
         if name in UNREAD:
+            unread = unread_parts(page) if unread is None else unread
+            at = unread.get(tag.start(), at)
+            continue
+        if name in RAW_TEXT:
             end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(page, at)
             at = end.end() if end else len(page)
             continue

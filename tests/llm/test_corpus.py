@@ -331,3 +331,11 @@ def test_a_layout_named_after_furniture_keeps_its_article(name):
 def test_an_article_among_comments_stays_out():
     page = f"""<body><article>{STORY}</article><div class="comments-area"><article><p>I liked this very much, thank you all.</p></article></div></body>"""
     assert pages.main_text(page, pages.trained_tree()) == STORY_TEXT
+
+
+@pytest.mark.parametrize("start", ['<svg class="icon"/>', "<math/>", "<object data=x>", "<canvas>", "<audio src=x>", "<video src=x>"])
+def test_text_after_an_element_without_end_tag_is_read(start):
+    name = start[1:].split()[0].strip("/>")
+    for after in ("", f"<{name}>not shown</{name}>"):
+        assert pages.main_text(f"<body>{start}<article>{start}{STORY}{after}</article></body>", pages.trained_tree()) == STORY_TEXT
+    assert pages.main_text(f"<body><article>{STORY}<script>let a = 1", pages.trained_tree()) == STORY_TEXT
