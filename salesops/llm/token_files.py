@@ -17,28 +17,21 @@ Files are written and read by Spark, so they can lie in any store that Spark rea
 
 from __future__ import annotations
 
-import os
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from salesops.llm.words import WordTable, joined
+from salesops.llm.text_ids import TextIds, read_tokenizer
 from salesops.session import new_run_id, output_root
 
-TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 SEGMENT_TOKENS = 1 << 21
-WORDS_KEPT = 250_000
-WORDS_AT_ONCE = 1000
-BORDER = "\x01"
 MAGIC = b"TOK1"
 HEAD = "<4s7Iq"
 HEAD_BYTES = struct.calcsize(HEAD)
@@ -121,55 +114,6 @@ class Segment:
         return head + ends + names + ids.astype("<u2" if ids.max() < 1 << 16 else "<u4").tobytes()
 
 
-def encode_words(tokenizer: Tokenizer, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Ids of words, encoded many at a time with a border word between them.
-
-    The tokenizer splits at white space before anything else, so a word's ids don't depend on
-    its neighbours. A word that holds the border character is encoded alone.
-    """
-    texts = [w.decode("utf-8", "replace") for w in words]
-    alone = [i for i, t in enumerate(texts) if BORDER in t]
-    own = [tokenizer.encode(texts[i], add_special_tokens=False).ids for i in alone]
-    for i in alone:
-        texts[i] = ""
-    border, = tokenizer.encode(BORDER, add_special_tokens=False).ids
-    lines = [f" {BORDER} ".join(texts[i:i + WORDS_AT_ONCE]) + f" {BORDER}" for i in range(0, len(texts), WORDS_AT_ONCE)]
-    ids = np.concatenate([np.array(e.ids) for e in tokenizer.encode_batch_fast(lines, add_special_tokens=False)])
-    ends = np.flatnonzero(ids == border)
-    starts = np.concatenate(([0], ends[:-1] + 1))
-    lengths = ends - starts
-    if alone:
-        starts[alone] = len(ids) + np.cumsum([0, *map(len, own)])[:-1]
-        lengths[alone] = list(map(len, own))
-        ids = np.concatenate((ids, *map(np.array, own))).astype(np.int64)
-    return ids, starts, lengths
-
-
-class Encoder:
-    """Ids of new words for a ``WordTable``.
-
-    The tokenizer lower-cases, and splits a letter from a full stop or comma after it, so words are
-    lower-cased and cut there first: far fewer are then distinct. A special token may only occur
-    with its border signs, and words with those stay as they are.
-    """
-
-    def __init__(self, tokenizer: Tokenizer):
-        self.stems = WordTable(partial(encode_words, tokenizer), WORDS_KEPT)
-
-    def __call__(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        stems, counts = [], []
-        for word in words:
-            word = word.lower() if b"<|" not in word else word
-            cut = word[-1:] in (b".", b",") and word[-2:-1].isalpha() and b"<|" not in word
-            stems += (word[:-1], word[-1:]) if cut else (word,)
-            counts.append(1 + cut)
-        at, = self.stems.places([stems])
-        ids = joined(self.stems.ids, self.stems.starts[at], self.stems.lengths[at])
-        ends = np.cumsum(self.stems.lengths[at])[np.cumsum(counts) - 1]
-        lengths = np.diff(ends, prepend=0)
-        return ids, ends - lengths, lengths
-
-
 def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: int = END_ID,
                       segment_tokens: int = SEGMENT_TOKENS) -> None:
     """Write all documents (doc_id, text) in ascending id order as segment files under ``path``.
@@ -180,8 +124,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def segments(stream: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        table = WordTable(Encoder(Tokenizer.from_str(shared.value)), WORDS_KEPT)
+        encode = TextIds(shared.value)
         part, place, names, documents, tokens = TaskContext.get().partitionId(), 0, [], [], 0
         end = np.array([end_id], np.int32)
 
@@ -192,7 +135,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
         for batch in stream:
             for start in range(0, batch.num_rows, 500):
                 rows = batch.slice(start, 500)
-                found = table.look_up(t.as_py().split() for t in rows.column(1))
+                found = encode(t.as_py() for t in rows.column(1))
                 for name, ids in zip(rows.column(0).to_pylist(), found):
                     if tokens and tokens + len(ids) >= segment_tokens:
                         yield packed()
@@ -255,6 +198,5 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents as token files in the session's shared folder and list them as read back."""
     path = f"{output_root(spark)}/token-files/{new_run_id()}"
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), encoding="utf-8") as file:
-        write_token_files(spark.read.parquet(f"{data_dir}/documents.parquet"), path, file.read())
+    write_token_files(spark.read.parquet(f"{data_dir}/documents.parquet"), path, read_tokenizer())
     return read_token_files(spark, path)

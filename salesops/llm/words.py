@@ -12,17 +12,26 @@ class WordTable:
     """Ids of texts given as lists of words.
 
     ``encode`` gets new words and returns (ids, starts, lengths): word i has the ids
-    ``ids[starts[i]:starts[i] + lengths[i]]``. The table starts afresh once it holds ``limit``
-    words, which bounds its memory and changes no result.
+    ``ids[starts[i]:starts[i] + lengths[i]]``. Once the table holds ``limit`` words it forgets those
+    met in one text only, or all if most were met again. That bounds its memory and changes no result.
     """
 
     def __init__(self, encode: Callable[[list], tuple[np.ndarray, np.ndarray, np.ndarray]], limit: int):
         self.encode, self.limit = encode, limit
-        self._forget()
-
-    def _forget(self) -> None:
         self.known = _Numbers()
         self.starts, self.lengths, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)
+        self.met = np.zeros(0, np.int32)  # texts that held a word
+
+    def _forget(self) -> None:
+        kept = np.flatnonzero(self.met > 1)
+        if len(kept) > self.limit // 2:
+            kept = kept[:0]
+        words = list(self.known)
+        self.known = _Numbers((words[i], n) for n, i in enumerate(kept.tolist()))
+        self.ids = joined(self.ids, self.starts[kept], self.lengths[kept])
+        self.lengths = self.lengths[kept]
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.met = np.ones(len(kept), np.int32)
 
     def look_up(self, texts: Iterable[list]) -> list[np.ndarray]:
         """The ids of every text."""
@@ -38,6 +47,9 @@ class WordTable:
             self.starts = np.concatenate((self.starts, len(self.ids) + starts))
             self.lengths = np.concatenate((self.lengths, lengths))
             self.ids = np.concatenate((self.ids, ids.astype(np.int32)))
+            self.met = np.concatenate((self.met, np.zeros(len(new), np.int32)))
+        for at in found:
+            self.met[at] += 1
         return found
 
 

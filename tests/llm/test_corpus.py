@@ -1,7 +1,6 @@
 """Corpus operators against brute force, exact round trips and hand-made rows (all texts are made up)."""
 
 import math
-import os
 import random
 import zlib
 from collections import Counter
@@ -24,6 +23,7 @@ from salesops.llm import (
     quality,
     sharding,
     simhash,
+    text_ids,
     token_files,
 )
 
@@ -160,8 +160,7 @@ def test_unigram_search_finds_the_best_sum():
 
 @pytest.mark.parametrize("segment_tokens", [50, 1 << 21])
 def test_token_files_read_back_as_written(spark, docs, tmp_path, segment_tokens):
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER), encoding="utf-8") as file:
-        content = file.read()
+    content = text_ids.read_tokenizer()
     tokenizer = Tokenizer.from_str(content)
     token_files.write_token_files(docs, f"{tmp_path}/files", content, segment_tokens=segment_tokens)
     found = token_files.read_token_files(spark, f"{tmp_path}/files").orderBy("start").collect()
