@@ -18,7 +18,7 @@ class WordTable:
 
     def __init__(self, encode: Callable[[list], tuple[np.ndarray, np.ndarray, np.ndarray]], limit: int):
         self.encode, self.limit = encode, limit
-        self.known = _Numbers()
+        self.known = Numbers()
         self.starts, self.lengths, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)
         self.met = np.zeros(0, np.int32)  # texts that held a word
 
@@ -27,7 +27,7 @@ class WordTable:
         if len(kept) > self.limit // 2:
             kept = kept[:0]
         words = list(self.known)
-        self.known = _Numbers((words[i], n) for n, i in enumerate(kept.tolist()))
+        self.known = Numbers((words[i], n) for n, i in enumerate(kept.tolist()))
         self.ids = joined(self.ids, self.starts[kept], self.lengths[kept])
         self.lengths = self.lengths[kept]
         self.starts = np.cumsum(self.lengths) - self.lengths
@@ -59,7 +59,7 @@ def joined(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nd
     return values[np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)]
 
 
-class _Numbers(dict):
+class Numbers(dict):
     """Numbers words in the order in which they are first looked up."""
 
     def __missing__(self, word) -> int:
