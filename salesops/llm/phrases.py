@@ -32,7 +32,7 @@ BEST = 2000
 UNKNOWN_LANG = "und"
 BREAK = b"\xff"  # no byte of UTF-8, so never a word
 BREAKS = bytes.maketrans(b".,;:!?\x0b\x0c\r", b"\n" * 9)
-TOKENS_AT_ONCE = 2_000_000
+TOKENS_AT_ONCE = 5_000_000
 PLACE_BITS = 27  # a bitmap of 16 MB
 BLOCK_BITS = 15  # Spark builds bitmaps in blocks of this many places
 HOT_SHARE = 1000  # a prefix with a thousandth of all words or more is cut; there are at most a thousand
@@ -61,14 +61,14 @@ class Chunk:
 
     def add(self, lang: bytes, text: bytes) -> None:
         words = (text.lower().translate(BREAKS) + b"\n").replace(b"\n", b" \xff ").split()
-        self.texts.append(np.fromiter(map(self.words.__getitem__, words), np.int64, len(words)))
+        self.texts.append(np.fromiter(map(self.words.__getitem__, words), np.int32, len(words)))
         self.text_langs.append(self.langs[lang])
         self.count += len(words)
 
     def stripes(self, length: int, bitmap: np.ndarray, hot: np.ndarray, slices: int) -> pa.Table:
         """One row for each prefix of ``length - 1`` words and slice of its following words."""
         tokens = np.concatenate(self.texts)
-        langs = np.repeat(self.text_langs, [len(t) for t in self.texts])
+        langs = np.repeat(np.array(self.text_langs, np.int32), [len(t) for t in self.texts])
         hashes = np.array([hash_of(w) for w in self.words], np.uint64)
         prefix_hash = np.array([hash_of(w) for w in self.langs], np.uint64)[langs]
         # counted[i]: the phrase that starts at i is counted
@@ -82,7 +82,7 @@ class Chunk:
             frequent = bitmap[place >> 3] >> (place & 7) & 1 > 0
             counted &= frequent[:-1] & frequent[1:]
         at = np.flatnonzero(counted)
-        key = langs[at]
+        key = langs[at].astype(np.int64)
         for i in range(length - 1):
             key = key * len(hashes) + tokens[at + i]
             if i:  # keeps the numbers small
