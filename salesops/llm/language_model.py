@@ -1,32 +1,35 @@
 """Language-model scores of documents from a weighted backoff automaton.
 
-The model is a word bigram model, interpolated with a unigram model that gives every word
-(count + 0.5) / (N + 0.5 (V + 1)). As an automaton, a state is the last word; its arcs are the
-word pairs seen at least twice, weighted with their smoothed probability, and its failure arc
-leads to the unigram state at the price of the probability left over. One walk over a text from
-left to right, carrying the state, sums up the log-probability of the text and its end.
-
-The counts of words and pairs grow with the corpus, so no task holds them all. Documents are
-dealt to blocks of bounded text, and a block gets the counts of its own words and pairs only.
-Words and pairs are joined by 64-bit hashes.
+The model is a word bigram model smoothed with a unigram model, which gives every word
+(count + 0.5) / (N + 0.5 (V + 1)). As an automaton, a state is the last word and an arc each word seen after
+it. Of a state seen c times, the arc of a pair seen n times has probability n / (c + f), and the failure arc leads to the
+unigram state with f / (c + f). Here f = 3 c^0.8 follows the number of different words after a state, which grows
+more slowly than its count. One walk over a text from left to right carries the state and sums up the log-probability
+of the text and its end.
+
+Every pair counts, however rare, so counts grow with the corpus and no task holds them all. Texts become blocks of
+bounded size. A block sends the hashes of its words and pairs, in order and packed, to the tasks that add up a range
+of hashes, and gets back the totals in the same order.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+import struct
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesops.llm.words import Numbers
 from salesops.session import new_run_id, output_root
 
-LEAST_PAIRS = 2  # a pair seen only once has no arc
-DISCOUNT = 0.75
-BLOCK_BYTES = 24 << 20
+BLOCK_TOKENS = 3_000_000
 END = b"\n"  # white space, so never a word
+PACKED = "<qB"
 
 
 def is_held_out(doc_id: Column) -> Column:
@@ -34,112 +37,169 @@ def is_held_out(doc_id: Column) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % 5 == 1
 
 
-def tokens(text: bytes) -> list[bytes]:
-    """Words with A-Z in lower case, then the end."""
-    return [*text.lower().split(), END]
+def failure(count: np.ndarray) -> np.ndarray:
+    """What the failure arc of a state weighs against ``count`` occurrences."""
+    return 3 * np.maximum(count, 1) ** 0.8
 
 
-def in_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """(doc_id, held_out, text, block) with about ``block_bytes`` of text in each block."""
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    block = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(total // block_bytes + 1)).cast("int")
-    return docs.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"),
-                       F.coalesce("text", F.lit("")).cast("binary").alias("text"), block.alias("block"))
+def packed(values: np.ndarray) -> bytes:
+    """Numbers from 0 up in as few whole bytes as the largest needs, compressed."""
+    width = max(1, -(-int(values.max(initial=0)).bit_length() // 8))
+    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+    return struct.pack(PACKED, len(values), width) + pa.compress(planes, "zstd", asbytes=True)
 
 
-def encoded(texts: pa.ChunkedArray) -> tuple[list[np.ndarray], np.ndarray]:
-    """Every text as places of its words, led by the end of the text before it, and the hashes of the words at these places."""
-    places: dict[bytes, int] = defaultdict(lambda: len(places))
-    found = [np.fromiter(map(places.__getitem__, [END, *tokens(text.as_py())]), np.int32) for text in texts]
-    return found, np.fromiter(map(xxhash.xxh64_intdigest, places), np.uint64, len(places))
+def unpacked(content: bytes) -> np.ndarray:
+    count, width = struct.unpack_from(PACKED, content)
+    planes = pa.decompress(content[struct.calcsize(PACKED):], count * width, "zstd", asbytes=True)
+    values = np.zeros((count, 8), np.uint8)
+    values[:, :width] = np.frombuffer(planes, np.uint8).reshape(width, count).T
+    return values.view("<u8").ravel()
 
 
-def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """One 64-bit key for each pair of word hashes."""
-    return (first * np.uint64(0x9E3779B97F4A7C15) + second).view(np.int64)
+def in_blocks(docs: DataFrame, block_tokens: int) -> DataFrame:
+    """One row for about ``block_tokens`` tokens: documents, the hashes of the distinct words, and all texts as numbers of these.
 
-
-def counts(blocks: DataFrame) -> DataFrame:
-    """(key, state, block, count, lead): training counts of words and word pairs, for every block that holds them.
-
-    ``state`` is the first word of a pair, null for a word. ``lead`` marks one of the rows of a key.
+    Word 0 is the end, which closes each text.
+    """
+    def build(stream: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 33
+        words, texts, ids, held = Numbers({END: 0}), [], [], []
+
+        def written() -> pa.RecordBatch:
+            lengths = [len(t) for t in texts]
+            hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+            row = {"block": number, "doc_ids": ids, "held_out": held, "lengths": lengths, "words": hashes.tobytes(),
+                   "tokens": packed(np.concatenate(texts)), "trained": sum(n for n, h in zip(lengths, held) if not h)}
+            return pa.RecordBatch.from_pylist([row], pa.schema(fields))
+
+        count = 0
+        for batch in stream:
+            for doc_id, is_held, text in zip(*batch.columns):
+                tokens = [*text.as_py().lower().split(), END]
+                texts.append(np.fromiter(map(words.__getitem__, tokens), np.int32, len(tokens)))
+                ids.append(doc_id.as_py())
+                held.append(is_held.as_py())
+                count += len(tokens)
+                if count >= block_tokens:
+                    yield written()
+                    number, count = number + 1, 0
+                    words, texts, ids, held = Numbers({END: 0}), [], [], []
+        if texts:
+            yield written()
+
+    fields = [("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_())),
+              ("lengths", pa.list_(pa.int32())), ("words", pa.binary()), ("tokens", pa.binary()), ("trained", pa.int64())]
+    text = F.coalesce("text", F.lit("")).cast("binary").alias("text")
+    return docs.select(F.col("doc_id").cast("bigint"), is_held_out(F.col("doc_id")).alias("held_out"), text).mapInArrow(
+        build, "block bigint, doc_ids array<bigint>, held_out array<boolean>, lengths array<int>, words binary, tokens binary, trained bigint")
+
+
+class Arcs:
+    """The words and word pairs of a block, by number and by hash."""
+
+    def __init__(self, words: bytes, tokens: bytes):
+        self.words = np.frombuffer(words, np.uint64)
+        self.tokens = unpacked(tokens).astype(np.int64)
+        # each text follows the end of the one before it
+        self.used = np.concatenate(([0], self.tokens[:-1])) * len(self.words) + self.tokens
+        self.pairs = np.unique(self.used)
+        first, second = self.words[self.pairs // len(self.words)], self.words[self.pairs % len(self.words)]
+        hashes = first * np.uint64(0x9E3779B97F4A7C15) + second
+        self.by_hash = {"words": np.argsort(self.words), "pairs": np.argsort(hashes)}
+        self.hashes = {"words": self.words[self.by_hash["words"]], "pairs": hashes[self.by_hash["pairs"]]}
+
+
+def totals(blocks: DataFrame, ranges: int) -> DataFrame:
+    """(block, range, words, pairs, distinct): how often the words and pairs of a block occur in training, over all blocks.
+
+    Both are in order of their hashes, a range at a time. ``distinct`` counts the different words of a range, in one of its rows.
+    """
+    def send(stream: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in stream:
+            for row in batch.to_pylist():
+                arcs = Arcs(row["words"], row["tokens"])
+                trained = ~np.repeat(row["held_out"], row["lengths"])
+                counts = {"words": np.bincount(arcs.tokens[trained], minlength=len(arcs.words)),
+                          "pairs": np.bincount(np.searchsorted(arcs.pairs, arcs.used[trained]), minlength=len(arcs.pairs))}
+                columns = {"range": np.arange(ranges), "block": np.full(ranges, row["block"])}
+                for kind, hashes in arcs.hashes.items():
+                    count = counts[kind][arcs.by_hash[kind]]
+                    cuts = np.searchsorted((hashes >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32), np.arange(ranges + 1))
+                    parts = [slice(a, b) for a, b in zip(cuts, cuts[1:])]
+                    columns[kind] = [packed(np.diff(hashes[p], prepend=np.uint64(0))) for p in parts]
+                    columns[f"{kind}_counts"] = [packed(count[p]) for p in parts]
+                yield pa.RecordBatch.from_pydict(columns)
+
+    def add(rows: pa.Table) -> pa.Table:
+        found = {}
+        for kind in ("words", "pairs"):
+            hashes = [np.cumsum(unpacked(h), dtype=np.uint64) for h in rows.column(kind).to_pylist()]
+            counts = np.concatenate([unpacked(c) for c in rows.column(f"{kind}_counts").to_pylist()])
+            inverse = np.unique(np.concatenate(hashes), return_inverse=True)[1]
+            total = np.bincount(inverse, counts).astype(np.int64)
+            found[kind] = [packed(t) for t in np.split(total[inverse], np.cumsum([len(h) for h in hashes])[:-1])]
+            found.setdefault("distinct", [int((total > 0).sum())] + [0] * (len(rows) - 1))
+        return pa.table({"block": rows.column("block"), "range": rows.column("range"), **found})
+
+    sent = blocks.select("block", "held_out", "lengths", "words", "tokens").mapInArrow(
+        send, "range bigint, block bigint, words binary, words_counts binary, pairs binary, pairs_counts binary")
+    return sent.groupBy("range").applyInArrow(add, "block bigint, range bigint, words binary, pairs binary, distinct bigint")
+
+
+def walk(arcs: Arcs, lengths: np.ndarray, arc_weight: np.ndarray, failure_weight: np.ndarray, word_weight: np.ndarray) -> np.ndarray:
+    """The log10 probability of every text, one token of all texts at a time.
+
+    A text's state is its last word. ``arc_weight`` belongs to ``arcs.pairs``; it is zero for a pair never seen in training.
     """
-    def count(block: pa.Table) -> pa.Table:
-        texts, words = encoded(block.column("text"))
-        size = len(words)
-        held_out = block.column("held_out").to_pylist()
-
-        def pairs(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-            return np.unique(np.concatenate([np.zeros(0, np.int64), *(t[:-1].astype(np.int64) * size + t[1:] for t in parts)]),
-                             return_counts=True)
-
-        every, _ = pairs(texts)
-        trained, times = pairs([t for t, held in zip(texts, held_out) if not held])
-        number = np.zeros(len(every), np.int64)
-        number[np.searchsorted(every, trained)] = times
-        first, second = every // size, every % size
-        # each occurrence of a word is the second of one pair
-        single = np.bincount(second, number, size).astype(np.int64)
-        state = pa.concat_arrays([pa.nulls(size, pa.int64()), pa.array(words[first].view(np.int64))])
-        return pa.table({"key": np.concatenate((words.view(np.int64), pair_keys(words[first], words[second]))), "state": state,
-                         "block": np.full(size + len(every), block.column("block")[0].as_py(), np.int32),
-                         "count": np.concatenate((single, number))})
-
-    same = Window.partitionBy("key")
-    return (blocks.groupBy("block").applyInArrow(count, "key bigint, state bigint, block int, count bigint")
-            .select("key", "state", "block", F.sum("count").over(same).alias("count"), (F.min("block").over(same) == F.col("block")).alias("lead"))
-            .where(F.col("count") >= F.when(F.col("state").isNull(), 1).otherwise(LEAST_PAIRS)))
-
-
-def scored(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    order = np.argsort(-lengths, kind="stable")
+    start, length = (np.cumsum(lengths) - lengths)[order], lengths[order]
+    state, score = np.zeros(len(order), np.int64), np.zeros(len(order))
+    going = len(length) - np.searchsorted(length[::-1], np.arange(length[0]), "right")
+    for step, active in enumerate(going.tolist()):
+        word, last = arcs.tokens[start[:active] + step], state[:active]
+        arc = np.searchsorted(arcs.pairs, last * len(arcs.words) + word)
+        score[:active] += np.log10(arc_weight[arc] + failure_weight[last] * word_weight[word])
+        state[:active] = word
+    return score[np.argsort(order)]
+
+
+def scored(docs: DataFrame, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
     """Scores for every row of ``docs`` (doc_id, text), learned from the rows that are not held out.
 
     A null or empty text is the end alone. Repeated rows count and are scored each time. With no
-    training row every token is unknown. Returns doc_id, held_out, n_tokens, n_known (tokens seen
-    in training), train_tokens, base_score (unigram log10 probability) and score.
+    training row every token is unknown, and an empty table gives none. Returns doc_id, held_out, n_tokens, n_known
+    (tokens seen in training), train_tokens, base_score (unigram log10 probability) and score.
     """
     spark = docs.sparkSession
-    blocks = in_blocks(docs, block_bytes)
-    stored = f"{output_root(spark)}/language-model/{new_run_id()}"
-    counts(blocks).write.parquet(stored)  # compressed, unlike a checkpoint
-    counted = spark.read.parquet(stored)
-    words, pairs = counted.where("state is null"), counted.where("state is not null")
-    total, distinct = words.where("lead").agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-
-    def score(block: pa.Table, known: pa.Table) -> pa.Table:
-        texts, words = encoded(block.column("text"))
-        keys = known.column("key").to_numpy()
-        order = np.argsort(keys)
-        keys = np.append(keys[order], 0)  # the last place stands for all that was not seen
-        count = np.append(known.column("count").to_numpy()[order], 0)
-        taken = np.append(known.column("taken").to_numpy()[order], 0.0)
-
-        def places(wanted: np.ndarray) -> np.ndarray:
-            at = np.searchsorted(keys[:-1], wanted)
-            return np.where(keys[at] == wanted, at, len(keys) - 1)
-
-        at = places(words.view(np.int64))
-        times = count[at]
-        weight = (times + 0.5) / (total + 0.5 * (distinct + 1))
-        left = 1 - taken[at] / np.maximum(times, 1)
-        out = []
-        for text in texts:
-            first, second = text[:-1], text[1:]
-            together = count[places(pair_keys(words[first], words[second]))]
-            share = np.where(together > 0, together - DISCOUNT, 0) / np.maximum(times[first], 1)
-            out.append((len(second), int((times[second] > 0).sum()), float(np.log10(weight[second]).sum()),
-                        float(np.log10(share + left[first] * weight[second]).sum())))
-        columns = [pa.array(c) for c in zip(*out)]
-        return pa.table([block.column("doc_id"), block.column("held_out"), *columns[:2],
-                         pa.array(np.full(len(out), total, np.int64)), *columns[2:]],
-                        names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
-
-    taken = pairs.where("lead").groupBy(F.col("state").alias("key")).agg(F.sum(F.col("count") - F.lit(DISCOUNT)).alias("taken"))
-    dealt = (words.join(taken, "key", "left").select("block", "key", "count", F.coalesce("taken", F.lit(0.0)).alias("taken"))
-             .union(pairs.select("block", "key", "count", F.lit(0.0))))
-    return blocks.groupBy("block").cogroup(dealt.groupBy("block")).applyInArrow(
-        score, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, held_out boolean, n_tokens bigint, n_known bigint, "
-               "train_tokens bigint, base_score double, score double")
+    folder = f"{output_root(spark)}/language-model/{new_run_id()}"
+    in_blocks(docs, block_tokens).write.parquet(f"{folder}/blocks")
+    blocks = spark.read.parquet(f"{folder}/blocks")
+    tokens, trained = blocks.agg(F.sum(F.aggregate("lengths", F.lit(0).cast("bigint"), lambda n, x: n + x)), F.sum("trained")).first()
+    totals(blocks, (tokens or 0) // block_tokens + 1).write.parquet(f"{folder}/totals")
+    counted = spark.read.parquet(f"{folder}/totals")
+    distinct = counted.agg(F.sum("distinct")).first()[0]
+
+    def score(block: pa.Table, counts: pa.Table) -> pa.Table:
+        row, = block.to_pylist()
+        arcs, lengths = Arcs(row["words"], row["tokens"]), np.array(row["lengths"], np.int64)
+        counts = counts.sort_by("range")
+        seen = {}
+        for kind, order in arcs.by_hash.items():
+            seen[kind] = np.zeros(len(order), np.int64)
+            seen[kind][order] = np.concatenate([unpacked(c) for c in counts.column(kind).to_pylist()])
+        weight = (seen["words"] + 0.5) / (trained + 0.5 * (distinct + 1))
+        whole = seen["words"] + failure(seen["words"])
+        last = arcs.pairs // len(arcs.words)
+        starts = np.cumsum(lengths) - lengths
+        return pa.table({
+            "doc_id": pa.array(row["doc_ids"], pa.int64()), "held_out": row["held_out"], "n_tokens": lengths,
+            "n_known": np.add.reduceat((seen["words"] > 0)[arcs.tokens].astype(np.int64), starts),
+            "train_tokens": np.full(len(lengths), trained), "base_score": np.add.reduceat(np.log10(weight)[arcs.tokens], starts),
+            "score": walk(arcs, lengths, seen["pairs"] / whole[last], failure(seen["words"]) / whole, weight)})
+
+    return blocks.drop("trained").groupBy("block").cogroup(counted.drop("distinct").groupBy("block")).applyInArrow(
+        score, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

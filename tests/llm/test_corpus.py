@@ -202,7 +202,7 @@ def test_language_model_counts_and_beats_the_unigram_base(spark):
         for token in [*(text or "").split(), "\n"] if i not in held else []:
             count[token] = count.get(token, 0) + 1
     total, distinct = sum(count.values()), len(count)
-    found = language_model.scored(table, block_bytes=2000).collect()
+    found = language_model.scored(table, block_tokens=500).collect()
     assert len(found) == len(texts)
     for r in found:
         tokens = [*(texts[r["doc_id"]] or "").split(), "\n"]
@@ -213,26 +213,27 @@ def test_language_model_counts_and_beats_the_unigram_base(spark):
     assert language_model.scored(table.where("false")).count() == 0
 
 
-def test_language_model_keeps_rare_pairs_of_a_large_corpus(spark):
-    texts = ["red green blue fish " * 300] * 300 + ["zig zag"] * 2
-    table = spark.createDataFrame([(5 * i, t) for i, t in enumerate(texts)], "doc_id long, text string").repartition(4)
+def test_language_model_scores_by_every_pair(spark):
+    texts = ["red green blue fish " * 300] * 300 + ["zig zag"] * 2 + ["zag zig red", "new word", None] + made_texts(40, 8)
+    rows = [(5 * i, t, 1) for i, t in enumerate(texts)] + [(None, "red zig", 1)] * 3
+    table = spark.createDataFrame(rows, "doc_id long, text string, block int").repartition(4)
     single, pairs = Counter(), Counter()
-    for i, text in enumerate(texts):
-        if zlib.crc32(str(5 * i).encode()) % 5 != 1:
-            words = ["\n", *text.split(), "\n"]
+    for i, text, _ in rows:
+        if i is None or zlib.crc32(str(i).encode()) % 5 != 1:
+            words = ["\n", *(text or "").lower().split(), "\n"]
             single.update(words[1:])
             pairs.update(zip(words, words[1:]))
-    kept = {p: n for p, n in pairs.items() if n >= 2}
-    assert kept["zig", "zag"] == single["zig"] == 2 and sum(single.values()) > 250_000
-    taken = Counter()
-    for (first, _), n in kept.items():
-        taken[first] += n - 0.75
+    assert pairs["zig", "zag"] == 2 and sum(single.values()) > 250_000
     floor = sum(single.values()) + 0.5 * (len(single) + 1)
-    for r in language_model.scored(table, block_bytes=200_000).where("n_tokens < 10").collect():
-        words = ["\n", *texts[r["doc_id"] // 5].split(), "\n"]
-        assert r["score"] == pytest.approx(sum(
-            math.log10((max(kept.get((a, b), 0) - 0.75, 0) + (single[a] - taken[a]) * (single[b] + 0.5) / floor) / single[a])
-            for a, b in zip(words, words[1:])))
+    found = language_model.scored(table, block_tokens=50_000).collect()
+    assert sorted(str(r["doc_id"]) for r in found) == sorted(str(r[0]) for r in rows)
+    for r in found:
+        words = ["\n", *((texts[r["doc_id"] // 5] if r["doc_id"] is not None else "red zig") or "").lower().split(), "\n"]
+        expected = 0
+        for a, b in zip(words, words[1:]):
+            left = 3 * max(single[a], 1) ** 0.8
+            expected += math.log10((pairs[a, b] + left * (single[b] + 0.5) / floor) / (single[a] + left))
+        assert r["score"] == pytest.approx(expected)
 
 
 def test_pages_keep_the_article_only(spark):
