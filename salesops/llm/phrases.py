@@ -36,7 +36,8 @@ TOKENS_AT_ONCE = 5_000_000
 PLACE_BITS = 27  # a bitmap of 16 MB
 BLOCK_BITS = 15  # Spark builds bitmaps in blocks of this many places
 HOT_SHARE = 1000  # a prefix with a thousandth of all words or more is cut; there are at most a thousand
-ROWS_OUT = 100_000
+BUCKETS_OUT = 20
+STRIPES = pa.list_(pa.struct({"lang": pa.string(), "prefix": pa.string(), "following": pa.string(), "counts": pa.list_(pa.int32())}))
 
 
 def phrase_hash(lang: Column, phrase: Column) -> Column:
@@ -65,8 +66,11 @@ class Chunk:
         self.text_langs.append(self.langs[lang])
         self.count += len(words)
 
-    def stripes(self, length: int, bitmap: np.ndarray, hot: np.ndarray, slices: int) -> pa.Table:
-        """One row for each prefix of ``length - 1`` words and slice of its following words."""
+    def stripes(self, length: int, bitmap: np.ndarray, hot: np.ndarray, buckets: int) -> pa.Table:
+        """The stripes of all prefixes of ``length - 1`` words, one row for each bucket.
+
+        A stripe lies in the bucket of its prefix. That of a ``hot`` prefix is cut: each word lies in its own bucket.
+        """
         tokens = np.concatenate(self.texts)
         langs = np.repeat(np.array(self.text_langs, np.int32), [len(t) for t in self.texts])
         hashes = np.array([hash_of(w) for w in self.words], np.uint64)
@@ -91,25 +95,28 @@ class Chunk:
         prefix, at = entries // len(hashes), at[example]
         following = tokens[at + length - 1]
         cut = np.isin(prefix_hash[at].view(np.int64), hot) if length > 1 else True
-        part = np.where(cut, hashes[following] % np.uint64(slices), 0).astype(np.int64)
-        order = np.lexsort((part, prefix))
-        prefix, at, following, part, counts = prefix[order], at[order], following[order], part[order], counts[order]
-        first = np.flatnonzero(np.diff(prefix, prepend=-1) | np.diff(part, prepend=-1))
+        bucket = (np.where(cut, hashes[following], prefix_hash[at]) % np.uint64(buckets)).astype(np.int64)
+        order = np.lexsort((prefix, bucket))
+        prefix, at, following, bucket, counts = prefix[order], at[order], following[order], bucket[order], counts[order]
+        new_bucket = np.diff(bucket, prepend=-1) != 0
+        first = np.flatnonzero(new_bucket | (np.diff(prefix, prepend=-1) != 0))
+        outer = np.flatnonzero(new_bucket[first])
         words = pa.array([b"", *list(self.words)[1:]], pa.binary()).cast(pa.string())
         offsets = pa.array(np.append(first, len(at)), pa.int32())
         parts = [words.take(pa.array(tokens[at[first] + i])) for i in range(length - 1)]
-        return pa.table({
-            "lang": pa.array(list(self.langs), pa.binary()).cast(pa.string()).take(pa.array(langs[at[first]])),
-            "prefix": pc.binary_join_element_wise(*parts, " ") if parts else pa.array([""] * len(first), pa.string()),
-            "slice": part[first],
-            "following": pa.ListArray.from_arrays(offsets, words.take(pa.array(following))),
-            "counts": pa.ListArray.from_arrays(offsets, pa.array(counts, pa.int64()))})
-
-    def totals(self) -> pa.Table:
+        found = pa.StructArray.from_arrays([
+            pa.array(list(self.langs), pa.binary()).cast(pa.string()).take(pa.array(langs[at[first]])),
+            pc.binary_join_element_wise(*parts, " ") if parts else pa.array([""] * len(first), pa.string()),
+            pc.binary_join(pa.ListArray.from_arrays(offsets, words.take(pa.array(following))), " "),
+            pa.ListArray.from_arrays(offsets, pa.array(counts, pa.int32()))], names=["lang", "prefix", "following", "counts"])
+        return pa.table({"bucket": bucket[first[outer]],
+                         "stripes": pa.ListArray.from_arrays(pa.array(np.append(outer, len(first)), pa.int32()), found)})
+
+    def totals(self) -> pa.RecordBatch:
         """Stripes in which the empty word counts all words of a language."""
-        words = np.bincount(self.text_langs, [np.count_nonzero(t) for t in self.texts]).astype(np.int64)
-        return pa.table({"lang": pa.array(list(self.langs), pa.binary()).cast(pa.string()), "prefix": [""] * len(words),
-                         "slice": np.zeros(len(words), np.int64), "following": [[""]] * len(words), "counts": words[:, None].tolist()})
+        words = np.bincount(self.text_langs, [np.count_nonzero(t) for t in self.texts]).astype(int).tolist()
+        found = [{"lang": lang.decode(), "prefix": "", "following": "", "counts": [n]} for lang, n in zip(self.langs, words)]
+        return pa.RecordBatch.from_pydict({"bucket": [0], "stripes": [found]}, pa.schema({"bucket": pa.int64(), "stripes": STRIPES}))
 
 
 def stripes(docs: DataFrame, length: int, frequent: DataFrame | None) -> DataFrame:
@@ -118,7 +125,7 @@ def stripes(docs: DataFrame, length: int, frequent: DataFrame | None) -> DataFra
     ``frequent`` holds those of the phrases one word shorter that count.
     """
     context = docs.sparkSession.sparkContext
-    slices = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bitmap, hot = marked(frequent) if frequent else (b"", [])
     shared = context.broadcast((bitmap, hot))
 
@@ -127,8 +134,8 @@ def stripes(docs: DataFrame, length: int, frequent: DataFrame | None) -> DataFra
 
         def written(chunk: Chunk) -> Iterator[pa.RecordBatch]:
             if length == 1:
-                yield from chunk.totals().to_batches()
-            yield from chunk.stripes(length, bits, cut, slices).to_batches(max_chunksize=ROWS_OUT)
+                yield chunk.totals()
+            yield from chunk.stripes(length, bits, cut, buckets).to_batches(max_chunksize=BUCKETS_OUT)
 
         chunk = Chunk()
         for batch in stream:
@@ -142,11 +149,12 @@ def stripes(docs: DataFrame, length: int, frequent: DataFrame | None) -> DataFra
 
     texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN_LANG)).cast("binary").alias("lang"),
                         F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    built = texts.mapInArrow(build, "lang string, prefix string, slice bigint, following array<string>, counts array<bigint>")
+    built = texts.mapInArrow(
+        build, "bucket bigint, stripes array<struct<lang: string, prefix: string, following: string, counts: array<int>>>")
     # stripes are exchanged whole; the grouping below then needs no further exchange
-    return (built.repartition("lang", "prefix", "slice")
-            .select("lang", "prefix", "slice", F.inline(F.arrays_zip("following", "counts")))
-            .groupBy("lang", "prefix", "slice", "following").agg(F.sum("counts").alias("count")).drop("slice"))
+    return (built.repartition("bucket").select("bucket", F.inline("stripes"))
+            .select("bucket", "lang", "prefix", F.inline(F.arrays_zip(F.split("following", " ").alias("following"), "counts")))
+            .groupBy("bucket", "lang", "prefix", "following").agg(F.sum("counts").alias("count")).drop("bucket"))
 
 
 def marked(frequent: DataFrame) -> tuple[bytes, list[int]]:
