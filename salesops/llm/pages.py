@@ -91,6 +91,27 @@ LABELLED = """
   4 1.0   6 0.5   5 0.0  0 1  0
   5 0.0   4 1.0   0 0.0  0 1  0
   4 0.0   2 1.0   3 1.0  0 1  0
+  3 0.0   1 1.0   3 0.0  0 2  1
+  6 0.0   1 1.0   1 0.0  0 2  1
+  6 0.0   6 0.0   1 0.0  0 2  1
+  1 0.0   6 0.0   4 0.0  0 2  1
+  4 0.0   2 1.0   0 0.0  0 2  1
+  5 0.0   5 0.0   2 1.0  0 2  1
+  2 0.0  30 0.0   1 1.0  0 2  1
+  5 0.0   2 1.0  90 0.0  0 2  1
+  8 0.0   3 1.0  14 0.0  0 2  1
+  4 0.0   0 0.0   9 0.0  0 2  1
+ 11 0.0   0 0.0   0 0.0  0 2  1
+  6 0.0   4 1.0  14 0.0  0 1  1
+  4 0.0   2 1.0  13 0.0  0 1  1
+  7 0.0   0 0.0  16 0.0  0 1  1
+  7 0.0   3 1.0  16 0.0  0 1  1
+ 16 0.0   7 0.0  12 0.0  0 1  1
+ 12 0.0  16 0.0  10 0.0  0 1  1
+ 10 0.0  12 0.0  19 0.1  0 1  1
+ 19 0.1  10 0.0   9 0.0  0 1  1
+  9 0.0  19 0.1   0 0.0  0 1  1
+ 14 0.0  11 0.0   3 1.0  0 1  1
  28 0.9   4 1.0  19 0.8  0 1  0
  19 0.8  28 0.9   5 0.0  0 1  0
  40 0.0   3 1.0  20 0.0  1 1  0
@@ -106,14 +127,20 @@ UNREAD = frozenset("noscript template svg math object canvas select audio video"
 NEXT_ENDS = {"li": (("li",), ("ul", "ol", "menu", "dir", "table")), "tr": (("tr",), ("table",))}
 NEXT_ENDS |= dict.fromkeys(("dt", "dd"), (("dt", "dd"), ("dl", "table"))) | dict.fromkeys(("td", "th"), (("td", "th"), ("tr", "table")))
 FURNITURE_TAGS = frozenset("nav footer aside form menu dialog button fieldset".split())
+# A name is a furniture word, or one made up with it in a usual way (site-footer, share-buttons). Other names that hold such
+# a word (category-social, has-sidebar) say what a text is about or how a page is laid out.
 FURNITURE_NAMES = re.compile(
-    r"(?<![a-z])(?:ads?|advert[a-z]*|adsense|banner|breadcrumbs?|comments?|commentlist|consent|contentinfo|cookies?|copyright|"
-    r"disqus|footer|header|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|paywall|popup|promo[a-z]*|related|"
-    r"replies|respond|search|share|sharing|sidebar|signup|social|sponsor[a-z]*|subscribe|toolbar|widget[a-z]*)(?![a-z])", re.I)
-LAYOUT_NAMES = re.compile(r"(?<![a-z])(?:has|have|with|without|no|layout)(?![a-z])", re.I)  # has-sidebar: not the sidebar itself
+    r"(?:(?:site|main|page|top|bottom|left|right|primary|secondary|mobile|sticky|post|cookie|social|google)[-_]?)?"
+    r"(?:ads?|advert|advertisement|adsense|banner|breadcrumbs?|consent|contentinfo|cookies?|copyright|footer|menu|modal|nav|navbar|navigation|"
+    r"newsletter|notices?|paywall|popup|promo|promotion|related|search|share|sharing|sidebar|signup|social|sponsor|sponsored|subscribe|toolbar|widget)"
+    r"(?:[-_]?(?:area|bar|block|box|buttons?|container|form|icons|items|links|list|posts|section|slot|unit|widget|wrap|wrapper))?", re.I)
+HEADER_NAMES = re.compile(r"(?:site|main|page|top)?[-_]?(?:header|masthead)", re.I)  # in an article, this is its own
+UNNAMED = frozenset("html body main h1 h2 h3 h4 h5 h6".split())  # never furniture, whatever their names
+COMMENT_NAMES = re.compile(r"(?:post|user|reader)?[-_]?(?:comments?|disqus|replies|respond)[-_]?(?:area|body|form|list|section|thread|wrapper)?", re.I)
 ARTICLE_NAMES = re.compile(r"(?<![a-z])(?:articlebody|main)(?![a-z])", re.I)
 NAMING = re.compile(r"""\b(?:class|id|role|itemprop|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
-HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s"'=/>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
+NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*(?:"|\Z)|'[^']*(?:'|\Z)|[^"'>])*+)(?:>|\Z)""", re.S)
 
 UNREAD_TAG = re.compile(rf"""<!--.*?(?:-->|\Z)|<script\b.*?(?:</script|\Z)|<(/?)({"|".join(sorted(UNREAD))})(?=[\s/>])"""
@@ -138,16 +165,23 @@ def is_empty(name: str, attributes: str) -> bool:
     return name in ("svg", "math") and attributes.endswith("/")
 
 
-def furniture_named(names: str) -> int:
-    """2 if a name is a furniture word, 1 if one is made up with such a word (nav-wrapper), 0 otherwise."""
-    found = [name for name in names.replace('"', " ").replace("'", " ").split() if FURNITURE_NAMES.search(name) and not LAYOUT_NAMES.search(name)]
-    return 2 if any(FURNITURE_NAMES.fullmatch(name) for name in found) else int(bool(found))
+def is_hidden(attributes: str) -> bool:
+    """Whether an element has the attribute ``hidden`` or a style that keeps it from being shown."""
+    return any(name.lower() == "hidden" or name.lower() == "style" and NOT_SHOWN.search(value) for name, value in ATTRIBUTE.findall(attributes))
+
+
+def furniture_named(names: str, in_article: bool) -> int:
+    """2 if names say that an element holds comments, 1 if they name other furniture, 0 otherwise."""
+    found = names.replace('"', " ").replace("'", " ").split()
+    if any(map(COMMENT_NAMES.fullmatch, found)):
+        return 2
+    return int(any(map(FURNITURE_NAMES.fullmatch, found)) or not in_article and any(map(HEADER_NAMES.fullmatch, found)))
 
 
 def blocks(page: str) -> Iterator[tuple[str, int, int, int, int]]:
     """(text, words, words in links, furniture, inside an article) for every text block of a page in order.
 
-    Furniture is 2 for certain, and 1 if only the made-up name of an element around the article says so.
+    Furniture is 2 for certain, and 1 if only the name of an element around the article says so.
     """
     stack: list[tuple[str, int, bool]] = []  # tag, furniture, article
     places: dict[str, list[int]] = defaultdict(list)  # where each tag is in the stack
@@ -218,12 +252,16 @@ def blocks(page: str) -> Iterator[tuple[str, int, int, int, int]]:
                     close(depth)
         furniture, article = stack[-1][1:] if stack else (0, False)
         named = " ".join(NAMING.findall(tag[3])) if "=" in tag[3] else ""
-        outside = not article
-        article = article or name in ("article", "main") or bool(named and ARTICLE_NAMES.search(named))
-        if name not in ("html", "body", "main"):
-            certain = name in FURNITURE_TAGS or name == "header" and not article or bool(tag[3] and HIDDEN.search(tag[3]))
-            own = 2 if certain else furniture_named(named)
-            furniture = max(furniture, own if outside and not article else 2 * bool(own))
+        starts_article = name in ("article", "main") or bool(named and ARTICLE_NAMES.search(named))
+        if name in FURNITURE_TAGS or name == "header" and not article or tag[3] and is_hidden(tag[3]):
+            furniture = 2
+        elif named and name not in UNNAMED:
+            own = furniture_named(named, article)
+            if article:
+                furniture = max(furniture, 2 * bool(own))
+            elif not starts_article or own == 2:
+                furniture = max(furniture, own)
+        article = article or starts_article
         places[name].append(len(stack))
         stack.append((name, furniture, article))
     if block := ended():
@@ -232,7 +270,7 @@ def blocks(page: str) -> Iterator[tuple[str, int, int, int, int]]:
 
 def described(found: list[tuple[str, int, int, int, int]]) -> list[tuple[float, ...]]:
     """FEATURES of every block of a page."""
-    has_article = any(b[4] for b in found)
+    has_article = any(b[4] and b[3] < 2 for b in found)
     # an element around the only article is its layout, whatever it is called
     least = 1 if any(b[4] and not b[3] for b in found) or not has_article else 2
     sizes = [(0, 0.0), *((b[1], b[2] / b[1]) for b in found), (0, 0.0)]

@@ -236,6 +236,27 @@ def test_language_model_scores_by_every_pair(spark):
         assert r["score"] == pytest.approx(expected)
 
 
+SENTENCE = "The old harbour lies behind the hills and its boats come home late. "
+
+
+@pytest.mark.parametrize("start, end", [
+    ('<article class="post hentry category-social tag-search-engines"><div class="entry-header"><h1>HEAD</h1></div>', "</article>"),
+    ('<div class="layout has-sidebar sidebar"><article><header class="page-header"><h1 class="banner">HEAD</h1></header>', "</article></div>"),
+    ('<article><h1>HEAD</h1><section id="privacy-notice-explained">', "</section></article>"),
+    ('<main><div class="post social-post"><h1>HEAD</h1>', "</div></main>"),
+    ('<div class="text"><h1>HEAD</h1>', "</div>"),
+    ('<article class="widget"><h1>HEAD</h1>', "</article>")])
+def test_pages_keep_articles_whatever_they_are_called(start, end):
+    head = "A quiet bay and its boats"
+    paragraphs = [SENTENCE * n for n in (1, 1, 2, 1)]  # of 13 and 26 words
+    body = "".join(f'<p title="a hidden bay">{p}</p>' for p in paragraphs)
+    page = f"""<html><body class="search"><nav><ul><li><a href="/">Home</a><li><a href="/n">News</a></ul></nav>
+<div class="site-header"><a href="/">The daily page</a></div>{start.replace("HEAD", head)}{body}
+<div class="share-buttons"><p>Share this with all of your friends today</p></div><p hidden>{SENTENCE}</p><p style="display: none">{SENTENCE}</p>{end}
+<div id="comments"><article class="comment-body"><p>{SENTENCE * 3}</p></article></div><div class="site-footer"><p>Copyright 2020</p></div></body></html>"""
+    assert pages.main_text(page, pages.trained_tree()) == "\n".join([head, *(p.strip() for p in paragraphs)])
+
+
 def test_pages_keep_the_article_only(spark):
     page = """<!doctype html><html><head><title>No</title><script>var a="<p>no</p>";</script></head><body>
       <header><a href=/>Home</a></header><nav><ul><li><a href=/a>One</a></li></ul></nav><!-- <p>no</p> -->
