@@ -118,14 +118,14 @@ def hour_of(time: str) -> Column:
 
 
 def prices_in_force(asked: DataFrame, price_changes: DataFrame) -> DataFrame:
-    """``request_id`` with the last price set for ``product_id`` up to ``at``; NULL when none was set by then.
+    """``request_id`` with the last price set for ``product_id`` up to ``at``; NULL when none was set by then or ``at`` is NULL.
 
     Both sides are laid out per product and hour. Inside an hour a running last
     value finds the price; the price an hour starts with comes from a second
     running value over one row per hour. No window therefore holds more than one
     product's hour or one product's list of hours, however popular the product.
     """
-    changes = price_changes.filter(F.col("new_price") > 0).select(
+    changes = price_changes.filter((F.col("new_price") > 0) & F.col("changed_at").isNotNull()).select(
         "product_id", F.col("changed_at").alias("at"), F.lit(0).alias("kind"), F.col("change_id").alias("id"), "new_price")
     events = changes.unionByName(asked.select(
         "product_id", "at", F.lit(1).alias("kind"), F.col("request_id").alias("id"),
@@ -137,7 +137,7 @@ def prices_in_force(asked: DataFrame, price_changes: DataFrame) -> DataFrame:
     within = Window.partitionBy("product_id", "hour").orderBy("at", "kind", "id")
     starts = hours.select("product_id", "hour", last.over(earlier).alias("start_price"))
     priced = events.withColumn("price", last.over(within)).filter(F.col("kind") == 1)
-    return priced.join(starts, ["product_id", "hour"]).select(
+    return priced.join(starts, ["product_id", "hour"], "left").select(
         F.col("id").alias("request_id"), F.coalesce("price", "start_price").alias("price"))
 
 

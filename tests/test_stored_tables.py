@@ -6,13 +6,13 @@ from decimal import Decimal as D
 import pytest
 
 from salesops import model
-from salesops.plans import catalog, curation, customers, orders
+from salesops.plans import catalog, curation, customers, orders, upkeep
 from salesops.session import output_root
 from salesops.sources.sinks import read_latest
 from salesops.sources.tables import SchemaMismatch
 from salesops.streaming import lines, phones
 from salesops.streaming.sources import job_folder
-from tests.small_tables import write_tables
+from tests.small_tables import LINES, write_tables
 
 AT = dt.datetime(2025, 1, 1)
 
@@ -78,3 +78,38 @@ def test_merged_value_labels_and_july_orders(spark):
     assert len(found) == 6
     # July orders are 1, 3 and 5; buyers 2 and 1 of orders 1 and 5 live in France
     assert [r["order_id"] for r in orders.july_orders_except_country(spark, folder).collect()] == [3]
+
+
+@pytest.fixture
+def no_broadcast(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_summary_over_bucketed_tables_exchanges_nothing(spark, no_broadcast):
+    again = [*LINES, LINES[0], LINES[5]]  # two lines were loaded twice
+    folder = write_tables(spark, order_lines=again)
+    expected = sorted(map(str, orders.order_summary(spark, folder).collect()))
+    for _ in range(2):  # a second load replaces the tables
+        found = curation.order_summary_from_buckets(spark, folder)
+        assert sorted(map(str, found.collect())) == expected
+        assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    curation.load_curated(spark, folder, f"{output_root(spark)}/curated-buckets")
+    assert spark.table("curated_order_lines").count() == len(LINES)
+    lasting = orders.summary(spark.table("curated_purchase_orders"), spark.table("curated_order_lines"))
+    assert "Exchange" not in lasting._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(str, lasting.collect())) == expected
+
+
+def test_one_share_too_large_for_its_column_is_null(spark):
+    placed = [(1, AT, "A", 1, D("20000.00")), (2, AT, "B", 1, D("-19999.99")), (3, AT, "C", 2, D("5.00"))]
+    found = {r["order_id"]: r["share_pct"] for r in orders.order_share_of_buyer_spend(spark, write_tables(spark, purchase_orders=placed)).collect()}
+    assert found == {1: None, 2: None, 3: D("100.00")}
+
+
+def test_missing_times_leave_the_list_price(spark):
+    folder = write_tables(spark, line_requests=[(1, 3, 1, D("9.00"), 1, None), (2, 3, 1, D("9.00"), 1, AT), (3, 3, 2, D("9.00"), 1, AT)],
+                          price_changes=[(1, 1, D("7.00"), None), (2, 2, D("8.00"), AT)])
+    found = {r["request_id"]: r["list_price"] for r in upkeep.line_request_price_check(spark, folder).collect()}
+    assert found == {1: D("10.00"), 2: D("10.00"), 3: D("8.00")}

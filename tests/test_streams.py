@@ -9,9 +9,9 @@ from decimal import Decimal as D
 
 from salesops import model
 from salesops.plans.changes import decide_line_requests
-from salesops.streaming.lines import order_summary_for_requests, run_capped_inserts, run_total_upkeep
+from salesops.streaming.lines import run_capped_inserts, touched_totals
 from salesops.streaming.phones import run_phone_validation
-from tests.small_tables import write_tables
+from tests.small_tables import LINES, ORDERS, write_tables
 
 
 def _drop(spark, folder, name, rows, part):
@@ -51,14 +51,12 @@ def _requests():
 
 def _capped(spark, split):
     base = write_tables(spark)
-    orders, lines = (spark.read.parquet(f"{base}/{t}.parquet") for t in ("purchase_orders", "order_lines"))
-    summary = order_summary_for_requests(orders, lines)
     src, out = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="out-")
     reqs = _requests()
     for i in range(0, len(reqs), split):
         _drop(spark, src, "line_requests", reqs[i:i + split], i)
-    got = run_capped_inserts(spark, src, summary, 100, out + "/sink", out + "/ck", files_per_batch=1)
-    totals = run_total_upkeep(spark, src, summary, out + "/totals", out + "/ck2", files_per_batch=1)
+    got = run_capped_inserts(spark, src, base, out + "/sink", out + "/ck", files_per_batch=1)
+    totals = touched_totals(spark.read.parquet(f"{base}/order_lines.parquet"), got)
     return ({r.request_id: (r.status, r.reason) for r in got.collect()},
             {r.order_id: (r.line_count, r.total_amount) for r in totals.collect()})
 
@@ -82,26 +80,52 @@ def test_stream_agrees_with_batch_rule_when_no_order_overflows(spark):
     kept = [r for r in _requests() if r[0] in (1, 3, 4, 5)]
     batch = {r.request_id: r.status for r in
              decide_line_requests(orders, lines, spark.createDataFrame(kept, model.schema("line_requests"))).collect()}
-    summary = order_summary_for_requests(orders, lines)
     src, out = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="out-")
     for i, row in enumerate(kept):
         _drop(spark, src, "line_requests", [row], i)
     stream = {r.request_id: r.status for r in
-              run_capped_inserts(spark, src, summary, 100, out + "/sink", out + "/ck", files_per_batch=1).collect()}
+              run_capped_inserts(spark, src, base, out + "/sink", out + "/ck", files_per_batch=1).collect()}
     assert stream == batch == {1: "accepted", 3: "accepted", 4: "rejected", 5: "accepted"}
 
 
 def test_capped_stream_restart_continues_counts(spark):
     whole, _ = _capped(spark, 9)
     base = write_tables(spark)
-    orders, lines = (spark.read.parquet(f"{base}/{t}.parquet") for t in ("purchase_orders", "order_lines"))
-    summary = order_summary_for_requests(orders, lines)
     src, out = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="out-")
     reqs = _requests()
     _drop(spark, src, "line_requests", reqs[:4], 0)
-    first = run_capped_inserts(spark, src, summary, 100, out + "/sink", out + "/ck")
+    first = run_capped_inserts(spark, src, base, out + "/sink", out + "/ck")
     assert first.count() == 4
     _drop(spark, src, "line_requests", reqs[4:] + reqs[:1], 1)  # request 1 arrives again as a copy
-    got = run_capped_inserts(spark, src, summary, 100, out + "/sink", out + "/ck")
+    got = run_capped_inserts(spark, src, base, out + "/sink", out + "/ck")
     assert got.count() == len(reqs)
     assert {r.request_id: (r.status, r.reason) for r in got.collect()} == whole
+
+
+def test_capped_stream_sees_new_orders_and_its_own_lines_once(spark):
+    at = dt.datetime(2025, 2, 1)
+    src, out, before = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="out-"), write_tables(spark)
+    _drop(spark, src, "line_requests", [(1, 4, 1, D("2.00"), 1, at), (2, 50, 1, D("2.00"), 1, at), (3, None, 1, None, 1, at)], 0)
+    first = run_capped_inserts(spark, src, before, out + "/sink", out + "/ck").collect()
+    assert {r.request_id: r.reason for r in first} == {1: None, 2: "unknown order", 3: "unknown order"}
+    added = [(r.line_id, r.order_id, r.product_id, r.unit_price, r.quantity) for r in first if r.line_id]
+    # meanwhile the accepted line was loaded and order 50 was placed
+    after = write_tables(spark, purchase_orders=[*ORDERS, (50, at, "A50", 1, None)], order_lines=[*LINES, *added])
+    _drop(spark, src, "line_requests", [(i, order, 2, D("1.00"), 1, at) for i, order in enumerate([4, 4, 4, 4, 50], 10)], 1)
+    second = run_capped_inserts(spark, src, after, out + "/sink", out + "/ck")
+    found = {r.request_id: r.reason for r in second.collect()}
+    # order 4 had one line and got one from the stream, so three more fit
+    assert found == {1: None, 2: "unknown order", 3: "unknown order", 10: None, 11: None, 12: None, 13: "line limit", 14: None}
+    line_ids = [r.line_id for r in second.collect() if r.line_id]
+    assert sorted(line_ids) == list(range(10, 15))
+    plan = second._jdf.queryExecution().toString()
+    assert "Python" not in plan and "Pandas" not in plan
+
+
+def test_replayed_batch_changes_nothing(spark):
+    src, out, base = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="out-"), write_tables(spark)
+    _drop(spark, src, "line_requests", _requests(), 0)
+    first = run_capped_inserts(spark, src, base, out + "/sink", out + "/ck")
+    # a stop before the batch was recorded: with a fresh checkpoint the same batch number runs again
+    again = run_capped_inserts(spark, src, base, out + "/sink", out + "/ck-lost")
+    assert sorted(map(str, again.collect())) == sorted(map(str, first.collect()))
