@@ -32,11 +32,11 @@ BEST = 2000
 UNKNOWN_LANG = "und"
 BREAK = b"\xff"  # no byte of UTF-8, so never a word
 BREAKS = bytes.maketrans(b".,;:!?\x0b\x0c\r", b"\n" * 9)
-TOKENS_AT_ONCE = 5_000_000
+TOKENS_AT_ONCE = 2_000_000
 PLACE_BITS = 27  # a bitmap of 16 MB
 BLOCK_BITS = 15  # Spark builds bitmaps in blocks of this many places
 HOT_SHARE = 1000  # a prefix with a thousandth of all words or more is cut; there are at most a thousand
-BUCKETS_OUT = 20
+BUCKETS_OUT = 5
 STRIPES = pa.list_(pa.struct({"lang": pa.string(), "prefix": pa.string(), "following": pa.string(), "counts": pa.list_(pa.int32())}))
 
 
