@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesops.functions.text import country_key, first_available, full_name, replace_all_ci, replace_first_ci
+from salesops.functions.text import WHITE_SPACE, country_key, first_available, full_name, replace_all_ci, replace_first_ci
 from salesops.operators.ranking import nth_group, top_k
 from salesops.plans.common import inputs, lines
 from salesops.session import output_root
@@ -326,3 +326,54 @@ SELECT lower(trim(country)) AS country, lower(trim(city)) AS city FROM buyers WH
 INTERSECT
 SELECT lower(trim(country)), lower(trim(city)) FROM providers WHERE country IS NOT NULL AND city IS NOT NULL
 """
+
+
+# What a unit of a package's contents measures, and how many billionths of a gram or millilitre it holds.
+UNITS = {"g": ("kg", 1_000_000_000), "kg": ("kg", 1_000_000_000_000), "oz": ("kg", 28_349_523_125), "ml": ("litre", 1_000_000_000)}
+CONTENTS = "(?i)^([0-9]{1,6})(?: - ([0-9]{1,6}))? (g|kg|oz|ml)(?: |$)"
+
+
+def prices_per_measure(goods: DataFrame) -> DataFrame:
+    """Price per kilogram or litre of every product whose package begins with its contents, such as '12 - 250 g pkgs.'.
+
+    ``lowest_price`` is the lowest among equally named products of the same measure. Prices are exact before they
+    are rounded to cents, halves away from zero.
+    """
+    def part(number: int) -> Column:
+        return F.regexp_extract(F.btrim("package", F.lit(WHITE_SPACE)), CONTENTS, number)
+
+    whole = "decimal(38,0)"
+    unit = F.lower(part(3))
+    packs = F.when(part(2) == "", F.lit(1)).otherwise(F.try_to_number(part(2), F.lit("999999"))).cast("bigint")
+    stated = goods.where(F.col("unit_price").isNotNull() & (unit != "")).select(
+        "product_id", "provider_id", country_key("product_name").alias("name"),
+        F.create_map(*[F.lit(x) for u, (m, _) in UNITS.items() for x in (u, m)])[unit].alias("measure"),
+        (F.try_to_number(part(1), F.lit("999999")).cast("bigint") * packs).alias("amount"),
+        F.create_map(*[F.lit(x) for u, (_, size) in UNITS.items() for x in (u, size)])[unit].alias("size"),
+        (F.abs("unit_price") * 100).cast(whole).alias("cents"), F.signum("unit_price").cast("int").alias("sign"))
+    # a price in cents for 1000 g is cents * 10^12 / (amount * size); adding half the divisor rounds it
+    divisor = F.col("amount").cast(whole) * F.col("size")
+    priced = (stated.where("amount > 0").withColumn("divisor", divisor.cast(whole))
+              .withColumn("per_measure", F.expr("(2000000000000 * cents + divisor) div (2 * divisor)"))
+              .withColumn("price", (F.col("per_measure") * F.col("sign") * F.lit(Decimal("0.01"))).cast("decimal(20,2)")))
+    lowest = priced.groupBy("measure", "name").agg(F.min("price").alias("lowest_price"))
+    return priced.join(lowest, ["measure", "name"]).select("product_id", "provider_id", "measure", "price", "lowest_price")
+
+
+def goods_price_per_measure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare what equally named products cost per kilogram or litre, worked out from the package text."""
+    return prices_per_measure(*inputs(spark, data_dir, "goods"))
+
+
+GOODS_PRICE_PER_MEASURE_SQL = """
+WITH p AS (SELECT *, regexp_extract(lower(trim(package)), '^([0-9]{1,6})(?: - ([0-9]{1,6}))? (g|kg|oz|ml)(?: |$)', ['n', 'm', 'unit']) AS c
+           FROM goods WHERE unit_price IS NOT NULL),
+q AS (SELECT *, CAST(c.n AS HUGEINT) * CAST(CASE WHEN c.m = '' THEN '1' ELSE c.m END AS HUGEINT)
+                * CASE c.unit WHEN 'kg' THEN 1000000000000 WHEN 'oz' THEN 28349523125 ELSE 1000000000 END AS held
+      FROM p WHERE c.unit <> ''),
+r AS (SELECT product_id, provider_id, CASE c.unit WHEN 'ml' THEN 'litre' ELSE 'kg' END AS measure, lower(trim(product_name)) AS name,
+             CAST(sign(unit_price) * ((2000000000000 * CAST(abs(unit_price) * 100 AS HUGEINT) + held) // (2 * held)) AS DECIMAL(20,0)) AS cents
+      FROM q WHERE held > 0)
+SELECT product_id, provider_id, measure, CAST(cents * 0.01 AS DECIMAL(20,2)) AS price,
+       CAST(MIN(cents) OVER (PARTITION BY measure, name) * 0.01 AS DECIMAL(20,2)) AS lowest_price FROM r
+"""

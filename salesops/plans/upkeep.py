@@ -11,6 +11,8 @@ from salesops.model import HOUSE_BUYER_ID
 from salesops.operators.changes import latest_per_key
 from salesops.plans.changes import BUYER_COLUMNS, LINE_COLUMNS, ORDER_COLUMNS, JobRun, orders_with_totals
 from salesops.plans.common import inputs, lines
+from salesops.session import output_root
+from salesops.sources.sinks import publish_named
 from salesops.sources.tables import rows_once
 
 
@@ -70,6 +72,52 @@ FROM purchase_orders o JOIN t USING (order_id) LEFT JOIN fresh f USING (order_id
 """
 
 
+# --- history of order lines ---------------------------------------------------------------------------
+
+def line_versions(order_lines: DataFrame, line_changes: DataFrame) -> DataFrame:
+    """Every state each order line was in, with the time it held.
+
+    A line's states are its stored row, from the beginning, and the deciding change of every moment. States equal
+    to the one before add nothing, and a deletion only ends the state before it.
+    """
+    columns = LINE_COLUMNS[1:]
+    stored = lines(order_lines, *LINE_COLUMNS).select(
+        "line_id", F.lit(None).cast("timestamp_ntz").alias("valid_from"), F.struct(*columns).alias("state"))
+    changed = (line_changes.withColumn("state", F.when(~F.col("is_deleted"), F.struct(*columns)))
+               .groupBy("line_id", F.col("changed_at").alias("valid_from")).agg(F.max_by("state", "change_id").alias("state")))
+    by_time = Window.partitionBy("line_id").orderBy(F.asc_nulls_first("valid_from"))
+    turns = (stored.unionByName(changed).withColumn("before", F.lag("state").over(by_time))
+             .filter(~F.col("state").eqNullSafe(F.col("before"))).withColumn("valid_to", F.lead("valid_from").over(by_time)))
+    return turns.filter(F.col("state").isNotNull()).select(
+        "line_id", F.row_number().over(by_time).cast("bigint").alias("version"), "valid_from", "valid_to", "state.*")
+
+
+def order_line_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep every version of every order line with the time it was valid, as the table ``order_line_history``.
+
+    The lines as of a moment are the versions with ``valid_from`` null or not after it and ``valid_to`` null or after it.
+    """
+    history = line_versions(*inputs(spark, data_dir, "order_lines", "line_changes"))
+    return publish_named(history, output_root(spark), "order_line_history")
+
+
+ORDER_LINE_HISTORY_SQL = """
+WITH e AS (
+  SELECT DISTINCT line_id, CAST(NULL AS TIMESTAMP) AS valid_from, false AS gone, order_id, product_id, unit_price, quantity
+  FROM order_lines
+  UNION ALL
+  SELECT line_id, changed_at, is_deleted, order_id, product_id, unit_price, quantity FROM line_changes
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY line_id, changed_at ORDER BY change_id DESC) = 1),
+s AS (SELECT line_id, valid_from, CASE WHEN NOT gone THEN {'o': order_id, 'p': product_id, 'u': unit_price, 'q': quantity} END AS state FROM e),
+t AS (SELECT * FROM s
+      QUALIFY state IS DISTINCT FROM LAG(state) OVER (PARTITION BY line_id ORDER BY valid_from NULLS FIRST)),
+v AS (SELECT *, LEAD(valid_from) OVER (PARTITION BY line_id ORDER BY valid_from NULLS FIRST) AS valid_to FROM t)
+SELECT line_id, ROW_NUMBER() OVER (PARTITION BY line_id ORDER BY valid_from NULLS FIRST) AS version, valid_from, valid_to,
+       state.o AS order_id, state.p AS product_id, state.u AS unit_price, state.q AS quantity
+FROM v WHERE state IS NOT NULL
+"""
+
+
 # --- buyers registered more than once -----------------------------------------------------------------
 
 def repeated_buyers(buyers: DataFrame) -> DataFrame:
