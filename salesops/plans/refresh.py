@@ -1,71 +1,95 @@
 """Incremental upkeep of the order detail and summary views as order lines change.
 
-Each run keeps a copy of the tables its views were made from. The next run
-compares them with the current tables, recomputes the orders that a change
-touches and keeps the other orders' rows.
+Orders are dealt into buckets. A bucket's checksum covers everything that the views show of its orders: the
+orders, their lines and the names of the products on them. A refresh compares checksums before any row, makes
+the views anew for the buckets whose checksum changed, and leaves the stored rows of all others where they are.
 """
 
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesops.operators.changes import change_set
 from salesops.plans.changes import LINE_COLUMNS
-from salesops.plans.common import inputs, lines
+from salesops.plans.common import inputs
 from salesops.plans.orders import line_detail, summary
 from salesops.session import new_run_id, output_root
-from salesops.sources.sinks import publish, register, versions
+from salesops.sources.sinks import publish, read_latest
 
+STATE = "bucket int, buckets int, row_count long, checksum decimal(38,0), run string"
 
-def touched_orders(before: dict[str, DataFrame], now: dict[str, DataFrame]) -> DataFrame:
-    """Ids of orders whose rows in the views may differ between two states of the tables.
 
-    Both states hold ``lines`` (each line once), ``orders`` and ``goods``. An order is touched when it
-    changed itself, when a line was added to it, removed from it or altered, and when one of its
-    lines names a product that changed.
+def bucket_of(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int")
+
+
+def row_hash(*columns: str) -> Column:
+    """64-bit hash of a row. Spark's hash passes over nulls, so their places are hashed too."""
+    return F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
+
+
+def bucket_checksums(orders: DataFrame, order_lines: DataFrame, goods: DataFrame, buckets: int) -> DataFrame:
+    """(bucket, row_count, checksum) of the rows that the views are made from.
+
+    A checksum is the sum of its rows' hashes, so their order doesn't matter and tasks add up before anything is
+    exchanged: one small row per task and bucket. Lines loaded twice count twice, which at worst remakes a bucket.
     """
-    changed_lines = change_set(before["lines"], now["lines"], "line_id", LINE_COLUMNS[1:])
-    by_line = changed_lines.select(F.explode(F.array("old_order_id", "new_order_id")).alias("order_id"))
-    by_order = change_set(before["orders"], now["orders"], "order_id", ["order_number", "order_date"])
-    products = change_set(before["goods"], now["goods"], "product_id", ["product_name", "package"])
-    by_product = now["lines"].join(products, "product_id", "left_semi")
-    return (by_line.unionByName(by_order.select("order_id")).unionByName(by_product.select("order_id"))
-            .filter(F.col("order_id").isNotNull()).distinct())
+    named = goods.select("product_id", row_hash("product_name", "package").alias("product"))
+    parts = [orders.select("order_id", row_hash("order_id", "order_number", "order_date").alias("hash")),
+             order_lines.join(named, "product_id", "left").select("order_id", row_hash(*LINE_COLUMNS, "product").alias("hash"))]
+    return parts[0].union(parts[1]).groupBy(bucket_of(buckets).alias("bucket")).agg(
+        F.count(F.lit(1)).alias("row_count"), F.sum(F.col("hash").cast("decimal(20,0)")).cast("decimal(38,0)").alias("checksum"))
+
 
+def stored_view(spark: SparkSession, folder: str, schema: str, runs: dict[str, list[int]]) -> DataFrame:
+    """A view's rows, each bucket from the run that made it last; other folders are not read."""
+    if not runs:
+        return spark.createDataFrame([], schema)
+    kept = reduce(lambda a, b: a | b, [(F.col("run") == run) & F.col("bucket").isin(made) for run, made in runs.items()])
+    return (spark.read.schema(f"{schema}, run string, bucket int").option("basePath", folder)
+            .parquet(*[f"{folder}/run={run}" for run in runs]).where(kept).drop("run", "bucket"))
 
-def refresh_views(now: dict[str, DataFrame], touched: DataFrame, detail: DataFrame,
-                  summary_view: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The detail and summary views with the rows of ``touched`` orders made anew from the current tables."""
-    orders, changed = (now[name].join(touched, "order_id", "left_semi") for name in ("orders", "lines"))
-    fresh = line_detail(orders, changed, now["goods"]), summary(orders, changed)
-    return tuple(new.unionByName(old.join(touched, "order_id", "left_anti")) for new, old in zip(fresh, (detail, summary_view)))
+
+def refresh(spark: SparkSession, data_dir: str, root: str, buckets: int | None = None) -> dict[str, DataFrame]:
+    """Bring the views ``detail`` and ``summary`` under ``root`` up to date with the tables, and return them.
+
+    The list of buckets is written last and names the run that holds each, so readers see both views before a
+    refresh or both after it; a stopped refresh is simply done again. The first refresh sets the number of buckets.
+    """
+    orders, order_lines, goods = inputs(spark, data_dir, "purchase_orders", "order_lines", "goods")
+    stored = read_latest(spark, root, "state")
+    before = {row["bucket"]: row for row in stored.collect()} if stored else {}
+    buckets = next((row["buckets"] for row in before.values()), buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
+    now = {row["bucket"]: row for row in bucket_checksums(orders, order_lines, goods, buckets).collect()}
+    changed = [b for b, row in now.items() if b not in before or any(row[c] != before[b][c] for c in ("row_count", "checksum"))]
+    run = new_run_id()
+    orders, order_lines = (table.where(bucket_of(buckets).isin(changed)) for table in (orders, order_lines))
+    views = {"detail": line_detail(orders, order_lines, goods), "summary": summary(orders, order_lines)}
+    if changed:
+        for name, view in views.items():
+            (view.withColumn("bucket", bucket_of(buckets)).hint("rebalance", F.col("bucket"))
+             .write.partitionBy("bucket").parquet(f"{root}/{name}/run={run}"))
+    state = [(b, buckets, row["row_count"], row["checksum"], run if b in changed else before[b]["run"]) for b, row in now.items()]
+    if changed or len(now) < len(before):
+        publish(spark.createDataFrame(state, STATE).coalesce(1), root, "state", run)
+    runs: dict[str, list[int]] = {}
+    for bucket, *_, made in state:
+        runs.setdefault(made, []).append(bucket)
+    return {name: stored_view(spark, f"{root}/{name}", ", ".join(f"{c} {t}" for c, t in view.dtypes), runs)
+            for name, view in views.items()}
 
 
 def order_detail_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the detail and summary views up to date with the order lines; returns the summary.
 
-    The first run on a data set builds both views, later ones recompute touched orders only. The
-    views are registered as ``order_line_detail_current`` and ``order_summary_current``. The copy of
-    the lines is written last and marks a run as complete, so a stopped run is simply done again.
+    The first run on a data set builds both views, later ones remake only buckets of orders that changed. The
+    views are registered as ``order_line_detail_current`` and ``order_summary_current``.
     """
-    orders, order_lines, goods = inputs(spark, data_dir, "purchase_orders", "order_lines", "goods")
-    root = f"{output_root(spark)}/order_detail_refresh/{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}"
-    run_id = new_run_id()
-    now = {"goods": goods.select("product_id", "product_name", "package"),
-           "orders": orders.select("order_id", "order_number", "order_date"), "lines": lines(order_lines, *LINE_COLUMNS)}
-    done = versions(spark, root, "lines")
-    if done:
-        last = done[-1].rsplit("/", 1)[-1]
-        before = {name: spark.read.parquet(f"{root}/{name}/{last}") for name in (*now, "detail", "summary")}
-        touched = spark.read.parquet(publish(touched_orders(before, now), root, "touched", run_id))
-        detail, summary_view = refresh_views(now, touched, before["detail"], before["summary"])
-    else:
-        detail, summary_view = line_detail(orders, order_lines, goods), summary(orders, order_lines)
-    detail_path, summary_path = publish(detail, root, "detail", run_id), publish(summary_view, root, "summary", run_id)
-    for name, table in now.items():
-        publish(table, root, name, run_id)
-    register(spark, "order_line_detail_current", detail_path)
-    return register(spark, "order_summary_current", summary_path)
+    source = hashlib.sha256(data_dir.encode()).hexdigest()[:16]
+    views = refresh(spark, data_dir, f"{output_root(spark)}/order_detail_refresh/{source}")
+    views["detail"].createOrReplaceTempView("order_line_detail_current")
+    views["summary"].createOrReplaceTempView("order_summary_current")
+    return views["summary"]
