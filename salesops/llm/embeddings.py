@@ -25,7 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesops.llm.components import components, unite
+from salesops.llm.components import unite
+from salesops.operators.links import components
 from salesops.session import checkpoint_dir
 
 log = logging.getLogger(__name__)

@@ -26,6 +26,7 @@ from salesops.llm import (
     text_ids,
     token_files,
 )
+from salesops.operators import links
 
 WORDS = "red green blue fish tree house river, stone. cloud Éclair naïve 漢字 7 wind_mill the of and".split()
 ODD = [None, "", " ", "\n\t ", "one", "x" * 5000, "same text here", "same text here", "a  b\x0bc▁d <|endoftext|> \x01 😀", "The End. the end, THE"]
@@ -71,7 +72,7 @@ def test_linked_fingerprints_match_brute_force(spark, block_rows):
         components.unite(parent, np.full(len(near), i), np.array(near))
     signed = [v - (1 << 64) if v >> 63 else v for v in values]
     edges = simhash.linked_fingerprints(spark.createDataFrame([(v,) for v in signed], "fp long"), block_rows=block_rows)
-    root = {r["node"]: r["root"] for r in components.components(edges).collect()}
+    root = {r["node"]: r["root"] for r in links.components(edges).collect()}
     found, expected = {}, {}
     for i, value in enumerate(signed):
         found.setdefault(root.get(value, value), set()).add(value)
@@ -81,9 +82,9 @@ def test_linked_fingerprints_match_brute_force(spark, block_rows):
 
 def test_components_of_a_long_chain_a_hub_and_nulls(spark):
     edges = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 160)] + [(7, 7), (None, 3)]
-    found = dict(map(tuple, components.components(spark.createDataFrame(edges, "a long, b long")).collect()))
+    found = dict(map(tuple, links.components(spark.createDataFrame(edges, "a long, b long")).collect()))
     assert found == {i: 0 for i in range(61)} | {i: 100 for i in range(100, 160)}
-    assert components.components(spark.createDataFrame([], "a long, b long")).count() == 0
+    assert links.components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
 def test_one_document_of_each_group_stays_with_its_columns(spark, docs):
