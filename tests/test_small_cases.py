@@ -215,3 +215,24 @@ def test_cascade_leaves_no_orphans(spark):
         "line_id bigint, requested_at timestamp_ntz"))
     assert changes.key_violations(t["providers"], t["goods"], new_buyers, reassigned, new_lines) \
         .filter(F.col("relation") == "purchase_orders.buyer_id").count() == 0
+
+
+def test_stored_totals_that_differ_from_the_lines(spark):
+    from tests.small_tables import LINES, ORDERS
+    placed = [*ORDERS[:2], (*ORDERS[2][:4], D("90.00")), *ORDERS[3:]]
+    sold = [*LINES[:8], LINES[3], (9, 4, 1, None, 5)]  # line 4 was loaded twice, line 9 has no price
+    found = orders.order_total_reconciliation(spark, write_tables(spark, purchase_orders=placed, order_lines=sold))
+    assert by_key(found, "order_id", "stored_total", "line_total", "difference") == {
+        3: (D("90.00"), D("100.00"), D("-10.00")), 4: (D("100.00"), D("0.00"), D("100.00")), 5: (None, D("0.00"), None)}
+
+
+def test_triage_of_deletion_requests(spark):
+    at = ts("2025-01-01 00:00:00")
+    targets = [(1, None, None), (2, None, None), (99, None, None), (None, 2, None), (None, 1, None), (None, None, 9),
+               (None, None, 77), (None, None, None), (1, 1, None)]
+    asked = [(i, *target, at) for i, target in enumerate(targets)]
+    found = changes.delete_requests_triage(spark, write_tables(spark, delete_requests=[*asked, asked[0]]))
+    assert sorted(map(tuple, found.select("request_id", "kind", "target_id", "status").collect())) == [
+        (0, "buyer", 1, "protected"), (1, "buyer", 2, "ready"), (2, "buyer", 99, "unknown"), (3, "order", 2, "protected"),
+        (4, "order", 1, "ready"), (5, "line", 9, "ready"), (6, "line", 77, "unknown"), (7, "malformed", None, "malformed"),
+        (8, "malformed", None, "malformed")]
