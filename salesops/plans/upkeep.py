@@ -25,14 +25,14 @@ def last_changes(line_changes: DataFrame) -> DataFrame:
 
 def lines_after(order_lines: DataFrame, last: DataFrame) -> DataFrame:
     """Order lines, each once, with the deciding changes applied."""
-    kept = lines(order_lines, *LINE_COLUMNS).join(last, "line_id", "left_anti")
+    kept = lines(order_lines, *LINE_COLUMNS, by="line_id").join(last, "line_id", "left_anti")
     return kept.select(*LINE_COLUMNS).unionByName(last.filter(~F.col("is_deleted")).select(*LINE_COLUMNS))
 
 
 def touched_orders(order_lines: DataFrame, last: DataFrame) -> DataFrame:
     """Ids of orders that gain, lose or see altered a line; a line that moves touches both orders."""
     columns = LINE_COLUMNS[1:]
-    before = lines(order_lines.join(last, "line_id", "left_semi"), *LINE_COLUMNS).select(
+    before = lines(order_lines.join(last, "line_id", "left_semi"), *LINE_COLUMNS, by="line_id").select(
         "line_id", F.struct(*columns).alias("before"))
     after = last.select("line_id", F.when(~F.col("is_deleted"), F.struct(*columns)).alias("after"))
     both = after.join(before, "line_id", "left").filter(~F.col("before").eqNullSafe(F.col("after")))
@@ -81,7 +81,7 @@ def line_versions(order_lines: DataFrame, line_changes: DataFrame) -> DataFrame:
     to the one before add nothing, and a deletion only ends the state before it.
     """
     columns = LINE_COLUMNS[1:]
-    stored = lines(order_lines, *LINE_COLUMNS).select(
+    stored = lines(order_lines, *LINE_COLUMNS, by="line_id").select(
         "line_id", F.lit(None).cast("timestamp_ntz").alias("valid_from"), F.struct(*columns).alias("state"))
     changed = (line_changes.withColumn("state", F.when(~F.col("is_deleted"), F.struct(*columns)))
                .groupBy("line_id", F.col("changed_at").alias("valid_from")).agg(F.max_by("state", "change_id").alias("state")))
