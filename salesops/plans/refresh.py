@@ -23,7 +23,8 @@ STATE = "bucket int, buckets int, row_count long, checksum decimal(38,0), run st
 
 
 def bucket_of(buckets: int) -> Column:
-    return F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int")
+    """An order's bucket: the part that ``repartition(buckets, "order_id")`` puts it into, so a task writes one bucket."""
+    return F.pmod(F.hash("order_id"), F.lit(buckets)).cast("int")
 
 
 def row_hash(*columns: str) -> Column:
@@ -70,7 +71,7 @@ def refresh(spark: SparkSession, data_dir: str, root: str, buckets: int | None =
     views = {"detail": line_detail(orders, order_lines, goods), "summary": summary(orders, order_lines)}
     if changed:
         for name, view in views.items():
-            (view.withColumn("bucket", bucket_of(buckets)).hint("rebalance", F.col("bucket"))
+            (view.repartition(buckets, "order_id").withColumn("bucket", bucket_of(buckets))
              .write.partitionBy("bucket").parquet(f"{root}/{name}/run={run}"))
     state = [(b, buckets, row["row_count"], row["checksum"], run if b in changed else before[b]["run"]) for b, row in now.items()]
     if changed or len(now) < len(before):

@@ -4,6 +4,7 @@ from decimal import Decimal as D
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from salesops import model
 from salesops.plans import orders, refresh
@@ -68,3 +69,8 @@ def test_orders_that_are_gone_leave_the_views(spark, stored):
     replace(spark, folder, "order_lines", [])
     replace(spark, folder, "purchase_orders", [])
     assert [view.count() for view in refresh.refresh(spark, folder, root).values()] == [0, 0]
+
+
+def test_a_task_writes_one_bucket(spark):
+    parts = spark.range(200).withColumnRenamed("id", "order_id").repartition(16, "order_id")
+    assert parts.where(refresh.bucket_of(16) != F.spark_partition_id()).count() == 0
