@@ -5,7 +5,7 @@ Merged parts would let a task's memory grow with the table.
 
 import pytest
 
-from salesops.plans import changes
+from salesops.plans import changes, orders
 from salesops.plans.common import inputs
 from tests.small_tables import write_tables
 
@@ -21,3 +21,8 @@ def test_scaled_quantities_keep_their_parts(spark, no_broadcast):
     tables = inputs(spark, write_tables(spark), "buyers", "purchase_orders", "order_lines")
     for df in changes.scale_quantities(*tables, "france", 2):
         assert df.rdd.getNumPartitions() == no_broadcast
+
+
+@pytest.mark.parametrize("query", [orders.line_value_labels_merged])
+def test_reports_keep_their_parts(spark, no_broadcast, query):
+    assert query(spark, write_tables(spark)).rdd.getNumPartitions() == no_broadcast
