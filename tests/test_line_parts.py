@@ -23,6 +23,11 @@ def test_scaled_quantities_keep_their_parts(spark, no_broadcast):
         assert df.rdd.getNumPartitions() == no_broadcast
 
 
+def test_large_orders_exchange_lines_into_fixed_parts(spark):
+    plan = orders.large_orders_by_country(spark, write_tables(spark))._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan and "hashpartitioning(line_id" not in plan
+
+
 @pytest.mark.parametrize("query", [orders.line_value_labels_merged])
 def test_reports_keep_their_parts(spark, no_broadcast, query):
     assert query(spark, write_tables(spark)).rdd.getNumPartitions() == no_broadcast
