@@ -337,9 +337,10 @@ def recomputed_totals(orders: DataFrame, new_lines: DataFrame, prices: DataFrame
     repricing; lines are narrowed to affected orders by semi joins before the
     de-duplication and the sum.
     """
-    touched = new_lines.join(prices.select("product_id"), "product_id", "left_semi").select("order_id").distinct()
-    totals = (lines(new_lines.join(touched, "order_id", "left_semi"), "order_id", "unit_price", "quantity")
-              .groupBy("order_id").agg(F.sum(line_value()).cast("decimal(22,2)").alias("new_total")))
+    marked = new_lines.join(prices.select("product_id", F.lit(True).alias("_repriced")), "product_id", "left")
+    totals = (lines(marked, "order_id", "unit_price", "quantity", "_repriced")
+              .groupBy("order_id").agg(F.sum(line_value()).alias("_total"), F.max("_repriced").alias("_affected"))
+              .filter(F.col("_affected")).select("order_id", F.col("_total").cast("decimal(22,2)").alias("new_total")))
     return orders.select("order_id", F.col("total_amount").alias("old_total")).join(totals, "order_id")
 
 

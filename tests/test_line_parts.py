@@ -3,11 +3,13 @@
 Merged parts would let a task's memory grow with the table.
 """
 
+from decimal import Decimal as D
+
 import pytest
 
 from salesops.plans import changes, orders
 from salesops.plans.common import inputs
-from tests.small_tables import write_tables
+from tests.small_tables import ts, write_tables
 
 
 @pytest.fixture
@@ -31,3 +33,9 @@ def test_large_orders_exchange_lines_into_fixed_parts(spark):
 @pytest.mark.parametrize("query", [orders.line_value_labels_merged])
 def test_reports_keep_their_parts(spark, no_broadcast, query):
     assert query(spark, write_tables(spark)).rdd.getNumPartitions() == no_broadcast
+
+
+def test_recomputed_totals_keep_their_parts(spark, no_broadcast):
+    folder = write_tables(spark, price_changes=[(1, 3, D("16.00"), ts("2025-04-01 00:00:00"))])  # made up
+    goods, lines, stored, asked = inputs(spark, folder, "goods", "order_lines", "purchase_orders", "price_changes")
+    assert changes.reprice(goods, lines, stored, asked)[0].rdd.getNumPartitions() == no_broadcast
