@@ -30,7 +30,7 @@ def test_large_orders_exchange_lines_into_fixed_parts(spark):
     assert "REPARTITION_BY_NUM" in plan and "hashpartitioning(line_id" not in plan
 
 
-@pytest.mark.parametrize("query", [orders.line_value_labels_merged])
+@pytest.mark.parametrize("query", [orders.line_value_labels_merged, orders.order_line_limit_check])
 def test_reports_keep_their_parts(spark, no_broadcast, query):
     assert query(spark, write_tables(spark)).rdd.getNumPartitions() == no_broadcast
 
