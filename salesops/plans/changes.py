@@ -19,8 +19,8 @@ from salesops.functions.numeric import integer_divide, line_value
 from salesops.functions.text import blank, country_key, has_letter
 from salesops.model import HOUSE_BUYER_ID, LINE_LIMIT
 from salesops.operators.changes import (assign_keys, change_counts, change_set, exists_in, first_failure,
-                                        keys_present, latest_per_key, max_key, orphans, status_of,
-                                        update_where)
+                                        keys_present, latest_per_key, max_key, orphans, settled,
+                                        status_of, update_where)
 from salesops.plans.common import inputs, lines
 from salesops.session import new_run_id, output_root
 from salesops.sources.tables import rows_once, spread
@@ -78,7 +78,7 @@ def decide_product_requests(goods: DataFrame, providers: DataFrame, requests: Da
         (~F.col("_known"), "unknown provider"),
         (F.col("package").isNotNull() & (F.rtrim("package") == ""), "empty package"),
     ])
-    decided = once.withColumn("reason", reason).drop("_known")
+    decided = settled(once.withColumn("reason", reason).drop("_known"))
     accepted = assign_keys(decided.filter(F.col("reason").isNull()),
                            [F.col("requested_at").asc(), F.col("request_id").asc()], max_key(goods, "product_id"),
                            "product_id_new")
@@ -146,7 +146,7 @@ def decide_buyer_requests(buyers: DataFrame, requests: DataFrame) -> DataFrame:
     decided = checked.join(firsts, KEY, "left").withColumn(
         "reason", F.when(F.col("reason").isNull() & (F.col("request_id") != F.col("_first")), F.lit("duplicate"))
         .otherwise(F.col("reason")))
-    decided = decided.drop("_existing", "_first", *KEY)
+    decided = settled(decided.drop("_existing", "_first", *KEY))
     accepted = assign_keys(decided.filter(F.col("reason").isNull()),
                            [F.col("requested_at").asc(), F.col("request_id").asc()], max_key(buyers, "buyer_id"),
                            "buyer_id")
@@ -205,8 +205,8 @@ def decide_line_requests(orders: DataFrame, order_lines: DataFrame, requests: Da
                 .groupBy("order_id").agg(F.count("product_id").alias("_have")))
     counted = once.join(requested, "order_id", "left").join(existing, "order_id", "left")
     over = (F.col("_req") + F.coalesce(F.col("_have"), F.lit(0))) > limit
-    decided = counted.withColumn("reason", first_failure([(~F.col("_known"), "unknown order"), (over, "line limit")])) \
-        .drop("_known", "_req", "_have")
+    reason = first_failure([(~F.col("_known"), "unknown order"), (over, "line limit")])
+    decided = settled(counted.withColumn("reason", reason).drop("_known", "_req", "_have"))
     accepted = assign_keys(decided.filter(F.col("reason").isNull()),
                            [F.col("requested_at").asc(), F.col("request_id").asc()], max_key(order_lines, "line_id"),
                            "line_id")
@@ -334,8 +334,8 @@ def recomputed_totals(orders: DataFrame, new_lines: DataFrame, prices: DataFrame
     """``order_id, old_total, new_total`` for existing orders having a line of a repriced product.
 
     New totals run over all the affected orders' lines (each line id once) after
-    repricing; lines are narrowed to affected orders by semi joins before the
-    de-duplication and the sum.
+    repricing. Lines are marked when their product was repriced and then grouped
+    once, which gives both an order's total and whether it is affected.
     """
     marked = new_lines.join(prices.select("product_id", F.lit(True).alias("_repriced")), "product_id", "left")
     totals = (lines(marked, "order_id", "unit_price", "quantity", "_repriced")

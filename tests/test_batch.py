@@ -5,7 +5,8 @@ from decimal import Decimal as D
 from pyspark.sql import functions as F
 
 from salesops.plans.batch import run_nightly
-from salesops.plans.changes import JobRun
+from salesops.plans.changes import JobRun, decide_line_requests
+from salesops.plans.common import inputs
 from tests.small_tables import ts, write_tables
 
 
@@ -50,3 +51,9 @@ def test_repricing_twice_writes_the_same_tables(spark, sf001):
     for table in ("goods", "order_lines", "purchase_orders", "affected_orders", "rejected"):
         first, second = (sorted(spark.read.parquet(f"{r}/{table}").collect()) for r in runs)
         assert first == second, table
+
+
+def test_numbering_line_requests_does_not_repeat_their_checks(spark):
+    folder = write_tables(spark, line_requests=[(1, 4, 2, D("2.00"), 3, ts("2025-04-01 00:00:00"))])  # made up
+    decided = decide_line_requests(*inputs(spark, folder, "purchase_orders", "order_lines", "line_requests"))
+    assert "Join" not in decided._jdf.queryExecution().executedPlan().toString()
