@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from salesops.functions.numeric import line_value
 from salesops.plans import changes as ch
 from salesops.plans.common import inputs, lines
-from salesops.sources.tables import spread
+from salesops.sources.tables import part_count, spread
 
 REPORT_SCHEMA = "step int, name string, requests bigint, accepted bigint, rejected bigint"
 
@@ -32,7 +32,9 @@ def _counts(decided: DataFrame, accepted_value: str = "accepted") -> tuple[int,
 
 def repaired_totals(orders: DataFrame, order_lines: DataFrame, touched: DataFrame) -> DataFrame:
     """Orders with totals of the ``touched`` order ids recomputed over their current lines."""
-    totals = (lines(spread(order_lines, "order_id").join(touched, "order_id", "left_semi"), "order_id", "unit_price", "quantity")
+    parts = part_count(order_lines)
+    current = spread(order_lines, "order_id", parts).join(touched, "order_id", "left_semi")
+    totals = (lines(current, "order_id", "unit_price", "quantity", parts=parts)
               .groupBy("order_id")
               .agg(F.sum(line_value()).alias("_new")))
     fresh = touched.join(totals, "order_id", "left").withColumn("_hit", F.lit(True))

@@ -23,7 +23,7 @@ from salesops.operators.changes import (assign_keys, change_counts, change_set,
                                         status_of, update_where)
 from salesops.plans.common import inputs, lines
 from salesops.session import new_run_id, output_root
-from salesops.sources.tables import rows_once, spread
+from salesops.sources.tables import part_count, rows_once, spread
 
 GOODS_COLUMNS = ["product_id", "product_name", "provider_id", "unit_price", "package", "is_discontinued"]
 BUYER_COLUMNS = ["buyer_id", "first_name", "last_name", "city", "country", "phone"]
@@ -555,10 +555,11 @@ def scale_quantities(buyers: DataFrame, orders: DataFrame, order_lines: DataFram
     matched_orders = orders.select("order_id", "buyer_id").join(
         buyers.filter(country_key("country") == country.strip().lower()).select("buyer_id"), "buyer_id",
         "left_semi").select("order_id")
-    marked = spread(order_lines, "order_id").join(matched_orders.withColumn("_hit", F.lit(True)), "order_id", "left")
+    parts = part_count(order_lines)
+    marked = spread(order_lines, "order_id", parts).join(matched_orders.withColumn("_hit", F.lit(True)), "order_id", "left")
     new_q = integer_divide("quantity", factor).cast("int")
     new_lines = update_where(marked, F.col("_hit"), {"quantity": new_q}).select(*LINE_COLUMNS)
-    changed = lines(marked.filter(F.col("_hit")), "order_id", "quantity").select(
+    changed = lines(marked.filter(F.col("_hit")), "order_id", "quantity", parts=parts).select(
         "line_id", "order_id", F.col("quantity").alias("old_quantity"), new_q.alias("new_quantity"))
     return changed, new_lines
 

@@ -9,7 +9,7 @@ from salesops.plans.common import inputs
 from salesops.plans.orders import summary
 from salesops.session import new_run_id, output_root
 from salesops.sources.sinks import publish, publish_bucketed
-from salesops.sources.tables import check_parts, load_tables
+from salesops.sources.tables import check_parts, load_tables, part_count
 
 # The log of line changes is applied to the order lines (see ``salesops.plans.upkeep``), not curated.
 CURATED_TABLES = tuple(name for name in RAW_TABLES if name != "line_changes")
@@ -32,9 +32,10 @@ def load_curated(spark: SparkSession, data_dir: str, target: str, names=CURATED_
     check_parts(spark, data_dir, names)
     tables = load_tables(spark, data_dir, names, check=False)
     run_id = new_run_id()
+    buckets = part_count(tables["order_lines"]) if "order_lines" in tables else None
     counts = []
     for name, df in tables.items():
-        path = (publish_bucketed(df, target, name, "order_id", BY_ORDER[name], run_id) if name in BY_ORDER
+        path = (publish_bucketed(df, target, name, "order_id", BY_ORDER[name], run_id, buckets) if name in BY_ORDER
                 else publish(df.distinct(), target, name, run_id))
         counts.append((name.lower(), df.count(), spark.read.parquet(path).count()))
     report = spark.createDataFrame([(n, r, w, r - w) for n, r, w in counts], REPORT_SCHEMA)
@@ -46,12 +47,14 @@ def load_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_curated(spark, data_dir, output_root(spark) + "/curated")
 
 
-def store_by_order(spark: SparkSession, data_dir: str, target: str) -> tuple[DataFrame, DataFrame]:
-    """Orders and order lines, each row once, as tables in buckets of the order."""
+def store_by_order(spark: SparkSession, data_dir: str, target: str) -> tuple[DataFrame, DataFrame, int]:
+    """Orders and order lines, each row once, as tables in buckets of the order; and the number of buckets."""
     run_id = new_run_id()
-    for (name, table), df in zip(BY_ORDER.items(), inputs(spark, data_dir, *BY_ORDER)):
-        publish_bucketed(df, target, name, "order_id", table, run_id)
-    return tuple(spark.table(table) for table in BY_ORDER.values())
+    tables = dict(zip(BY_ORDER, inputs(spark, data_dir, *BY_ORDER)))
+    buckets = part_count(tables["order_lines"])
+    for name, df in tables.items():
+        publish_bucketed(df, target, name, "order_id", BY_ORDER[name], run_id, buckets)
+    return *(spark.table(table) for table in BY_ORDER.values()), buckets
 
 
 def order_summary_from_buckets(spark: SparkSession, data_dir: str) -> DataFrame:

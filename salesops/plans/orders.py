@@ -12,6 +12,7 @@ from salesops.functions.numeric import line_value, percent_of
 from salesops.functions.text import concat_skip_nulls, country_key, label_if
 from salesops.operators.ranking import numbered_with_total, top_k, top_k_with_ties, top_n_per_group
 from salesops.plans.common import inputs, july, lines
+from salesops.sources.tables import part_count, rows_once, spread
 
 ORDER_COLUMNS = ["order_id", "order_date", "order_number", "buyer_id", "total_amount"]
 DETAIL_COLUMNS = ["line_id", "order_id", "order_number", "order_date", "product_id", "product_desc",
@@ -23,10 +24,11 @@ _LINES = "(SELECT DISTINCT * FROM order_lines)"
 
 # --- detail and summary views ----------------------------------------------------------------------
 
-def line_detail(orders: DataFrame, order_lines: DataFrame, goods: DataFrame, sep: str = " x ") -> DataFrame:
+def line_detail(orders: DataFrame, order_lines: DataFrame, goods: DataFrame, sep: str = " x ",
+                parts: int | None = None) -> DataFrame:
     """One row per line whose order and product exist, with order number, date and 'name x package'."""
     desc = F.concat(F.col("product_name"), F.lit(sep), F.coalesce(F.col("package"), F.lit("")))
-    return (lines(order_lines)
+    return (lines(order_lines, parts=parts)
             .join(orders.select("order_id", "order_number", "order_date"), "order_id")
             .join(goods.select("product_id", desc.alias("product_desc")), "product_id")
             .select(*DETAIL_COLUMNS))
@@ -56,13 +58,13 @@ def july_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 JULY_ORDER_LINES_SQL = f"SELECT * FROM ({ORDER_LINE_DETAIL_SQL}) WHERE month(order_date) = 7"
 
 
-def summary(orders: DataFrame, order_lines: DataFrame) -> DataFrame:
+def summary(orders: DataFrame, order_lines: DataFrame, parts: int | None = None) -> DataFrame:
     """One row per existing order with lines: its product ids joined by ',' and the sum of price x quantity.
 
     The list and the sum come from one aggregation per order, done before the
     join so that only one row per order meets the order table.
     """
-    once = lines(order_lines, "order_id", "product_id", "unit_price", "quantity")
+    once = lines(order_lines, "order_id", "product_id", "unit_price", "quantity", parts=parts)
     per_order = once.groupBy("order_id").agg(
         F.expr("listagg(CAST(product_id AS STRING), ',') WITHIN GROUP (ORDER BY product_id, line_id)")
          .alias("product_list"),
@@ -130,12 +132,16 @@ FROM purchase_orders
 """
 
 
+def value_label(value: Column, threshold) -> Column:
+    return label_if(value >= F.lit(Decimal(str(threshold))), "VIP", "Normal").alias("label")
+
+
 def valued_lines(orders: DataFrame, order_lines: DataFrame, threshold) -> DataFrame:
     value = line_value()
     return (lines(order_lines, "order_id", "unit_price", "quantity")
             .join(orders.select("order_id", "order_number", "order_date"), "order_id")
             .select("line_id", "order_id", "order_number", "order_date", value.alias("line_value"),
-                    label_if(value >= F.lit(Decimal(str(threshold))), "VIP", "Normal").alias("label")))
+                    value_label(value, threshold)))
 
 
 def line_value_labels(spark: SparkSession, data_dir: str, threshold=1500) -> DataFrame:
@@ -152,11 +158,17 @@ FROM {_LINES} l JOIN purchase_orders o ON o.order_id = l.order_id
 
 
 def line_value_labels_merged(spark: SparkSession, data_dir: str, threshold=1500) -> DataFrame:
-    """Distinct (order, value, label) tuples of valued lines; equal lines of one order merge."""
-    orders, order_lines = inputs(spark, data_dir, "purchase_orders", "order_lines")
-    valued = valued_lines(orders, order_lines, threshold).filter(F.col("line_value").isNotNull())
-    return valued.select("order_id", "order_number", "order_date", "line_value", "label").distinct()
+    """Distinct (order, value, label) tuples of valued lines; equal lines of one order merge.
 
+    Values merge within their order before its number and date are added, so no task compares these for every line.
+    """
+    orders, order_lines = inputs(spark, data_dir, "purchase_orders", "order_lines")
+    parts = part_count(order_lines)
+    values = (lines(order_lines, "order_id", "unit_price", "quantity", parts=parts)
+              .select("order_id", line_value().alias("line_value")).filter(F.col("line_value").isNotNull()).distinct())
+    known = rows_once(spread(orders.select("order_id", "order_number", "order_date"), "order_id", parts), "order_id")
+    return values.join(known, "order_id").select("order_id", "order_number", "order_date", "line_value",
+                                                 value_label(F.col("line_value"), threshold))
 
 
 # --- lookups ------------------------------------------------------------------------------------

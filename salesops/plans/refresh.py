@@ -18,6 +18,7 @@ from salesops.plans.common import inputs
 from salesops.plans.orders import line_detail, summary
 from salesops.session import new_run_id, output_root
 from salesops.sources.sinks import publish, read_latest
+from salesops.sources.tables import part_count
 
 STATE = "bucket int, buckets int, row_count long, checksum decimal(38,0), run string"
 
@@ -63,12 +64,12 @@ def refresh(spark: SparkSession, data_dir: str, root: str, buckets: int | None =
     orders, order_lines, goods = inputs(spark, data_dir, "purchase_orders", "order_lines", "goods")
     stored = read_latest(spark, root, "state")
     before = {row["bucket"]: row for row in stored.collect()} if stored else {}
-    buckets = next((row["buckets"] for row in before.values()), buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
+    buckets = next((row["buckets"] for row in before.values()), buckets or part_count(order_lines))
     now = {row["bucket"]: row for row in bucket_checksums(orders, order_lines, goods, buckets).collect()}
     changed = [b for b, row in now.items() if b not in before or any(row[c] != before[b][c] for c in ("row_count", "checksum"))]
     run = new_run_id()
     orders, order_lines = (table.where(bucket_of(buckets).isin(changed)) for table in (orders, order_lines))
-    views = {"detail": line_detail(orders, order_lines, goods), "summary": summary(orders, order_lines)}
+    views = {"detail": line_detail(orders, order_lines, goods, parts=buckets), "summary": summary(orders, order_lines, buckets)}
     if changed:
         for name, view in views.items():
             (view.repartition(buckets, "order_id").withColumn("bucket", bucket_of(buckets))

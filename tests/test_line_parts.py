@@ -1,15 +1,16 @@
 """Reports and changes over order lines keep as many tasks as the session shuffles into, however small the parts are.
 
-Merged parts would let a task's memory grow with the table.
+Merged parts would let a task's memory grow with the table. So would a fixed number of parts: large tables get more.
 """
 
 from decimal import Decimal as D
 
 import pytest
 
-from salesops.plans import changes, orders
+from salesops.plans import changes, curation, orders
 from salesops.plans.common import inputs
-from tests.small_tables import ts, write_tables
+from salesops.sources import tables
+from tests.small_tables import LINES, ts, write_tables
 
 
 @pytest.fixture
@@ -19,6 +20,13 @@ def no_broadcast(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.fixture
+def doubled(no_broadcast, monkeypatch):
+    """A part may hold one row, so the nine small lines need twice the session's eight parts."""
+    monkeypatch.setattr(tables, "PART_ROWS", 1)
+    return 2 * no_broadcast
+
+
 def test_scaled_quantities_keep_their_parts(spark, no_broadcast):
     tables = inputs(spark, write_tables(spark), "buyers", "purchase_orders", "order_lines")
     for df in changes.scale_quantities(*tables, "france", 2):
@@ -39,3 +47,26 @@ def test_recomputed_totals_keep_their_parts(spark, no_broadcast):
     folder = write_tables(spark, price_changes=[(1, 3, D("16.00"), ts("2025-04-01 00:00:00"))])  # made up
     goods, lines, stored, asked = inputs(spark, folder, "goods", "order_lines", "purchase_orders", "price_changes")
     assert changes.reprice(goods, lines, stored, asked)[0].rdd.getNumPartitions() == no_broadcast
+
+
+def test_merged_labels_get_more_parts_for_more_lines(spark, doubled):
+    found = orders.line_value_labels_merged(spark, write_tables(spark, order_lines=[*LINES, LINES[0]]))  # one line loaded twice
+    assert found.rdd.getNumPartitions() == doubled
+    assert found.count() == 6
+
+
+def test_changes_and_buckets_follow_the_size(spark, doubled):
+    folder = write_tables(spark)
+    for df in changes.scale_quantities(*inputs(spark, folder, "buyers", "purchase_orders", "order_lines"), "france", 2):
+        assert df.rdd.getNumPartitions() == doubled
+    summary = curation.order_summary_from_buckets(spark, folder)
+    assert summary.rdd.getNumPartitions() == doubled
+    assert "Exchange" not in summary._jdf.queryExecution().executedPlan().toString()
+
+
+def test_parts_follow_the_rows_of_files_in_any_folder(spark, doubled, tmp_path):
+    folder = f"{tmp_path}/sales 50% #1"
+    spark.range(20).write.parquet(folder)
+    stored = spark.read.parquet(folder)
+    assert tables.part_count(stored) == tables.part_count(stored.join(stored.limit(1), "id")) == 2 * doubled
+    assert tables.part_count(spark.createDataFrame([(1,)], "id long")) == doubled // 2
