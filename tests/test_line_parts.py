@@ -70,3 +70,9 @@ def test_parts_follow_the_rows_of_files_in_any_folder(spark, doubled, tmp_path):
     stored = spark.read.parquet(folder)
     assert tables.part_count(stored) == tables.part_count(stored.join(stored.limit(1), "id")) == 2 * doubled
     assert tables.part_count(spark.createDataFrame([(1,)], "id long")) == doubled // 2
+
+
+def test_large_orders_get_more_parts_for_more_lines(spark, doubled):
+    found = orders.large_orders_by_country(spark, write_tables(spark, order_lines=[*LINES, (10, 1, 3, D("1.00"), 5)]))  # made up
+    assert f", {doubled}), REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
+    assert [(row["order_id"], row["total_quantity"]) for row in found.collect()] == [(1, 55)]
