@@ -76,3 +76,10 @@ def test_large_orders_get_more_parts_for_more_lines(spark, doubled):
     found = orders.large_orders_by_country(spark, write_tables(spark, order_lines=[*LINES, (10, 1, 3, D("1.00"), 5)]))  # made up
     assert f", {doubled}), REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
     assert [(row["order_id"], row["total_quantity"]) for row in found.collect()] == [(1, 55)]
+
+
+def test_line_limits_get_more_parts_for_more_lines(spark, doubled):
+    found = orders.order_line_limit_check(spark, write_tables(spark, order_lines=[*LINES, (10, 3, 1, D("1.00"), 1)]))  # made up
+    assert found.rdd.getNumPartitions() == doubled
+    assert {row["order_id"]: row["product_lines"] for row in found.collect()} == {1: 1, 2: 2, 3: 6, 4: 1, 5: 0}
+    assert [row["order_id"] for row in found.where("not within_limit").collect()] == [3]
