@@ -519,7 +519,9 @@ def large_orders(buyers: DataFrame, orders: DataFrame, order_lines: DataFrame, c
     qty = lines(order_lines, "order_id", "quantity").groupBy("order_id").agg(F.sum("quantity").alias("total_quantity")) \
         .filter(F.col("total_quantity") > min_qty)
     chosen = buyers.filter(F.contains(F.lower("country"), F.lit(country.lower())))
-    return (qty.join(orders, "order_id").join(chosen.select("buyer_id", "country", "first_name", "last_name"), "buyer_id")
+    # Tasks hold their chosen buyers in a hash table and pass orders by it, instead of sorting a share of all orders by buyer.
+    placed = orders.join(chosen.select("buyer_id", "country", "first_name", "last_name").hint("shuffle_hash"), "buyer_id")
+    return (qty.join(placed, "order_id")
             .select("order_id", F.col("total_quantity").cast("bigint").alias("total_quantity"), "order_date",
                     "order_number", "total_amount", "buyer_id", "country",
                     concat_skip_nulls("first_name", F.lit(" "), "last_name").alias("name")))

@@ -78,6 +78,12 @@ def test_large_orders_get_more_parts_for_more_lines(spark, doubled):
     assert [(row["order_id"], row["total_quantity"]) for row in found.collect()] == [(1, 55)]
 
 
+def test_large_orders_are_not_sorted_by_buyer(spark, no_broadcast):
+    found = orders.large_orders_by_country(spark, write_tables(spark, order_lines=[*LINES, (10, 1, 3, D("1.00"), 5)]))  # made up
+    assert "Sort [buyer_id" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [(row["order_id"], row["buyer_id"], row["name"]) for row in found.collect()] == [(1, 2, "Bo Kim")]
+
+
 def test_line_limits_get_more_parts_for_more_lines(spark, doubled):
     found = orders.order_line_limit_check(spark, write_tables(spark, order_lines=[*LINES, (10, 3, 1, D("1.00"), 1)]))  # made up
     assert found.rdd.getNumPartitions() == doubled
